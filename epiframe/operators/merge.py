@@ -27,20 +27,19 @@ from epiframe.session import materialize
 from epiframe.operators.joins import join_small
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The table at ``path`` with its declared schema, or None when nothing is stored yet."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_col: str = "date") -> DataFrame:
+    """The table at ``path`` with its declared schema (created empty when nothing is stored yet)."""
+    ensure_table(spark, path, schema, partition_col)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_col: str = "date") -> None:
-    """Create an empty partitioned table at ``path`` unless one is stored there."""
-    if read_partitioned(spark, path, schema) is None:
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_col).parquet(path)
+    """Make sure a table folder exists at ``path``; stored data is never touched.
+
+    Appending no rows creates the folder when it is missing and is a no-op
+    otherwise, so no existence check (and no error path) is needed.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def merge_into(
@@ -60,22 +59,18 @@ def merge_into(
     hash of the key, so a date with a large batch is not written by one task.
     """
     batch = batch.select(*schema.fieldNames())
-    stored = read_partitioned(spark, path, schema)
-    if stored is None:
-        merged = batch
+    stored = read_partitioned(spark, path, schema, partition_col)
+    touched = batch.select(partition_col).distinct()
+    affected = join_small(stored, touched, [partition_col], how="left_semi", derived=True)
+    if resolve == "replace":
+        merged = affected.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+    elif resolve == "reduce":
+        if reducer is None:
+            raise ValueError("resolve='reduce' needs a reducer")
+        merged = reducer(affected.unionByName(batch)).select(*schema.fieldNames())
     else:
-        touched = batch.select(partition_col).distinct()
-        affected = join_small(stored, touched, [partition_col], how="left_semi", derived=True)
-        if resolve == "replace":
-            kept = affected.join(batch.select(*keys), list(keys), "left_anti")
-            merged = kept.unionByName(batch)
-        elif resolve == "reduce":
-            if reducer is None:
-                raise ValueError("resolve='reduce' needs a reducer")
-            merged = reducer(affected.unionByName(batch)).select(*schema.fieldNames())
-        else:
-            raise ValueError(f"unknown resolve {resolve!r}")
-        merged = materialize(merged, required=True)
+        raise ValueError(f"unknown resolve {resolve!r}")
+    merged = materialize(merged, required=True)
     spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(files_per_partition)))
     (
         merged.repartition(partition_col, spread)

@@ -176,12 +176,12 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
-DEDUPE_COUNTY_DAILY_SQL = """
-SELECT uid, d.iso2, d.iso3, d.code3, d.fips, d.admin2, d.province_state, d.country, d.lat, d.lon, d.combined_key,
-       date, confirmed, deaths
-FROM (SELECT uid, date, MAX(confirmed) AS confirmed, MAX(deaths) AS deaths,
-             MIN({'iso2': iso2, 'iso3': iso3, 'code3': code3, 'fips': fips, 'admin2': admin2,
-                  'province_state': province_state, 'country': country, 'lat': lat, 'lon': lon,
-                  'combined_key': combined_key}) AS d
+# The descriptive columns of the smallest row, comparing field by field with
+# blanks first (the order Spark uses inside a struct).
+_DESCRIPTIVE_MIN = "MIN(STRUCT_PACK(" + ", ".join(f"n_{c} := {c} IS NOT NULL, {c} := {c}" for c in DESCRIPTIVE) + "))"
+
+DEDUPE_COUNTY_DAILY_SQL = f"""
+SELECT uid, {", ".join(f"d.{c}" for c in DESCRIPTIVE)}, date, confirmed, deaths
+FROM (SELECT uid, date, MAX(confirmed) AS confirmed, MAX(deaths) AS deaths, {_DESCRIPTIVE_MIN} AS d
       FROM county_daily WHERE date IS NOT NULL GROUP BY uid, date) t
 """

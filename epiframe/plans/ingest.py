@@ -11,6 +11,7 @@ already complete and redoes only the rest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiframe.functions.cleaning import fill_numeric_nulls
 from epiframe.schemas import TABLES, spec
@@ -38,47 +39,40 @@ def ingest_csv(spark: SparkSession, src: str, table: str, out_root: str, date_fo
     return ingest_table(spark, read_raw_csv(spark, src, spec(table), date_format), table, out_root)[1]
 
 
-def _manifest_path(out_root: str, table: str) -> str:
-    return f"{out_root}/staging/_manifests/{table}"
+_MANIFEST_SCHEMA = "table string, rows_read bigint, rows_written bigint"
 
 
-def _completed(spark: SparkSession, out_root: str, tables) -> dict[str, tuple[int, int]]:
-    done = {}
-    for table in tables:
-        try:
-            rows = spark.read.schema("table string, rows_read bigint, rows_written bigint").json(
-                _manifest_path(out_root, table)
-            ).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                continue
-            raise
-        if rows:
-            done[table] = (rows[0]["rows_read"], rows[0]["rows_written"])
-    return done
+def _manifests(spark: SparkSession, out_root: str) -> str:
+    """Path of the append-only manifest of completed tables (created empty if missing)."""
+    path = f"{out_root}/staging/_manifests"
+    spark.createDataFrame([], _MANIFEST_SCHEMA).write.mode("append").parquet(path)
+    return path
 
 
 def staging_ingest_all(spark: SparkSession, root: str, out_root: str, tables=ALL_TABLES) -> DataFrame:
     """Stage every raw table under ``out_root/staging``, resuming after a stop.
 
-    A table counts as complete once its manifest exists; the manifest is
-    written only after the table's data is committed, so a partly written
-    table is never taken as complete and is simply staged again. Returns one
-    row per table: rows read from the raw table and rows written to staging.
+    A table counts as complete once its manifest row is committed; that row
+    is appended only after the table's data is committed, so a partly
+    written table is never taken as complete and is simply staged again.
+    Returns one row per table: rows read from the raw table and rows written
+    to staging.
     """
-    done = _completed(spark, out_root, tables)
+    manifest = _manifests(spark, out_root)
+    done = {r["table"] for r in spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest).select("table").collect()}
     for table in tables:
         if table in done:
             continue
         raw = read_table(spark, root, table)
         rows_read = raw.count()
         rows_written, _ = ingest_table(spark, raw, table, out_root)
-        manifest = spark.createDataFrame(
-            [(table, int(rows_read), int(rows_written))], "table string, rows_read bigint, rows_written bigint"
-        )
-        manifest.coalesce(1).write.mode("overwrite").json(_manifest_path(out_root, table))
-    return spark.read.schema("table string, rows_read bigint, rows_written bigint").json(
-        [_manifest_path(out_root, t) for t in tables]
+        entry = spark.createDataFrame([(table, int(rows_read), int(rows_written))], _MANIFEST_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(manifest)
+    recorded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
+    return (
+        recorded.filter(F.col("table").isin(list(tables)))
+        .groupBy("table")
+        .agg(F.max("rows_read").alias("rows_read"), F.max("rows_written").alias("rows_written"))
     )
 
 

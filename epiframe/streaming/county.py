@@ -115,17 +115,11 @@ def state_daily_stream_totals(
 
 
 def read_staged_county(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = read_partitioned(spark, table_path, COUNTY_DAILY.schema)
-    if stored is None:
-        return spark.createDataFrame([], COUNTY_DAILY.schema)
-    return stored
+    return read_partitioned(spark, table_path, COUNTY_DAILY.schema)
 
 
 def read_state_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = read_partitioned(spark, table_path, STATE_TOTALS_SCHEMA)
-    if stored is None:
-        return spark.createDataFrame([], STATE_TOTALS_SCHEMA)
-    return stored
+    return read_partitioned(spark, table_path, STATE_TOTALS_SCHEMA)
 
 
 # ---- runners over a folder of outbreak tables --------------------------------
