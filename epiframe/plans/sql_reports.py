@@ -1,23 +1,23 @@
 """Reports written in Spark SQL over named relations.
 
 The profile, the latest snapshot and the world series are registered as the
-session views ``world``, ``country`` and ``day`` (after staging: blank numbers
-read as 0). The SQL text below is what runs on Spark; Catalyst plans it the
-same way as the equivalent DataFrame code, with the population filter pushed
-into the scan and ``ORDER BY ... LIMIT`` planned as a top-k.
+session views ``world``, ``country`` and ``day``. The SQL reads blank numbers
+as 0 itself (as staging would) instead of reading a staged copy, so filters on
+raw columns such as ``population > 0`` reach the Parquet scan as pushed
+filters. Catalyst plans the SQL the same way as the equivalent DataFrame code,
+with ``ORDER BY ... LIMIT`` planned as a top-k.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.functions.cleaning import fill_numeric_nulls
 from epiframe.session import zones_root
 from epiframe.sources.sinks import counts_frame, write_csv
 from epiframe.sources.tables import read_table
 
 TOP_INFECTION_SQL = """
-SELECT country, total_cases / population * 1000 AS infection_per_1000
+SELECT country, COALESCE(total_cases, 0) / population * 1000 AS infection_per_1000
 FROM world
 WHERE population > 0
 ORDER BY infection_per_1000 DESC, country ASC
@@ -25,7 +25,7 @@ LIMIT 10
 """
 
 DEATH_RANKING_SQL = """
-SELECT country, deaths / confirmed * 100 AS death_percentage
+SELECT country, COALESCE(deaths, 0) / confirmed * 100 AS death_percentage
 FROM country
 WHERE confirmed > 0
 ORDER BY death_percentage DESC, country ASC
@@ -33,7 +33,7 @@ ORDER BY death_percentage DESC, country ASC
 
 ROLLING_NEW_CASES_SQL = """
 SELECT date,
-       AVG(new_cases) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7day_avg
+       AVG(COALESCE(new_cases, 0)) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7day_avg
 FROM day
 WHERE date IS NOT NULL
 """
@@ -41,20 +41,20 @@ WHERE date IS NOT NULL
 
 def register_views(world: DataFrame, day: DataFrame, country: DataFrame) -> None:
     """Expose the profile, world series and latest snapshot to SQL as ``world``, ``day`` and ``country``."""
-    fill_numeric_nulls(world).createOrReplaceTempView("world")
-    fill_numeric_nulls(day).createOrReplaceTempView("day")
-    fill_numeric_nulls(country).createOrReplaceTempView("country")
+    world.createOrReplaceTempView("world")
+    day.createOrReplaceTempView("day")
+    country.createOrReplaceTempView("country")
 
 
 def sql_top_infection(spark: SparkSession, country_profile: DataFrame) -> DataFrame:
     """The ten countries with most total cases per thousand inhabitants (positive population only)."""
-    fill_numeric_nulls(country_profile).createOrReplaceTempView("world")
+    country_profile.createOrReplaceTempView("world")
     return spark.sql(TOP_INFECTION_SQL)
 
 
 def sql_death_ranking(spark: SparkSession, country_latest: DataFrame) -> DataFrame:
     """Snapshot countries with confirmed cases by unrounded death percentage, highest first."""
-    fill_numeric_nulls(country_latest).createOrReplaceTempView("country")
+    country_latest.createOrReplaceTempView("country")
     return spark.sql(DEATH_RANKING_SQL)
 
 
@@ -64,7 +64,7 @@ def sql_rolling_new_cases(spark: SparkSession, global_daily: DataFrame) -> DataF
     The window is global: the world series has one row per calendar day, so
     the single ordered partition holds only the days of the calendar.
     """
-    fill_numeric_nulls(global_daily).createOrReplaceTempView("day")
+    global_daily.createOrReplaceTempView("day")
     return spark.sql(ROLLING_NEW_CASES_SQL)
 
 

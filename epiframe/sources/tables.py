@@ -91,7 +91,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: TableSpec, date_format:
         elif kind == "double":
             cols.append(src.try_cast("double").alias(name))
         elif kind == "date":
-            cols.append(F.try_to_date(src, F.lit(date_format)).alias(name) if hasattr(F, "try_to_date") else F.to_date(src, date_format).alias(name))
+            cols.append(F.try_to_date(src, date_format).alias(name))
         else:
             cols.append(src.alias(name))
     return raw.select(*cols)
