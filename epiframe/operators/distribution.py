@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -44,8 +45,10 @@ def cached_reports(
     kept copy is released even when a report fails. Partitions lost with an
     executor are recomputed from the source, so the result stays whole.
     """
+    from epiframe.sources.sinks import write_all
+
     kept = df.persist(storage)
     try:
-        return {name: write(name, build(kept)) for name, build in reports.items()}
+        return write_all({name: partial(write, name, build(kept)) for name, build in reports.items()})
     finally:
         kept.unpersist()

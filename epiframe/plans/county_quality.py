@@ -10,6 +10,8 @@ collapse before any shuffle.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from epiframe.operators.merge import merge_into
 from epiframe.operators.windows import previous_non_blank
 from epiframe.schemas import COUNTY_DAILY
 from epiframe.session import zones_root
-from epiframe.sources.sinks import write_parquet
+from epiframe.sources.sinks import write_all, write_parquet
 from epiframe.sources.tables import read_table
 
 RULES = (
@@ -85,9 +87,13 @@ def quarantine_county_rows(spark: SparkSession, county_daily: DataFrame, out_roo
     exactly one of the two tables.
     """
     tagged = county_daily.select(*COUNTY_DAILY.column_names).withColumn("reason", quarantine_reason(county_daily))
-    write_parquet(tagged.filter(F.col("reason").isNull()).drop("reason"), f"{out_root}/staging/county_daily_clean")
     quarantine_path = f"{out_root}/quarantine/county_daily"
-    write_parquet(tagged.filter(F.col("reason").isNotNull()), quarantine_path)
+    write_all({
+        "clean": partial(
+            write_parquet, tagged.filter(F.col("reason").isNull()).drop("reason"), f"{out_root}/staging/county_daily_clean"
+        ),
+        "quarantined": partial(write_parquet, tagged.filter(F.col("reason").isNotNull()), quarantine_path),
+    })
     return spark.read.parquet(quarantine_path)
 
 

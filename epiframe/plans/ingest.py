@@ -10,13 +10,15 @@ already complete and redoes only the rest.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions.cleaning import fill_numeric_nulls
 from epiframe.schemas import TABLES, spec
 from epiframe.session import zones_root
-from epiframe.sources.sinks import write_parquet
+from epiframe.sources.sinks import write_all, write_parquet
 from epiframe.sources.tables import read_raw_csv, read_table
 
 ALL_TABLES = ("county_daily", "country_daily", "province_daily", "global_daily", "country_latest", "country_profile")
@@ -43,37 +45,38 @@ _MANIFEST_SCHEMA = "table string, rows_read bigint, rows_written bigint"
 
 
 def _manifests(spark: SparkSession, out_root: str) -> str:
-    """Path of the append-only manifest of completed tables (created empty if missing)."""
-    path = f"{out_root}/staging/_manifests"
-    spark.createDataFrame([], _MANIFEST_SCHEMA).write.mode("append").parquet(path)
+    """Folder of per-table completion records, one ``table=<name>`` partition each (created if missing)."""
+    path = f"{out_root}/staging/_completed"
+    spark.createDataFrame([], _MANIFEST_SCHEMA).write.mode("append").partitionBy("table").parquet(path)
     return path
 
 
+def _stage_one(spark: SparkSession, root: str, table: str, out_root: str, manifest: str) -> int:
+    raw = read_table(spark, root, table)
+    rows_read = raw.count()
+    rows_written, _ = ingest_table(spark, raw, table, out_root)
+    record = spark.createDataFrame([(table, int(rows_read), int(rows_written))], _MANIFEST_SCHEMA)
+    record.drop("table").coalesce(1).write.mode("overwrite").parquet(f"{manifest}/table={table}")
+    return rows_written
+
+
 def staging_ingest_all(spark: SparkSession, root: str, out_root: str, tables=ALL_TABLES) -> DataFrame:
     """Stage every raw table under ``out_root/staging``, resuming after a stop.
 
-    A table counts as complete once its manifest row is committed; that row
-    is appended only after the table's data is committed, so a partly
-    written table is never taken as complete and is simply staged again.
-    Returns one row per table: rows read from the raw table and rows written
-    to staging.
+    Tables still to stage are written as concurrent Spark jobs, each to its
+    own paths. A table counts as complete once its completion record is
+    committed; the record is written only after the table's data is
+    committed, so a partly written table is never taken as complete and is
+    simply staged again. Returns one row per table: rows read from the raw
+    table and rows written to staging.
     """
     manifest = _manifests(spark, out_root)
-    done = {r["table"] for r in spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest).select("table").collect()}
-    for table in tables:
-        if table in done:
-            continue
-        raw = read_table(spark, root, table)
-        rows_read = raw.count()
-        rows_written, _ = ingest_table(spark, raw, table, out_root)
-        entry = spark.createDataFrame([(table, int(rows_read), int(rows_written))], _MANIFEST_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(manifest)
     recorded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
-    return (
-        recorded.filter(F.col("table").isin(list(tables)))
-        .groupBy("table")
-        .agg(F.max("rows_read").alias("rows_read"), F.max("rows_written").alias("rows_written"))
-    )
+    done = {r["table"] for r in recorded.select("table").distinct().collect()}
+    todo = [t for t in tables if t not in done]
+    write_all({t: partial(_stage_one, spark, root, t, out_root, manifest) for t in todo})
+    recorded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
+    return recorded.filter(F.col("table").isin(list(tables))).select("table", "rows_read", "rows_written")
 
 
 # ---- runners over a folder of outbreak tables --------------------------------

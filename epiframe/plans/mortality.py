@@ -9,6 +9,8 @@ result to the profile, so the raw panel never moves for the join.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from epiframe.operators.joins import join_small
 from epiframe.operators.reduce import latest_per_entity
 from epiframe.operators.topk import asc, desc, top_k
 from epiframe.session import zones_root
-from epiframe.sources.sinks import counts_frame, write_parquet
+from epiframe.sources.sinks import counts_frame, write_all, write_parquet
 from epiframe.sources.tables import read_table
 
 
@@ -108,7 +110,9 @@ def death_percentage_job(country_daily: DataFrame, country_profile: DataFrame, o
         "highest_death_country": highest_death_country(panel),
         "top10_deaths_per_capita": top_deaths_per_capita(profile),
     }
-    return {name: write_parquet(df, f"{out_root}/analytics/{name}") for name, df in reports.items()}
+    return write_all(
+        {name: partial(write_parquet, df, f"{out_root}/analytics/{name}") for name, df in reports.items()}
+    )
 
 
 # ---- runners over a folder of outbreak tables --------------------------------

@@ -10,10 +10,12 @@ with ``ORDER BY ... LIMIT`` planned as a top-k.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.session import zones_root
-from epiframe.sources.sinks import counts_frame, write_csv
+from epiframe.sources.sinks import counts_frame, write_all, write_csv
 from epiframe.sources.tables import read_table
 
 TOP_INFECTION_SQL = """
@@ -78,7 +80,7 @@ def sql_reports_job(
         "task9_death_ranking": spark.sql(DEATH_RANKING_SQL),
         "task9_rolling_7day": spark.sql(ROLLING_NEW_CASES_SQL),
     }
-    return {name: write_csv(df, f"{out_root}/analytics/{name}") for name, df in reports.items()}
+    return write_all({name: partial(write_csv, df, f"{out_root}/analytics/{name}") for name, df in reports.items()})
 
 
 # ---- runners over a folder of outbreak tables --------------------------------

@@ -9,6 +9,8 @@ partitioned by county, bounded by the number of days.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from epiframe.operators.reduce import largest_per_key, latest_per_entity
 from epiframe.operators.topk import asc, desc, top_k
 from epiframe.operators.windows import previous, rolling_mean
 from epiframe.session import zones_root
-from epiframe.sources.sinks import counts_frame, write_csv
+from epiframe.sources.sinks import counts_frame, write_all, write_csv
 from epiframe.sources.tables import read_table
 
 
@@ -155,7 +157,7 @@ def state_drilldown_job(county_daily: DataFrame, out_root: str) -> dict[str, int
         "top10_affected_states": top_states(county_daily),
         "state_record_distribution": state_record_distribution(county_daily),
     }
-    return {name: write_csv(df, f"{out_root}/output/{name}") for name, df in reports.items()}
+    return write_all({name: partial(write_csv, df, f"{out_root}/output/{name}") for name, df in reports.items()})
 
 
 # ---- runners over a folder of outbreak tables --------------------------------

@@ -7,6 +7,9 @@ a second pass over the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +77,20 @@ def write_partitioned(
     return _rows(obs)
 
 
+def write_all(writes: dict[str, Callable[[], int]], max_parallel: int = 8) -> dict[str, int]:
+    """Run independent writes as concurrent Spark jobs; returns rows written per name.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small reports share the cluster instead of waiting for each other. Each
+    write must target its own path.
+    """
+    if len(writes) <= 1:
+        return {name: fn() for name, fn in writes.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in writes.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str, count_col: str = "rows") -> DataFrame:
     """A small result frame of the (name, row count) pairs a job reports."""
     return spark.createDataFrame(
