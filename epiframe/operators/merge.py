@@ -51,29 +51,30 @@ def merge_into(
     partition_col: str = "date",
     resolve: str = "replace",
     reducer: Callable[[DataFrame], DataFrame] | None = None,
-    files_per_partition: int = 4,
 ) -> None:
     """Merge ``batch`` (one row per key) into the table at ``path``.
 
-    Rows of one date are spread over ``files_per_partition`` writer tasks by a
-    hash of the key, so a date with a large batch is not written by one task.
+    Rows are rebalanced by date before the write, so a date with a large
+    batch is split over several writer tasks and small dates share one.
     """
+    if resolve not in ("replace", "reduce"):
+        raise ValueError(f"unknown resolve {resolve!r}")
+    if resolve == "reduce" and reducer is None:
+        raise ValueError("resolve='reduce' needs a reducer")
     batch = batch.select(*schema.fieldNames())
     stored = read_partitioned(spark, path, schema, partition_col)
-    touched = batch.select(partition_col).distinct()
-    affected = join_small(stored, touched, [partition_col], how="left_semi", derived=True)
-    if resolve == "replace":
-        merged = affected.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    elif resolve == "reduce":
-        if reducer is None:
-            raise ValueError("resolve='reduce' needs a reducer")
-        merged = reducer(affected.unionByName(batch)).select(*schema.fieldNames())
+    if not stored.inputFiles():
+        merged = batch
     else:
-        raise ValueError(f"unknown resolve {resolve!r}")
-    merged = materialize(merged, required=True)
-    spread = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(int(files_per_partition)))
+        touched = batch.select(partition_col).distinct()
+        affected = join_small(stored, touched, [partition_col], how="left_semi", derived=True)
+        if resolve == "replace":
+            merged = affected.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+        else:
+            merged = reducer(affected.unionByName(batch)).select(*schema.fieldNames())
+        merged = materialize(merged, required=True)
     (
-        merged.repartition(partition_col, spread)
+        merged.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)

@@ -39,6 +39,21 @@ def write_csv(df: DataFrame, path: str) -> int:
     return _rows(obs)
 
 
+def cluster_for_write(df: DataFrame, by: str, files_per_key: int | None = None) -> DataFrame:
+    """Cluster rows by ``by`` before a partitioned write without letting one key stall it.
+
+    By default the rows are rebalanced: adaptive execution groups rows of a
+    key together, splits a key whose data exceeds the advisory partition size
+    over several writer tasks and merges small keys into shared tasks, all
+    from the sizes measured at run time. ``files_per_key`` instead hashes each
+    key's rows into a fixed number of buckets.
+    """
+    if files_per_key is None:
+        return df.hint("rebalance", by)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_key)))
+    return df.withColumn("_bucket", bucket).repartition(by, "_bucket").drop("_bucket")
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -46,28 +61,12 @@ def write_partitioned(
     rows_per_file: int = 1_000_000,
     files_per_key: int | None = None,
 ) -> int:
-    """Write one folder per value of ``by``, spreading a large key over several files.
+    """Write one folder per value of ``by``; a large key is spread over several files.
 
-    Rows are clustered by the key and a row hash bucket before writing. A key
-    with few rows stays in one file; a key holding a large share of the data
-    is split across ``files_per_key`` tasks (derived from its row count when
-    not given) so that no single task writes a whole hot key.
+    Files hold at most ``rows_per_file`` rows; see ``cluster_for_write`` for
+    how rows are spread across writer tasks.
     """
-    from epiframe.operators.joins import join_small
-
-    salt_base = F.xxhash64(*[F.col(c) for c in df.columns])
-    if files_per_key is None:
-        per_key = df.groupBy(by).agg(
-            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_files")
-        )
-        spread = join_small(df, per_key, [by], how="inner", null_safe=True)
-        spread = spread.withColumn("_bucket", F.pmod(salt_base, F.col("_files")))
-        clustered = spread.repartition(by, "_bucket").drop("_files", "_bucket")
-    else:
-        clustered = df.withColumn("_bucket", F.pmod(salt_base, F.lit(int(files_per_key)))).repartition(
-            by, "_bucket"
-        ).drop("_bucket")
-    counted, obs = _counted(clustered)
+    counted, obs = _counted(cluster_for_write(df, by, files_per_key))
     (
         counted.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
