@@ -1,11 +1,14 @@
-"""Merge a batch of keyed rows into a date-partitioned Parquet table.
+"""Merge a batch of keyed rows into a partitioned Parquet table.
 
-The table is partitioned by its date column. A merge rewrites only the date
-partitions the batch touches: existing rows of those dates are combined with
-the batch, the combined rows are checkpointed to the shared folder (so the
-write never reads the files it replaces), and the partitions are overwritten
-in place with dynamic partition overwrite. Every other partition is left
-untouched, so the cost of a merge follows the batch, not the table.
+The table is partitioned by its date column, either one folder per day
+(``date=2021-06-01``) or, for tables with few rows per day, one folder per
+month (``month=2021-06``, the date stays a column of the rows). A merge
+rewrites only the partitions the batch touches: stored rows of those
+partitions are combined with the batch, the combined rows are checkpointed to
+the shared folder (so the write never reads the files it replaces), and the
+partitions are overwritten in place with dynamic partition overwrite. Every
+other partition is left untouched, so the cost of a merge follows the batch,
+not the table.
 
 Two resolutions are offered:
 
@@ -19,27 +22,93 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from epiframe.session import materialize
 from epiframe.operators.joins import join_small
 
+MONTH = "month"
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType, partition_col: str = "date") -> DataFrame:
-    """The table at ``path`` with its declared schema (created empty when nothing is stored yet)."""
-    ensure_table(spark, path, schema, partition_col)
+
+def month_of(date_col: str) -> Column:
+    """The ``yyyy-MM`` month folder of a date column."""
+    return F.date_format(F.col(date_col), "yyyy-MM")
+
+
+def _layout(schema: StructType, partition_col: str, monthly: bool) -> tuple[str, StructType]:
+    """The folder column of a table and the schema it is stored with."""
+    if not monthly:
+        return partition_col, schema
+    return MONTH, StructType(list(schema.fields) + [StructField(MONTH, StringType(), True)])
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType, folder: str) -> DataFrame:
+    ensure_table(spark, path, schema, folder)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType, partition_col: str = "date") -> None:
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType, partition_col: str = "date", monthly: bool = False
+) -> DataFrame:
+    """The table at ``path`` with its declared schema (created empty when nothing is stored yet)."""
+    folder, stored_schema = _layout(schema, partition_col, monthly)
+    return _stored(spark, path, stored_schema, folder).select(*schema.fieldNames())
+
+
+def ensure_table(
+    spark: SparkSession, path: str, schema: StructType, partition_col: str = "date", monthly: bool = False
+) -> None:
     """Make sure a table folder exists at ``path``; stored data is never touched.
 
     Appending no rows creates the folder when it is missing and is a no-op
     otherwise, so no existence check (and no error path) is needed.
     """
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_col).parquet(path)
+    folder, stored_schema = _layout(schema, partition_col, monthly)
+    spark.createDataFrame([], stored_schema).write.mode("append").partitionBy(folder).parquet(path)
+
+
+def cluster_for_write(df: DataFrame, partition_col: str, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows so each writer task holds few partitions, and a large partition several tasks.
+
+    With adaptive execution the rows are rebalanced on the partition column:
+    Spark splits a partition larger than the advisory size over several tasks
+    and packs small ones together. Without it (stateful streaming batches run
+    without adaptive execution, and Spark then ignores a rebalance) the rows
+    are range-partitioned on the partition column and the keys, so each task
+    covers a contiguous run of partitions and a hot partition is cut by key.
+    Range partitioning samples its input, so ``df`` should be materialized.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return df.hint("rebalance", partition_col)
+    return df.repartitionByRange(partition_col, *keys)
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    schema: StructType,
+    keys: Sequence[str],
+    partition_col: str = "date",
+    monthly: bool = False,
+) -> None:
+    """Write ``df`` as the whole partitioned table at ``path``, replacing what is stored."""
+    folder, _ = _layout(schema, partition_col, monthly)
+    rows = df.select(*schema.fieldNames())
+    if monthly:
+        rows = rows.withColumn(MONTH, month_of(partition_col))
+    cluster_for_write(rows, folder, keys).write.mode("overwrite").partitionBy(folder).parquet(path)
+
+
+def _without_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows whose key is not in the batch; a NULL key part matches a NULL."""
+    incoming = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        term = stored[k].eqNullSafe(incoming[f"_batch_{k}"])
+        cond = term if cond is None else cond & term
+    return stored.join(incoming, cond, "left_anti")
 
 
 def merge_into(
@@ -51,32 +120,40 @@ def merge_into(
     partition_col: str = "date",
     resolve: str = "replace",
     reducer: Callable[[DataFrame], DataFrame] | None = None,
+    monthly: bool = False,
 ) -> None:
     """Merge ``batch`` (one row per key) into the table at ``path``.
 
-    Rows are rebalanced by date before the write, so a date with a large
-    batch is split over several writer tasks and small dates share one.
+    The batch is evaluated exactly once (a streaming batch must not run its
+    stateful steps twice): it is checkpointed first, and the touched
+    partitions and the merged rows are derived from the checkpoint.
     """
     if resolve not in ("replace", "reduce"):
         raise ValueError(f"unknown resolve {resolve!r}")
     if resolve == "reduce" and reducer is None:
         raise ValueError("resolve='reduce' needs a reducer")
-    batch = batch.select(*schema.fieldNames())
-    stored = read_partitioned(spark, path, schema, partition_col)
+    folder, stored_schema = _layout(schema, partition_col, monthly)
+
+    def with_folder(df: DataFrame) -> DataFrame:
+        df = df.select(*schema.fieldNames())
+        return df.withColumn(MONTH, month_of(partition_col)) if monthly else df
+
+    batch = materialize(with_folder(batch), required=True)
+    stored = _stored(spark, path, stored_schema, folder)
     if not stored.inputFiles():
         merged = batch
     else:
-        touched = batch.select(partition_col).distinct()
-        affected = join_small(stored, touched, [partition_col], how="left_semi", derived=True)
+        touched = batch.select(folder).distinct()
+        affected = join_small(stored, touched, [folder], how="left_semi", derived=True)
         if resolve == "replace":
-            merged = affected.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+            merged = _without_keys_of(affected, batch, keys).unionByName(batch)
         else:
-            merged = reducer(affected.unionByName(batch)).select(*schema.fieldNames())
+            merged = with_folder(reducer(affected.unionByName(batch).select(*schema.fieldNames())))
         merged = materialize(merged, required=True)
     (
-        merged.hint("rebalance", partition_col)
+        cluster_for_write(merged, folder, keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(folder)
         .parquet(path)
     )

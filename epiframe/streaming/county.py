@@ -2,8 +2,8 @@
 
 Both jobs read Parquet files of county rows as they arrive and keep their
 progress in a checkpoint folder, so a stopped job resumes where it stopped.
-Results are kept in a date-partitioned Parquet table that each micro-batch
-updates in place (only the dates it touches are rewritten):
+Results are kept in a partitioned Parquet table that each micro-batch
+updates in place (only the partitions it touches are rewritten):
 
 * ``county_stream_ingest`` keeps one row per county and date. A batch is
   reduced and merged with the stored rows of its dates by the same rule as
@@ -13,6 +13,8 @@ updates in place (only the dates it touches are rewritten):
   Spark's state store (update mode) and writes the updated totals, which
   replace the stored rows of the same keys. Late rows, however late, are
   added to their date; there is no watermark because no date is ever final.
+  The totals table holds one row per state and day at any input volume, so
+  it is kept in month folders rather than one small file per day.
 """
 
 from __future__ import annotations
@@ -106,10 +108,10 @@ def state_daily_stream_totals(
     def replace_batch(batch: DataFrame, batch_id: int) -> None:
         merge_into(
             batch.sparkSession, table_path, batch, ["province_state", "date"], STATE_TOTALS_SCHEMA,
-            resolve="replace",
+            resolve="replace", monthly=True,
         )
 
-    ensure_table(spark, table_path, STATE_TOTALS_SCHEMA)
+    ensure_table(spark, table_path, STATE_TOTALS_SCHEMA, monthly=True)
     writer = totals.writeStream.outputMode("update").foreachBatch(replace_batch)
     return _run(writer, checkpoint, once)
 
@@ -119,7 +121,7 @@ def read_staged_county(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_state_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, STATE_TOTALS_SCHEMA)
+    return read_partitioned(spark, table_path, STATE_TOTALS_SCHEMA, monthly=True)
 
 
 # ---- runners over a folder of outbreak tables --------------------------------
