@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiframe.operators.joins import join_null_safe
 from epiframe.operators.windows import carry_forward
 
 
@@ -50,11 +51,12 @@ def fill_gaps(
     """Complete one-row-per-entity-and-date data over each entity's span.
 
     Missing dates carry every measure forward from the latest earlier reported
-    date and are flagged in ``flag``.
+    date and are flagged in ``flag``. A blank entity part (for example a
+    province-less row of a province panel) is an entity of its own.
     """
     full = calendar(date_spans(reduced, entity, date_col), entity, date_col)
     marked = reduced.select(*entity, date_col, *measures).withColumn("_reported", F.lit(True))
-    joined = full.join(marked, [*entity, date_col], "left")
+    joined = join_null_safe(full, marked, [*entity, date_col], "left")
     filled = joined.select(
         *entity,
         date_col,

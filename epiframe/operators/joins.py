@@ -47,12 +47,25 @@ def join_small(
     side = F.broadcast(small) if fits_broadcast(small, max_broadcast_rows) else small
     if not null_safe:
         return fact.join(side, on, how)
-    renamed = side.select(*[F.col(c).alias(f"_k_{c}") for c in on], *[c for c in side.columns if c not in on])
+    return join_null_safe(fact, side, on, how)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on the columns ``on`` where a NULL key part matches a NULL.
+
+    The key columns appear once, taken from ``left`` (so ``how`` should keep
+    the left side: inner, left, left_semi or left_anti). Spark plans the
+    null-safe equality as an ordinary equi-join key, so hash and sort-merge
+    joins apply as usual.
+    """
+    on = list(on)
+    renamed = right.select(*[F.col(c).alias(f"_k_{c}") for c in on], *[c for c in right.columns if c not in on])
     cond = None
     for c in on:
-        term = fact[c].eqNullSafe(renamed[f"_k_{c}"])
+        term = left[c].eqNullSafe(renamed[f"_k_{c}"])
         cond = term if cond is None else cond & term
-    return fact.join(renamed, cond, how).drop(*[f"_k_{c}" for c in on])
+    joined = left.join(renamed, cond, how)
+    return joined if how in ("left_semi", "semi", "left_anti", "anti") else joined.drop(*[f"_k_{c}" for c in on])
 
 
 def salt_bucket(df: DataFrame, buckets: int, by: Sequence[str] | None = None):

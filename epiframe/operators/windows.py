@@ -77,3 +77,23 @@ def with_growth(
 ) -> DataFrame:
     """Percentage change from the prior row; NULL on the first row or after a 0."""
     return df.withColumn(name, growth_pct(F.col(value), previous(value, partition, order)))
+
+
+def downward_revisions(days: DataFrame, entity: Sequence[str], measures: Sequence[str], date_col: str = "date") -> DataFrame:
+    """Every date on which a cumulative measure fell below its value on the entity's prior non-blank date.
+
+    ``days`` holds one row per entity and date. The measures are stacked into
+    ``(measure, value)`` rows, blanks dropped, and each value is compared with
+    the previous one of the same entity and measure. Returns ``entity, date,
+    measure, previous_value, value, drop`` with ``drop`` always positive.
+    """
+    stacked = days.select(
+        *entity, date_col,
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("_m"),
+    ).select(*entity, date_col, "_m.measure", "_m.value").filter(F.col("value").isNotNull())
+    with_prev = stacked.withColumn("previous_value", previous("value", [*entity, "measure"], [date_col]))
+    drops = with_prev.filter(F.col("value") < F.col("previous_value"))
+    return drops.select(
+        *entity, date_col, "measure", "previous_value", "value",
+        (F.col("previous_value") - F.col("value")).alias("drop"),
+    )

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.merge import merge_into
-from epiframe.operators.windows import previous_non_blank
+from epiframe.operators.reduce import largest_per_key
+from epiframe.operators.windows import downward_revisions, previous_non_blank
 from epiframe.schemas import COUNTY_DAILY
 from epiframe.session import zones_root
 from epiframe.sources.sinks import write_all, write_parquet
@@ -115,6 +116,18 @@ def dedupe_county_daily(county_daily: DataFrame) -> DataFrame:
     return reduced.select("uid", *[F.col(f"_d.{c}").alias(c) for c in DESCRIPTIVE], "date", "confirmed", "deaths")
 
 
+def county_downward_revisions(county_daily: DataFrame) -> DataFrame:
+    """Every downward revision of a county's cumulative confirmed or deaths.
+
+    The feed is first reduced to one row per county and date (largest
+    non-blank counts, as in ``dedupe_county_daily``); then, per county and
+    measure, each non-blank value lower than the previous non-blank one is a
+    revision. The window runs per county, bounded by its number of days.
+    """
+    days = largest_per_key(county_daily, ["uid", "date"], ["confirmed", "deaths"], blank_as_zero=False)
+    return downward_revisions(days, ["uid"], ["confirmed", "deaths"])
+
+
 def stage_deduped_county(county_daily: DataFrame, out_root: str) -> int:
     """Write the de-duplicated county table to ``staging/county_daily_dedup``."""
     return write_parquet(dedupe_county_daily(county_daily), f"{out_root}/staging/county_daily_dedup")
@@ -134,6 +147,10 @@ def upsert_county_batch(spark: SparkSession, table_path: str, batch: DataFrame)
 # ---- runners over a folder of outbreak tables --------------------------------
 
 
+def run_county_downward_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return county_downward_revisions(read_table(spark, root, "county_daily"))
+
+
 def run_validate_county_daily(spark: SparkSession, root: str) -> DataFrame:
     return validate_county_daily(read_table(spark, root, "county_daily"))
 
@@ -191,3 +208,13 @@ SELECT uid, {", ".join(f"d.{c}" for c in DESCRIPTIVE)}, date, confirmed, deaths
 FROM (SELECT uid, date, MAX(confirmed) AS confirmed, MAX(deaths) AS deaths, {_DESCRIPTIVE_MIN} AS d
       FROM county_daily WHERE date IS NOT NULL GROUP BY uid, date) t
 """
+
+COUNTY_DOWNWARD_REVISIONS_SQL = """
+WITH d AS (SELECT uid, date, MAX(confirmed) AS confirmed, MAX(deaths) AS deaths
+           FROM county_daily WHERE date IS NOT NULL GROUP BY uid, date),
+l AS (SELECT uid, date, 'confirmed' AS measure, confirmed AS value FROM d WHERE confirmed IS NOT NULL
+      UNION ALL SELECT uid, date, 'deaths', deaths FROM d WHERE deaths IS NOT NULL),
+p AS (SELECT *, LAG(value) OVER (PARTITION BY uid, measure ORDER BY date) AS previous_value FROM l)
+SELECT uid, date, measure, previous_value, value, previous_value - value AS "drop"
+FROM p WHERE value < previous_value
+"""

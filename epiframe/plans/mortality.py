@@ -19,6 +19,7 @@ from epiframe.functions.ratios import percentage, ratio, round_half_up
 from epiframe.operators.joins import join_small
 from epiframe.operators.reduce import latest_per_entity
 from epiframe.operators.topk import asc, desc, top_k
+from epiframe.plans.snapshots import match_profile_names
 from epiframe.session import zones_root
 from epiframe.sources.sinks import counts_frame, write_all, write_parquet
 from epiframe.sources.tables import read_table
@@ -79,6 +80,25 @@ def continent_death_pct_latest(country_daily: DataFrame, country_profile: DataFr
     return _continent_pct(latest.select("country", "confirmed", "deaths"), country_profile)
 
 
+def continent_death_pct_aliased(country_daily: DataFrame, country_profile: DataFrame) -> DataFrame:
+    """As ``continent_death_pct``, after renaming panel countries to their profile match.
+
+    A panel name without an identical profile takes the smallest profile name
+    with the same normal form (trailing '*', surrounding spaces, case and
+    accents ignored), so spelling variants such as ``'Brunei '`` or
+    ``'Côte d'Ivoire*'`` stop dropping out of the join; names with no match
+    either way are dropped. The panel is summed per name first, so only one
+    row per distinct name is normalized and renamed.
+    """
+    per_name = country_daily.groupBy(F.col("country").alias("name")).agg(
+        F.sum(zero("deaths")).alias("deaths"), F.sum(zero("confirmed")).alias("confirmed")
+    )
+    matched = match_profile_names(per_name, country_profile).filter(F.col("match") != "none")
+    return _continent_pct(
+        matched.select(F.col("profile_name").alias("country"), "deaths", "confirmed"), country_profile
+    )
+
+
 def highest_death_country(country_daily: DataFrame) -> DataFrame:
     """The country with the highest rounded death percentage; ties go to the smallest name."""
     return top_k(country_death_pct(country_daily), 1, [desc("death_percentage"), asc("country")])
@@ -136,6 +156,12 @@ def run_continent_death_pct_latest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_continent_death_pct_aliased(spark: SparkSession, root: str) -> DataFrame:
+    return continent_death_pct_aliased(
+        read_table(spark, root, "country_daily"), read_table(spark, root, "country_profile")
+    )
+
+
 def run_country_death_pct(spark: SparkSession, root: str) -> DataFrame:
     return country_death_pct(read_table(spark, root, "country_daily"))
 
@@ -182,6 +208,30 @@ FROM per_country c JOIN country_profile p ON c.country = p.country
 GROUP BY p.continent
 """
 
+# Normal form of a country name: trailing '*' dropped, trimmed, accents removed, case folded.
+def _normal_sql(expr: str) -> str:
+    return f"LOWER(TRIM(STRIP_ACCENTS(TRIM(RTRIM({expr}, '*')))))"
+
+
+CONTINENT_DEATH_PCT_ALIASED_SQL = f"""
+WITH per_name AS (
+  SELECT country, SUM(COALESCE(deaths, 0)) AS deaths, SUM(COALESCE(confirmed, 0)) AS confirmed
+  FROM country_daily GROUP BY country),
+prof AS (SELECT DISTINCT country AS profile FROM country_profile),
+norm AS (SELECT {_normal_sql('profile')} AS k, MIN(profile) AS p FROM prof GROUP BY 1),
+renamed AS (
+  SELECT COALESCE(e.profile, m.p) AS country, n.deaths, n.confirmed
+  FROM per_name n LEFT JOIN prof e ON n.country = e.profile
+  LEFT JOIN norm m ON {_normal_sql('n.country')} = m.k)
+SELECT p.continent, CAST(SUM(c.deaths) AS BIGINT) AS total_deaths,
+       CAST(SUM(c.confirmed) AS BIGINT) AS total_confirmed,
+       CASE WHEN SUM(c.confirmed) > 0
+            THEN {round_sql('CAST(SUM(c.deaths) AS DOUBLE) / CAST(SUM(c.confirmed) AS DOUBLE) * 100', 2)}
+            ELSE 0.0 END AS continent_death_percentage
+FROM renamed c JOIN country_profile p ON c.country = p.country
+GROUP BY p.continent
+"""
+
 CONTINENT_DEATH_PCT_LATEST_SQL = f"""
 WITH pairs AS (
   SELECT country, date, MAX(COALESCE(confirmed, 0)) AS confirmed, MAX(COALESCE(deaths, 0)) AS deaths

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from epiframe.operators.calendar import fill_gaps, missing_dates
 from epiframe.operators.joins import join_small
 from epiframe.operators.reduce import largest_per_key
-from epiframe.operators.windows import previous
+from epiframe.operators.windows import downward_revisions, previous
 from epiframe.sources.tables import read_table
 
 
@@ -28,6 +28,19 @@ def country_daily_gap_fill(country_daily: DataFrame) -> DataFrame:
     return fill_gaps(days, ["country"], measures)
 
 
+def province_daily_gap_fill(province_daily: DataFrame) -> DataFrame:
+    """Each province's daily series completed over its span, counts carried over missing days.
+
+    A province is a (country, province_state) pair; rows without a province
+    form their country's own series. Per pair and date the counts are the
+    largest values, blank as 0.
+    """
+    measures = ["confirmed", "deaths", "recovered"]
+    entity = ["country", "province_state"]
+    days = largest_per_key(province_daily, [*entity, "date"], measures)
+    return fill_gaps(days, entity, measures)
+
+
 def missing_dates_report(country_daily: DataFrame) -> DataFrame:
     """Calendar dates strictly inside each country's span on which it has no row."""
     return missing_dates(country_daily, ["country"])
@@ -37,16 +50,7 @@ def cumulative_revision_report(country_daily: DataFrame) -> DataFrame:
     """Every date on which a cumulative count fell below its value on the prior non-blank date."""
     measures = ["confirmed", "deaths", "recovered"]
     days = largest_per_key(country_daily, ["country", "date"], measures, blank_as_zero=False)
-    long = days.select(
-        "country", "date",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])).alias("_m"),
-    ).select("country", "date", "_m.measure", "_m.value").filter(F.col("value").isNotNull())
-    with_prev = long.withColumn("previous_value", previous("value", ["country", "measure"], ["date"]))
-    drops = with_prev.filter(F.col("value") < F.col("previous_value"))
-    return drops.select(
-        "country", "date", "measure", "previous_value", "value",
-        (F.col("previous_value") - F.col("value")).alias("drop"),
-    )
+    return downward_revisions(days, ["country"], measures)
 
 
 def increment_consistency_report(country_daily: DataFrame) -> DataFrame:
@@ -128,6 +132,10 @@ def run_country_daily_gap_fill(spark: SparkSession, root: str) -> DataFrame:
     return country_daily_gap_fill(_panel(spark, root))
 
 
+def run_province_daily_gap_fill(spark: SparkSession, root: str) -> DataFrame:
+    return province_daily_gap_fill(read_table(spark, root, "province_daily"))
+
+
 def run_missing_dates_report(spark: SparkSession, root: str) -> DataFrame:
     return missing_dates_report(_panel(spark, root))
 
@@ -173,6 +181,23 @@ FROM c LEFT JOIN d ON c.country = d.country AND c.date = d.date
 WINDOW w AS (PARTITION BY c.country ORDER BY c.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+PROVINCE_DAILY_GAP_FILL_SQL = """
+WITH d AS (SELECT country, province_state, date, MAX(COALESCE(confirmed, 0)) AS confirmed,
+                  MAX(COALESCE(deaths, 0)) AS deaths, MAX(COALESCE(recovered, 0)) AS recovered
+           FROM province_daily WHERE date IS NOT NULL GROUP BY country, province_state, date),
+s AS (SELECT country, province_state, MIN(date) AS f, MAX(date) AS l FROM d GROUP BY country, province_state),
+c AS (SELECT country, province_state, CAST(UNNEST(GENERATE_SERIES(f, l, INTERVAL 1 DAY)) AS DATE) AS date FROM s)
+SELECT c.country, c.province_state, c.date,
+       LAST_VALUE(d.confirmed IGNORE NULLS) OVER w AS confirmed,
+       LAST_VALUE(d.deaths IGNORE NULLS) OVER w AS deaths,
+       LAST_VALUE(d.recovered IGNORE NULLS) OVER w AS recovered,
+       d.date IS NULL AS is_filled
+FROM c LEFT JOIN d ON c.country IS NOT DISTINCT FROM d.country
+                 AND c.province_state IS NOT DISTINCT FROM d.province_state AND c.date = d.date
+WINDOW w AS (PARTITION BY c.country, c.province_state ORDER BY c.date
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 MISSING_DATES_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT country, date FROM country_daily WHERE date IS NOT NULL),
 s AS (SELECT country, MIN(date) AS f, MAX(date) AS l FROM d GROUP BY country),

@@ -41,29 +41,23 @@ def snapshot_disagreement(country_latest: DataFrame, country_profile: DataFrame)
     )
 
 
-def country_name_reconciliation(
-    country_daily: DataFrame, country_latest: DataFrame, country_profile: DataFrame
-) -> DataFrame:
-    """Match each distinct panel and snapshot name to a profile name.
+def match_profile_names(names: DataFrame, country_profile: DataFrame) -> DataFrame:
+    """Add ``profile_name`` and ``match`` to a frame of distinct names in column ``name``.
 
     ``match`` is ``exact`` when a profile has the identical text, else
     ``normalized`` when a profile shares the normal form (trailing '*'
     dropped, trimmed, case folded, accents removed), else ``none``.
     ``profile_name`` is the exact profile text, or the smallest profile text
-    sharing the normal form, or NULL. Only distinct names are normalized.
+    sharing the normal form, or NULL. Only the given names and the profile
+    names are normalized, so the work follows the number of distinct names.
     """
-    names = (
-        country_daily.select(F.lit("country_daily").alias("source"), F.col("country").alias("name"))
-        .unionByName(country_latest.select(F.lit("country_latest").alias("source"), F.col("country").alias("name")))
-        .distinct()
-    )
     profiles = country_profile.select(F.col("country").alias("profile")).distinct()
     by_norm = profiles.groupBy(normal_name("profile").alias("_norm")).agg(F.min("profile").alias("_norm_profile"))
     exact = profiles.select(F.col("profile").alias("name"), F.col("profile").alias("_exact_profile"))
     keyed = names.withColumn("_norm", normal_name("name"))
     joined = keyed.join(exact, ["name"], "left").join(by_norm, ["_norm"], "left")
     return joined.select(
-        "source", "name",
+        *names.columns,
         F.coalesce("_exact_profile", "_norm_profile").alias("profile_name"),
         F.when(F.col("_exact_profile").isNotNull(), "exact")
         .when(F.col("_norm_profile").isNotNull(), "normalized")
@@ -72,6 +66,18 @@ def country_name_reconciliation(
     )
 
 
+def country_name_reconciliation(
+    country_daily: DataFrame, country_latest: DataFrame, country_profile: DataFrame
+) -> DataFrame:
+    """Match each distinct panel and snapshot name to a profile name (see ``match_profile_names``)."""
+    names = (
+        country_daily.select(F.lit("country_daily").alias("source"), F.col("country").alias("name"))
+        .unionByName(country_latest.select(F.lit("country_latest").alias("source"), F.col("country").alias("name")))
+        .distinct()
+    )
+    return match_profile_names(names, country_profile)
+
+
 # ---- runners over a folder of outbreak tables --------------------------------
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from epiframe.functions.cleaning import zero
 from epiframe.functions.ratios import growth_pct
 from epiframe.operators.distribution import key_distribution, key_skew_summary
+from epiframe.operators.joins import join_small
 from epiframe.operators.reduce import largest_per_key, latest_per_entity
 from epiframe.operators.topk import asc, desc, top_k
 from epiframe.operators.windows import previous, rolling_mean
@@ -115,6 +116,32 @@ def state_weekly_growth(county_daily: DataFrame) -> DataFrame:
     )
 
 
+def state_spike_days(county_daily: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Per state, days whose summed county new cases exceed the state's mean by more than ``threshold`` deviations.
+
+    County new cases are derived from de-duplicated cumulative confirmed (NULL
+    on a county's first date) and summed per trimmed state and date; a day
+    with no derived value is not part of the series. Mean and sample
+    deviation per state come from one partial aggregate, a table of one row
+    per state that is size-checked and broadcast back to the daily rows. A
+    blank state is a state of its own. Strict and one-sided; a state whose
+    deviation is 0 or undefined has no spikes.
+    """
+    daily = (
+        county_new_cases_with_state(county_daily)
+        .groupBy("state", "date")
+        .agg(F.sum("new_cases").alias("new_cases"))
+        .filter(F.col("new_cases").isNotNull())
+    )
+    stats = daily.groupBy("state").agg(
+        F.avg("new_cases").alias("_mean"), F.stddev_samp("new_cases").alias("_std")
+    ).filter((F.col("_std") != 0) & F.col("_std").isNotNull())
+    scored = join_small(daily, stats, ["state"], derived=True, null_safe=True).withColumn(
+        "z_score", F.try_divide(F.col("new_cases") - F.col("_mean"), F.col("_std"))
+    )
+    return scored.filter(F.col("z_score") > F.lit(float(threshold))).select("state", "date", "new_cases", "z_score")
+
+
 def county_latest_snapshot(county_daily: DataFrame) -> DataFrame:
     """Each county's latest date with its largest non-blank counts on that date."""
     latest = latest_per_entity(
@@ -195,6 +222,10 @@ def run_county_rolling_new_cases(spark: SparkSession, root: str) -> DataFrame:
     return county_rolling_new_cases(_county(spark, root))
 
 
+def run_state_spike_days(spark: SparkSession, root: str) -> DataFrame:
+    return state_spike_days(_county(spark, root))
+
+
 def run_state_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return state_daily_totals(_county(spark, root))
 
@@ -295,3 +326,12 @@ SELECT uid, t.province_state, t.admin2, date, confirmed, deaths FROM (
          MAX(c.confirmed) AS confirmed, MAX(c.deaths) AS deaths
   FROM county_daily c JOIN l ON c.uid = l.uid AND c.date = l.date GROUP BY c.uid, l.date) s
 """
+
+STATE_SPIKE_DAYS_SQL = f"""
+WITH d AS (SELECT state, date, CAST(SUM(new_cases) AS BIGINT) AS new_cases
+           FROM ({_COUNTY_NEW_CASES_SQL}) t GROUP BY state, date HAVING SUM(new_cases) IS NOT NULL),
+s AS (SELECT state, AVG(new_cases) AS m, STDDEV_SAMP(new_cases) AS sd FROM d GROUP BY state)
+SELECT d.state, d.date, d.new_cases, (d.new_cases - s.m) / s.sd AS z_score
+FROM d JOIN s ON d.state IS NOT DISTINCT FROM s.state
+WHERE s.sd <> 0 AND (d.new_cases - s.m) / s.sd > 2
+"""

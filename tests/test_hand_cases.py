@@ -164,3 +164,41 @@ def test_state_reports(counties):
     assert (skew["max_record_count"], skew["min_record_count"]) == (3, 1)
     latest = by(states.state_totals_latest(counties), "province_state")
     assert latest["East"]["total_confirmed"] == 6 and latest["West"]["total_confirmed"] == 9
+
+
+def test_continent_death_pct_aliased_takes_spelling_variants(spark, panel, profile):
+    # 'Cyra' matches the profile 'Cyra ' only after trimming; the exact report drops it.
+    exact = by(mortality.continent_death_pct(panel, profile), "continent")
+    aliased = by(mortality.continent_death_pct_aliased(panel, profile), "continent")
+    assert "South" not in exact
+    assert (aliased["South"]["total_deaths"], aliased["South"]["total_confirmed"]) == (1, 6)
+    assert aliased["South"]["continent_death_percentage"] == pytest.approx(16.67)
+    assert aliased["North"] == exact["North"]
+
+
+def test_continent_death_pct_aliased_merges_variants_of_one_profile(spark, profile):
+    rows = [("2020-01-01", "Avia", 10, 1), ("2020-01-01", "AVIA*", 30, 3), ("2020-01-01", " ávia ", 60, 6),
+            ("2020-01-01", "Zeno", 5, 5), ("2020-01-01", None, 7, 7)]
+    variants = table(spark, "country_daily", [dict(date=d, country=c, confirmed=n, deaths=k) for d, c, n, k in rows])
+    out = by(mortality.continent_death_pct_aliased(variants, profile), "continent")
+    assert set(out) == {"North"}
+    assert (out["North"]["total_deaths"], out["North"]["total_confirmed"]) == (10, 100)
+    assert out["North"]["continent_death_percentage"] == 10.0
+
+
+def test_state_spike_days_per_state(spark):
+    # One county per state; West has a blank state. New cases per day follow from the cumulative counts.
+    east = [0, 1, 2, 3, 4, 5, 6, 7, 8, 108]
+    west = [0, 5, 10, 15, 20, 25, 30, 35, 40, 245]
+    flat = [0, 3, 6, 9]
+    rows = []
+    for state, uid, series in (("East", 1, east), (None, 2, west), ("Flat", 3, flat)):
+        for i, n in enumerate(series):
+            rows.append(dict(province_state=state, uid=uid, date=str(D("2020-03-01") + dt.timedelta(days=i)),
+                             confirmed=n, deaths=0))
+    out = {(r["state"], r["date"]): r for r in states.state_spike_days(table(spark, "county_daily", rows)).collect()}
+    assert set(out) == {("East", D("2020-03-10")), (None, D("2020-03-10"))}
+    assert out[("East", D("2020-03-10"))]["new_cases"] == 100
+    assert out[(None, D("2020-03-10"))]["new_cases"] == 205
+    # Eight days of 1 and one of 100: mean 12, sample deviation 33, z = 88 / 33.
+    assert out[("East", D("2020-03-10"))]["z_score"] == pytest.approx(88 / 33)

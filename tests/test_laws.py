@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import multiset, table
 from epiframe.operators.joins import salted_join
-from epiframe.plans import county_quality, ingest, layout, mortality, snapshots, states
+from epiframe.plans import county_quality, ingest, layout, mortality, panel, snapshots, states
 from epiframe.sources.tables import read_table
 from epiframe.streaming import county as county_stream
 
@@ -247,3 +247,42 @@ def test_jobs_report_written_rows(spark, data_dir, scratch):
     assert stored.columns == ["continent", "total_deaths", "total_confirmed", "continent_death_percentage"]
     counts_again = mortality.death_percentage_job(panel, profile, scratch)
     assert counts_again == counts
+
+
+def test_province_gap_fill_keeps_provinceless_series(spark):
+    rows = [
+        dict(country="Avia", province_state=None, date="2020-01-01", confirmed=5, recovered=1),
+        dict(country="Avia", province_state=None, date="2020-01-03", confirmed=9),
+        dict(country="Avia", province_state="North", date="2020-01-02", confirmed=3, deaths=1),
+        dict(country="Avia", province_state="North", date="2020-01-02", confirmed=4),
+        dict(country="Avia", province_state="North", date="2020-01-04", confirmed=6, deaths=2),
+        dict(country="Avia", province_state="North", date=None, confirmed=99),
+    ]
+    got = panel.province_daily_gap_fill(table(spark, "province_daily", rows)).collect()
+    expected = [
+        ("Avia", None, dt.date(2020, 1, 1), 5, 0, 1, False),
+        ("Avia", None, dt.date(2020, 1, 2), 5, 0, 1, True),
+        ("Avia", None, dt.date(2020, 1, 3), 9, 0, 0, False),
+        ("Avia", "North", dt.date(2020, 1, 2), 4, 1, 0, False),
+        ("Avia", "North", dt.date(2020, 1, 3), 4, 1, 0, True),
+        ("Avia", "North", dt.date(2020, 1, 4), 6, 2, 0, False),
+    ]
+    assert multiset(got) == multiset(expected)
+
+
+def test_county_downward_revisions_after_dedupe(spark):
+    rows = [
+        dict(uid=1, date="2021-01-01", confirmed=10, deaths=2),
+        dict(uid=1, date="2021-01-02", confirmed=8, deaths=None),
+        dict(uid=1, date="2021-01-02", confirmed=7, deaths=None),
+        dict(uid=1, date="2021-01-03", confirmed=None, deaths=1),
+        dict(uid=1, date="2021-01-04", confirmed=9, deaths=3),
+        dict(uid=2, date="2021-01-01", confirmed=4, deaths=0),
+        dict(uid=2, date="2021-01-01", confirmed=4, deaths=0),
+        dict(uid=2, date=None, confirmed=0, deaths=0),
+    ]
+    got = county_quality.county_downward_revisions(table(spark, "county_daily", rows)).collect()
+    assert multiset(got) == multiset([
+        (1, dt.date(2021, 1, 2), "confirmed", 10, 8, 2),
+        (1, dt.date(2021, 1, 3), "deaths", 2, 1, 1),
+    ])

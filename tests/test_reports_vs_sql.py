@@ -75,6 +75,16 @@ CASES = {
     "who_region_daily_series": (panel.run_who_region_daily_series, panel.WHO_REGION_DAILY_SERIES_SQL),
     "continent_daily_series": (panel.run_continent_daily_series, panel.CONTINENT_DAILY_SERIES_SQL),
     "country_daily_gap_fill": (panel.run_country_daily_gap_fill, panel.COUNTRY_DAILY_GAP_FILL_SQL),
+    "province_daily_gap_fill": (panel.run_province_daily_gap_fill, panel.PROVINCE_DAILY_GAP_FILL_SQL),
+    "county_downward_revisions": (
+        county_quality.run_county_downward_revisions,
+        county_quality.COUNTY_DOWNWARD_REVISIONS_SQL,
+    ),
+    "state_spike_days": (states.run_state_spike_days, states.STATE_SPIKE_DAYS_SQL),
+    "continent_death_pct_aliased": (
+        mortality.run_continent_death_pct_aliased,
+        mortality.CONTINENT_DEATH_PCT_ALIASED_SQL,
+    ),
     "cumulative_revision_report": (panel.run_cumulative_revision_report, panel.CUMULATIVE_REVISION_REPORT_SQL),
     "provinces_vs_country_reconciliation": (
         panel.run_provinces_vs_country_reconciliation,
