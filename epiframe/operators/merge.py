@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from epiframe.session import materialize
 from epiframe.operators.joins import join_small
+from epiframe.sources.sinks import cluster_for_write
 
 MONTH = "month"
 
@@ -69,22 +70,6 @@ def ensure_table(
     spark.createDataFrame([], stored_schema).write.mode("append").partitionBy(folder).parquet(path)
 
 
-def cluster_for_write(df: DataFrame, partition_col: str, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows so each writer task holds few partitions, and a large partition several tasks.
-
-    With adaptive execution the rows are rebalanced on the partition column:
-    Spark splits a partition larger than the advisory size over several tasks
-    and packs small ones together. Without it (stateful streaming batches run
-    without adaptive execution, and Spark then ignores a rebalance) the rows
-    are range-partitioned on the partition column and the keys, so each task
-    covers a contiguous run of partitions and a hot partition is cut by key.
-    Range partitioning samples its input, so ``df`` should be materialized.
-    """
-    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
-        return df.hint("rebalance", partition_col)
-    return df.repartitionByRange(partition_col, *keys)
-
-
 def write_table(
     df: DataFrame,
     path: str,
@@ -98,7 +83,7 @@ def write_table(
     rows = df.select(*schema.fieldNames())
     if monthly:
         rows = rows.withColumn(MONTH, month_of(partition_col))
-    cluster_for_write(rows, folder, keys).write.mode("overwrite").partitionBy(folder).parquet(path)
+    cluster_for_write(rows, folder, order=keys).write.mode("overwrite").partitionBy(folder).parquet(path)
 
 
 def _without_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -151,7 +136,7 @@ def merge_into(
             merged = with_folder(reducer(affected.unionByName(batch).select(*schema.fieldNames())))
         merged = materialize(merged, required=True)
     (
-        cluster_for_write(merged, folder, keys)
+        cluster_for_write(merged, folder, order=keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(folder)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from epiframe.functions.cleaning import fill_numeric_nulls
 from epiframe.schemas import TABLES, spec
 from epiframe.session import zones_root
-from epiframe.sources.sinks import write_all, write_parquet
+from epiframe.sources.sinks import observed_rows, small_frame, with_row_count, write_all, write_parquet
 from epiframe.sources.tables import read_raw_csv, read_table
 
 ALL_TABLES = ("county_daily", "country_daily", "province_daily", "global_daily", "country_latest", "country_profile")
@@ -52,10 +52,10 @@ def _manifests(spark: SparkSession, out_root: str) -> str:
 
 
 def _stage_one(spark: SparkSession, root: str, table: str, out_root: str, manifest: str) -> int:
-    raw = read_table(spark, root, table)
-    rows_read = raw.count()
+    raw, read_obs = with_row_count(read_table(spark, root, table))
     rows_written, _ = ingest_table(spark, raw, table, out_root)
-    record = spark.createDataFrame([(table, int(rows_read), int(rows_written))], _MANIFEST_SCHEMA)
+    rows_read = observed_rows(read_obs)
+    record = small_frame(spark, [(table, int(rows_read), int(rows_written))], _MANIFEST_SCHEMA)
     record.drop("table").coalesce(1).write.mode("overwrite").parquet(f"{manifest}/table={table}")
     return rows_written
 

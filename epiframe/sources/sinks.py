@@ -7,7 +7,7 @@ a second pass over the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,42 +16,53 @@ from pyspark.sql import functions as F
 from epiframe.sources.tables import _TEXT_OPTIONS
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+def with_row_count(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with an observed row count, read with ``observed_rows`` after an action on it."""
     obs = Observation()
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _rows(obs: Observation) -> int:
+def observed_rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0))
 
 
 def write_parquet(df: DataFrame, path: str) -> int:
     """Overwrite a Parquet dataset; returns the number of rows written."""
-    counted, obs = _counted(df)
+    counted, obs = with_row_count(df)
     counted.write.mode("overwrite").parquet(path)
-    return _rows(obs)
+    return observed_rows(obs)
 
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Overwrite a headered CSV dataset, keeping text exactly (no trimming)."""
-    counted, obs = _counted(df)
+    counted, obs = with_row_count(df)
     counted.write.mode("overwrite").options(**_TEXT_OPTIONS).csv(path)
-    return _rows(obs)
+    return observed_rows(obs)
 
 
-def cluster_for_write(df: DataFrame, by: str, files_per_key: int | None = None) -> DataFrame:
+def cluster_for_write(
+    df: DataFrame, by: str, files_per_key: int | None = None, order: Sequence[str] | None = None
+) -> DataFrame:
     """Cluster rows by ``by`` before a partitioned write without letting one key stall it.
 
     By default the rows are rebalanced: adaptive execution groups rows of a
     key together, splits a key whose data exceeds the advisory partition size
     over several writer tasks and merges small keys into shared tasks, all
-    from the sizes measured at run time. ``files_per_key`` instead hashes each
-    key's rows into a fixed number of buckets.
+    from the sizes measured at run time. Without adaptive execution (stateful
+    streaming batches run without it, and Spark then ignores a rebalance) the
+    rows are range-partitioned on ``by`` and then ``order`` (by default the
+    other columns), so each task covers a contiguous run of keys and a hot key
+    is cut between tasks; range partitioning samples its input, so ``df``
+    should be materialized. ``files_per_key`` instead hashes each key's rows
+    into a fixed number of buckets.
     """
-    if files_per_key is None:
+    if files_per_key is not None:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_key)))
+        return df.withColumn("_bucket", bucket).repartition(by, "_bucket").drop("_bucket")
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
         return df.hint("rebalance", by)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(files_per_key)))
-    return df.withColumn("_bucket", bucket).repartition(by, "_bucket").drop("_bucket")
+    rest = list(order) if order is not None else [c for c in df.columns if c != by]
+    return df.repartitionByRange(by, *rest)
 
 
 def write_partitioned(
@@ -66,14 +77,14 @@ def write_partitioned(
     Files hold at most ``rows_per_file`` rows; see ``cluster_for_write`` for
     how rows are spread across writer tasks.
     """
-    counted, obs = _counted(cluster_for_write(df, by, files_per_key))
+    counted, obs = with_row_count(cluster_for_write(df, by, files_per_key))
     (
         counted.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(by)
         .parquet(path)
     )
-    return _rows(obs)
+    return observed_rows(obs)
 
 
 def write_all(writes: dict[str, Callable[[], int]], max_parallel: int = 8) -> dict[str, int]:
@@ -90,8 +101,24 @@ def write_all(writes: dict[str, Callable[[], int]], max_parallel: int = 8) -> di
         return {name: future.result() for name, future in futures.items()}
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A frame of a few literal rows (a job's report or record) with the DDL ``schema``.
+
+    The rows are literals expanded by ``inline`` on the JVM, so reading the
+    frame starts no Python tasks (a frame made from a Python list would).
+    """
+    fields = spark.createDataFrame([], schema).schema.fields
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, fields, strict=True)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str, count_col: str = "rows") -> DataFrame:
     """A small result frame of the (name, row count) pairs a job reports."""
-    return spark.createDataFrame(
-        [(k, int(v)) for k, v in counts.items()], f"`{name_col}` string, `{count_col}` bigint"
+    return small_frame(
+        spark, [(k, int(v)) for k, v in counts.items()], f"`{name_col}` string, `{count_col}` bigint"
     )
