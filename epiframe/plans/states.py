@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.cleaning import zero
 from epiframe.functions.ratios import growth_pct
 from epiframe.operators.distribution import key_distribution, key_skew_summary
-from epiframe.operators.joins import join_small
 from epiframe.operators.reduce import largest_per_key, latest_per_entity
 from epiframe.operators.topk import asc, desc, top_k
 from epiframe.operators.windows import previous, rolling_mean
@@ -121,11 +120,12 @@ def state_spike_days(county_daily: DataFrame, threshold: float = 2.0) -> DataFra
 
     County new cases are derived from de-duplicated cumulative confirmed (NULL
     on a county's first date) and summed per trimmed state and date; a day
-    with no derived value is not part of the series. Mean and sample
-    deviation per state come from one partial aggregate, a table of one row
-    per state that is size-checked and broadcast back to the daily rows. A
-    blank state is a state of its own. Strict and one-sided; a state whose
-    deviation is 0 or undefined has no spikes.
+    with no derived value is not part of the series. The daily table holds
+    one row per state and day, so mean and sample deviation come from a
+    window over each state's days (bounded by the calendar, however many
+    county rows a state has) and the county pipeline runs once. A blank state
+    is a state of its own. Strict and one-sided; a state whose deviation is 0
+    or undefined has no spikes.
     """
     daily = (
         county_new_cases_with_state(county_daily)
@@ -133,13 +133,13 @@ def state_spike_days(county_daily: DataFrame, threshold: float = 2.0) -> DataFra
         .agg(F.sum("new_cases").alias("new_cases"))
         .filter(F.col("new_cases").isNotNull())
     )
-    stats = daily.groupBy("state").agg(
-        F.avg("new_cases").alias("_mean"), F.stddev_samp("new_cases").alias("_std")
-    ).filter((F.col("_std") != 0) & F.col("_std").isNotNull())
-    scored = join_small(daily, stats, ["state"], derived=True, null_safe=True).withColumn(
-        "z_score", F.try_divide(F.col("new_cases") - F.col("_mean"), F.col("_std"))
+    state = Window.partitionBy("state")
+    mean, std = F.avg("new_cases").over(state), F.stddev_samp("new_cases").over(state)
+    scored = daily.select(
+        "state", "date", "new_cases",
+        F.when(std != 0, F.try_divide(F.col("new_cases") - mean, std)).alias("z_score"),
     )
-    return scored.filter(F.col("z_score") > F.lit(float(threshold))).select("state", "date", "new_cases", "z_score")
+    return scored.filter(F.col("z_score") > F.lit(float(threshold)))
 
 
 def county_latest_snapshot(county_daily: DataFrame) -> DataFrame:
