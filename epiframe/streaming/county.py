@@ -39,14 +39,20 @@ STATE_TOTALS_SCHEMA = StructType(
 
 
 def county_source(
-    spark: SparkSession, folder: str, files_per_trigger: int = 1, file_pattern: str | None = None
+    spark: SparkSession, folder: str, files_per_trigger: int | None = None, file_pattern: str | None = None
 ) -> DataFrame:
     """A stream of county rows from the Parquet files arriving in ``folder``, oldest first.
 
-    ``file_pattern`` (a glob such as ``county_daily*.parquet``) limits the
-    stream to matching file names when the folder also holds other tables.
+    By default each micro-batch takes every file that arrived since the last
+    one, so a backlog is merged in one batch rather than one batch per file
+    (each batch rewrites the days it touches). ``files_per_trigger`` caps the
+    files per batch when batches must stay small. ``file_pattern`` (a glob
+    such as ``county_daily*.parquet``) limits the stream to matching file
+    names when the folder also holds other tables.
     """
-    reader = spark.readStream.schema(COUNTY_DAILY.schema).option("maxFilesPerTrigger", int(files_per_trigger))
+    reader = spark.readStream.schema(COUNTY_DAILY.schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)
@@ -66,7 +72,7 @@ def county_stream_ingest(
     source: str,
     table_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     once: bool = True,
     file_pattern: str | None = None,
 ):
@@ -93,7 +99,7 @@ def state_daily_stream_totals(
     source: str,
     table_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     once: bool = True,
     file_pattern: str | None = None,
 ):

@@ -286,3 +286,25 @@ def test_county_downward_revisions_after_dedupe(spark):
         (1, dt.date(2021, 1, 2), "confirmed", 10, 8, 2),
         (1, dt.date(2021, 1, 3), "deaths", 2, 1, 1),
     ])
+
+
+def test_state_stream_totals_one_file_per_batch(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.001")
+    county = _split_into_files(spark, src, f"{scratch}/parts", 3)
+    arrived = f"{scratch}/arrived"
+    os.makedirs(arrived)
+    for part in sorted(os.listdir(f"{scratch}/parts")):
+        for f in os.listdir(f"{scratch}/parts/{part}"):
+            if f.endswith(".parquet"):
+                os.link(f"{scratch}/parts/{part}/{f}", f"{arrived}/{part}-{f}")
+    out, checkpoint = f"{scratch}/totals", f"{scratch}/checkpoint"
+    county_stream.state_daily_stream_totals(spark, arrived, out, checkpoint, files_per_trigger=1)
+    assert sorted(f for f in os.listdir(f"{checkpoint}/commits") if not f.startswith(".")) == ["0", "1", "2"]
+    expected = (
+        county.filter(F.col("date").isNotNull())
+        .groupBy("province_state", "date")
+        .agg(F.sum(F.coalesce("confirmed", F.lit(0))).alias("confirmed"),
+             F.sum(F.coalesce("deaths", F.lit(0))).alias("deaths"))
+    )
+    got = county_stream.read_state_totals(spark, out)
+    assert multiset(got.collect()) == multiset(expected.collect())
