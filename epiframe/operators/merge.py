@@ -3,12 +3,13 @@
 The table is partitioned by its date column, either one folder per day
 (``date=2021-06-01``) or, for tables with few rows per day, one folder per
 month (``month=2021-06``, the date stays a column of the rows). A merge
-rewrites only the partitions the batch touches: stored rows of those
-partitions are combined with the batch, the combined rows are checkpointed to
-the shared folder (so the write never reads the files it replaces), and the
-partitions are overwritten in place with dynamic partition overwrite. Every
-other partition is left untouched, so the cost of a merge follows the batch,
-not the table.
+rewrites only the partitions the batch touches: the batch's distinct
+partition values (at most one per calendar day) name the folders to read, so
+no other partition is even listed; their stored rows are combined with the
+batch, the combined rows are checkpointed to the shared folder (so the write
+never reads the files it replaces), and the partitions are overwritten in
+place with dynamic partition overwrite. Every other partition is left
+untouched, so the cost of a merge follows the batch, not the table.
 
 Two resolutions are offered:
 
@@ -22,12 +23,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from epiframe.session import materialize
-from epiframe.operators.joins import join_small
 from epiframe.sources.sinks import cluster_for_write
 
 MONTH = "month"
@@ -50,6 +51,34 @@ def _stored(spark: SparkSession, path: str, schema: StructType, folder: str) ->
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_value(value) -> str:
+    """The folder name Spark writes for a date or month partition value."""
+    if value is None:
+        return _NULL_FOLDER
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
+def _stored_partitions(
+    spark: SparkSession, path: str, schema: StructType, folder: str, values: Sequence[str]
+) -> DataFrame | None:
+    """Stored rows of the folders ``folder=<value>`` only, or None when none of them exists.
+
+    The folders are named by one glob, so Spark lists just those folders and
+    none of the table's other partitions.
+    """
+    pattern = f"{path}/{folder}={{{','.join(sorted(values))}}}"
+    try:
+        stored = spark.read.schema(schema).option("basePath", path).parquet(pattern)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return stored.select(*schema.fieldNames())
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType, partition_col: str = "date", monthly: bool = False
 ) -> DataFrame:
@@ -111,29 +140,32 @@ def merge_into(
 
     The batch is evaluated exactly once (a streaming batch must not run its
     stateful steps twice): it is checkpointed first, and the touched
-    partitions and the merged rows are derived from the checkpoint.
+    partitions and the merged rows are derived from the checkpoint. The
+    partition column must be a date column.
     """
     if resolve not in ("replace", "reduce"):
         raise ValueError(f"unknown resolve {resolve!r}")
     if resolve == "reduce" and reducer is None:
         raise ValueError("resolve='reduce' needs a reducer")
+    if not isinstance(schema[partition_col].dataType, DateType):
+        raise ValueError(f"partition column {partition_col!r} must be a date")
     folder, stored_schema = _layout(schema, partition_col, monthly)
 
     def with_folder(df: DataFrame) -> DataFrame:
         df = df.select(*schema.fieldNames())
         return df.withColumn(MONTH, month_of(partition_col)) if monthly else df
 
+    ensure_table(spark, path, schema, partition_col, monthly)
     batch = materialize(with_folder(batch), required=True)
-    stored = _stored(spark, path, stored_schema, folder)
-    if not stored.inputFiles():
+    touched = [_folder_value(r[0]) for r in batch.select(folder).distinct().collect()]
+    stored = _stored_partitions(spark, path, stored_schema, folder, touched) if touched else None
+    if stored is None:
         merged = batch
     else:
-        touched = batch.select(folder).distinct()
-        affected = join_small(stored, touched, [folder], how="left_semi", derived=True)
         if resolve == "replace":
-            merged = _without_keys_of(affected, batch, keys).unionByName(batch)
+            merged = _without_keys_of(stored, batch, keys).unionByName(batch)
         else:
-            merged = with_folder(reducer(affected.unionByName(batch).select(*schema.fieldNames())))
+            merged = with_folder(reducer(stored.unionByName(batch).select(*schema.fieldNames())))
         merged = materialize(merged, required=True)
     (
         cluster_for_write(merged, folder, order=keys)

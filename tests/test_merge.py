@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
@@ -88,3 +89,22 @@ def test_clustered_write_without_adaptive_execution(spark, scratch):
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert len(_files(f"{scratch}/t")) <= len(days) + partitions
     assert multiset(read_partitioned(spark, f"{scratch}/t", SCHEMA).collect()) == multiset(df.collect())
+
+
+def test_merge_reads_only_the_partitions_it_touches(spark, scratch):
+    path = f"{scratch}/daily"
+    merge_into(spark, path, _rows(spark, [("a", "2021-06-01", 1), ("a", "2021-06-02", 2)]), ["key", "date"], SCHEMA)
+    # A deliberately corrupted file, made up for the test, in a day the next batch does not touch:
+    # reading that day's files would fail the merge.
+    with open(f"{path}/date=2021-06-01/part-corrupt.parquet", "wb") as f:
+        f.write(b"not parquet")
+    merge_into(spark, path, _rows(spark, [("a", "2021-06-02", 5), ("b", "2021-06-03", 6)]), ["key", "date"], SCHEMA)
+    got = spark.read.schema(SCHEMA).parquet(f"{path}/date=2021-06-02", f"{path}/date=2021-06-03")
+    assert sorted(r["value"] for r in got.collect()) == [5, 6]
+    assert os.path.exists(f"{path}/date=2021-06-01/part-corrupt.parquet")
+
+
+def test_merge_rejects_a_non_date_partition_column(spark, scratch):
+    with pytest.raises(ValueError):
+        merge_into(spark, f"{scratch}/t", _rows(spark, [("a", "2021-06-01", 1)]), ["key", "date"], SCHEMA,
+                   partition_col="key")
