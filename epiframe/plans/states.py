@@ -115,6 +115,33 @@ def state_weekly_growth(county_daily: DataFrame) -> DataFrame:
     )
 
 
+def state_daily_new_cases(county_daily: DataFrame) -> DataFrame:
+    """Per trimmed state and date, the sum of its counties' derived new cases.
+
+    A county's new cases come from its de-duplicated cumulative confirmed
+    (NULL on its first date); a day on which no county has a derived value
+    is not part of the series.
+    """
+    return (
+        county_new_cases_with_state(county_daily)
+        .groupBy("state", "date")
+        .agg(F.sum("new_cases").alias("new_cases"))
+        .filter(F.col("new_cases").isNotNull())
+    )
+
+
+def state_rolling_new_cases(county_daily: DataFrame, rows: int = 7) -> DataFrame:
+    """Per state and date, summed county new cases and their mean over this and up to six prior days of the series.
+
+    The window runs over each state's daily series (one row per state and
+    day), so its partitions are bounded by the calendar.
+    """
+    daily = state_daily_new_cases(county_daily)
+    return daily.select(
+        "state", "date", "new_cases", rolling_mean("new_cases", ["state"], ["date"], rows).alias("rolling_7day_avg")
+    )
+
+
 def state_spike_days(county_daily: DataFrame, threshold: float = 2.0) -> DataFrame:
     """Per state, days whose summed county new cases exceed the state's mean by more than ``threshold`` deviations.
 
@@ -127,12 +154,7 @@ def state_spike_days(county_daily: DataFrame, threshold: float = 2.0) -> DataFra
     is a state of its own. Strict and one-sided; a state whose deviation is 0
     or undefined has no spikes.
     """
-    daily = (
-        county_new_cases_with_state(county_daily)
-        .groupBy("state", "date")
-        .agg(F.sum("new_cases").alias("new_cases"))
-        .filter(F.col("new_cases").isNotNull())
-    )
+    daily = state_daily_new_cases(county_daily)
     state = Window.partitionBy("state")
     mean, std = F.avg("new_cases").over(state), F.stddev_samp("new_cases").over(state)
     scored = daily.select(
@@ -222,6 +244,10 @@ def run_county_rolling_new_cases(spark: SparkSession, root: str) -> DataFrame:
     return county_rolling_new_cases(_county(spark, root))
 
 
+def run_state_rolling_new_cases(spark: SparkSession, root: str) -> DataFrame:
+    return state_rolling_new_cases(_county(spark, root))
+
+
 def run_state_spike_days(spark: SparkSession, root: str) -> DataFrame:
     return state_spike_days(_county(spark, root))
 
@@ -327,9 +353,19 @@ SELECT uid, t.province_state, t.admin2, date, confirmed, deaths FROM (
   FROM county_daily c JOIN l ON c.uid = l.uid AND c.date = l.date GROUP BY c.uid, l.date) s
 """
 
+_STATE_DAILY_NEW_CASES_SQL = f"""
+SELECT state, date, CAST(SUM(new_cases) AS BIGINT) AS new_cases
+FROM ({_COUNTY_NEW_CASES_SQL}) t GROUP BY state, date HAVING SUM(new_cases) IS NOT NULL
+"""
+
+STATE_ROLLING_NEW_CASES_SQL = f"""
+SELECT state, date, new_cases,
+       AVG(new_cases) OVER (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7day_avg
+FROM ({_STATE_DAILY_NEW_CASES_SQL}) d
+"""
+
 STATE_SPIKE_DAYS_SQL = f"""
-WITH d AS (SELECT state, date, CAST(SUM(new_cases) AS BIGINT) AS new_cases
-           FROM ({_COUNTY_NEW_CASES_SQL}) t GROUP BY state, date HAVING SUM(new_cases) IS NOT NULL),
+WITH d AS ({_STATE_DAILY_NEW_CASES_SQL}),
 s AS (SELECT state, AVG(new_cases) AS m, STDDEV_SAMP(new_cases) AS sd FROM d GROUP BY state)
 SELECT d.state, d.date, d.new_cases, (d.new_cases - s.m) / s.sd AS z_score
 FROM d JOIN s ON d.state IS NOT DISTINCT FROM s.state

@@ -202,3 +202,17 @@ def test_state_spike_days_per_state(spark):
     assert out[(None, D("2020-03-10"))]["new_cases"] == 205
     # Eight days of 1 and one of 100: mean 12, sample deviation 33, z = 88 / 33.
     assert out[("East", D("2020-03-10"))]["z_score"] == pytest.approx(88 / 33)
+
+
+def test_state_rolling_new_cases_over_the_state_series(spark):
+    rows = [(1, "East", "2020-03-01", 1), (1, "East", "2020-03-02", 4), (1, "East", "2020-03-04", 10),
+            (2, " East ", "2020-03-02", 2), (2, " East ", "2020-03-03", 5)]
+    county = table(spark, "county_daily", [
+        dict(uid=u, province_state=s, date=d, confirmed=n, deaths=0) for u, s, d, n in rows
+    ])
+    got = {r["date"]: (r["state"], r["new_cases"], r["rolling_7day_avg"])
+           for r in states.state_rolling_new_cases(county).collect()}
+    # 03-01 has only first dates (no derived value); the other counts are 3, 3 and 6.
+    assert got == {
+        D("2020-03-02"): ("East", 3, 3.0), D("2020-03-03"): ("East", 3, 3.0), D("2020-03-04"): ("East", 6, 4.0),
+    }

@@ -81,6 +81,7 @@ CASES = {
         county_quality.COUNTY_DOWNWARD_REVISIONS_SQL,
     ),
     "state_spike_days": (states.run_state_spike_days, states.STATE_SPIKE_DAYS_SQL),
+    "state_rolling_new_cases": (states.run_state_rolling_new_cases, states.STATE_ROLLING_NEW_CASES_SQL),
     "continent_death_pct_aliased": (
         mortality.run_continent_death_pct_aliased,
         mortality.CONTINENT_DEATH_PCT_ALIASED_SQL,
