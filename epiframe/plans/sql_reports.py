@@ -1,7 +1,10 @@
 """Reports written in Spark SQL over named relations.
 
-The profile, the latest snapshot and the world series are registered as the
-session views ``world``, ``country`` and ``day``. The SQL reads blank numbers
+The SQL names its inputs ``{world}`` (the profile), ``{country}`` (the latest
+snapshot) and ``{day}`` (the world series); each report binds DataFrames to
+those names through ``spark.sql`` arguments, so it leaves the session's own
+views alone. ``sql_reports_job`` also registers the three inputs as session
+views under those names for follow-up queries. The SQL reads blank numbers
 as 0 itself (as staging would) instead of reading a staged copy, so filters on
 raw columns such as ``population > 0`` reach the Parquet scan as pushed
 filters. Catalyst plans the SQL the same way as the equivalent DataFrame code,
@@ -20,7 +23,7 @@ from epiframe.sources.tables import read_table
 
 TOP_INFECTION_SQL = """
 SELECT country, COALESCE(total_cases, 0) / population * 1000 AS infection_per_1000
-FROM world
+FROM {world}
 WHERE population > 0
 ORDER BY infection_per_1000 DESC, country ASC
 LIMIT 10
@@ -28,7 +31,7 @@ LIMIT 10
 
 DEATH_RANKING_SQL = """
 SELECT country, COALESCE(deaths, 0) / confirmed * 100 AS death_percentage
-FROM country
+FROM {country}
 WHERE confirmed > 0
 ORDER BY death_percentage DESC, country ASC
 """
@@ -36,7 +39,7 @@ ORDER BY death_percentage DESC, country ASC
 ROLLING_NEW_CASES_SQL = """
 SELECT date,
        AVG(COALESCE(new_cases, 0)) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7day_avg
-FROM day
+FROM {day}
 WHERE date IS NOT NULL
 """
 
@@ -50,14 +53,12 @@ def register_views(world: DataFrame, day: DataFrame, country: DataFrame) -> None
 
 def sql_top_infection(spark: SparkSession, country_profile: DataFrame) -> DataFrame:
     """The ten countries with most total cases per thousand inhabitants (positive population only)."""
-    country_profile.createOrReplaceTempView("world")
-    return spark.sql(TOP_INFECTION_SQL)
+    return spark.sql(TOP_INFECTION_SQL, world=country_profile)
 
 
 def sql_death_ranking(spark: SparkSession, country_latest: DataFrame) -> DataFrame:
     """Snapshot countries with confirmed cases by unrounded death percentage, highest first."""
-    country_latest.createOrReplaceTempView("country")
-    return spark.sql(DEATH_RANKING_SQL)
+    return spark.sql(DEATH_RANKING_SQL, country=country_latest)
 
 
 def sql_rolling_new_cases(spark: SparkSession, global_daily: DataFrame) -> DataFrame:
@@ -66,8 +67,7 @@ def sql_rolling_new_cases(spark: SparkSession, global_daily: DataFrame) -> DataF
     The window is global: the world series has one row per calendar day, so
     the single ordered partition holds only the days of the calendar.
     """
-    global_daily.createOrReplaceTempView("day")
-    return spark.sql(ROLLING_NEW_CASES_SQL)
+    return spark.sql(ROLLING_NEW_CASES_SQL, day=global_daily)
 
 
 def sql_reports_job(
@@ -76,9 +76,9 @@ def sql_reports_job(
     """Register the three views and write the three SQL reports as headered CSV."""
     register_views(country_profile, global_daily, country_latest)
     reports = {
-        "task9_top10_infection": spark.sql(TOP_INFECTION_SQL),
-        "task9_death_ranking": spark.sql(DEATH_RANKING_SQL),
-        "task9_rolling_7day": spark.sql(ROLLING_NEW_CASES_SQL),
+        "task9_top10_infection": sql_top_infection(spark, country_profile),
+        "task9_death_ranking": sql_death_ranking(spark, country_latest),
+        "task9_rolling_7day": sql_rolling_new_cases(spark, global_daily),
     }
     return write_all({name: partial(write_csv, df, f"{out_root}/analytics/{name}") for name, df in reports.items()})
 

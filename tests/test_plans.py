@@ -86,3 +86,13 @@ def test_world_spikes_use_scalar_subqueries(spark, sf):
 def test_hot_state_is_combined_map_side(spark, sf):
     text = plan(states.state_totals(read_table(spark, sf, "county_daily")))
     assert "partial_sum" in text
+
+
+def test_sql_reports_leave_session_views_alone(spark, sf):
+    # A caller's own view with a name the SQL uses must survive a report.
+    spark.range(3).createOrReplaceTempView("world")
+    top = sql_reports.run_sql_top_infection(spark, sf)
+    assert top.count() <= 10
+    assert spark.table("world").count() == 3
+    assert top.columns == ["country", "infection_per_1000"]
+    spark.catalog.dropTempView("world")
