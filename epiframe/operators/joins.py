@@ -1,9 +1,10 @@
 """Joins of a large fact table with a smaller side, and key salting.
 
 ``join_small`` broadcasts the small side only after checking that it really is
-small: it counts at most ``max_broadcast_rows + 1`` of its rows. Beyond the
-bound the join falls back to a shuffle join, where adaptive execution splits a
-hot key's partition. ``salted_join`` spreads hot keys explicitly when the
+small: one job reads at most ``max_broadcast_rows + 1`` of its rows and sums
+their size in bytes (text by its encoded length, numbers and dates by their
+width). Beyond either bound the join falls back to a shuffle join, where
+adaptive execution splits a hot key's partition. ``salted_join`` spreads hot keys explicitly when the
 smaller side is itself too large to copy to every worker.
 """
 
@@ -13,15 +14,48 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField
 
 from epiframe.session import materialize
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Bytes a value of a fixed-width type takes.
+_WIDTHS = {
+    "boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4,
+    "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8,
+}
 
-def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return small.limit(int(max_rows) + 1).count() <= max_rows
+
+def _value_bytes(field: StructField):
+    col = F.col(f"`{field.name}`")
+    kind = field.dataType.simpleString()
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(col), F.lit(0))
+    if kind in _WIDTHS:
+        return F.lit(_WIDTHS[kind])
+    if kind.startswith("decimal"):
+        return F.lit(16)
+    return F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0))
+
+
+def fits_broadcast(
+    small: DataFrame,
+    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows taking at most ``max_bytes``.
+
+    One job reads at most ``max_rows + 1`` rows, counting them and summing the
+    bytes of their values, so the check costs no more than the bound.
+    """
+    sizes = [_value_bytes(f) for f in small.schema.fields]
+    row_bytes = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+    rows, size = small.limit(int(max_rows) + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))
+    ).first()
+    return rows <= max_rows and size <= max_bytes
 
 
 def join_small(
@@ -30,6 +64,7 @@ def join_small(
     on: Sequence[str],
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     derived: bool = False,
     null_safe: bool = False,
 ) -> DataFrame:
@@ -44,7 +79,7 @@ def join_small(
     on = list(on)
     if derived:
         small = materialize(small)
-    side = F.broadcast(small) if fits_broadcast(small, max_broadcast_rows) else small
+    side = F.broadcast(small) if fits_broadcast(small, max_broadcast_rows, max_broadcast_bytes) else small
     if not null_safe:
         return fact.join(side, on, how)
     return join_null_safe(fact, side, on, how)

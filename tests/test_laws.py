@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import multiset, table
-from epiframe.operators.joins import salted_join
+from epiframe.operators.joins import fits_broadcast, join_small, salted_join
 from epiframe.plans import county_quality, ingest, layout, mortality, panel, snapshots, states
 from epiframe.sources.tables import read_table
 from epiframe.streaming import county as county_stream
@@ -308,3 +308,14 @@ def test_state_stream_totals_one_file_per_batch(spark, data_dir, scratch):
     )
     got = county_stream.read_state_totals(spark, out)
     assert multiset(got.collect()) == multiset(expected.collect())
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    small = spark.createDataFrame([("a", "x" * 1000, 1), ("b", None, 2)], "key string, note string, n bigint")
+    # Per row: key 1 byte, note 1000 or 0 bytes, n 8 bytes.
+    assert fits_broadcast(small, max_rows=2, max_bytes=1018)
+    assert not fits_broadcast(small, max_rows=2, max_bytes=1017)
+    assert not fits_broadcast(small, max_rows=1, max_bytes=10_000)
+    fact = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "key string, v bigint")
+    joined = join_small(fact, small, ["key"], max_broadcast_bytes=100)
+    assert multiset(joined.select("key", "v", "n").collect()) == multiset([("a", 10, 1), ("b", 20, 2)])
