@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from epiframe.operators.joins import join_null_safe
 from epiframe.session import materialize
 from epiframe.sources.sinks import cluster_for_write
 
@@ -115,16 +116,6 @@ def write_table(
     cluster_for_write(rows, folder, order=keys).write.mode("overwrite").partitionBy(folder).parquet(path)
 
 
-def _without_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Stored rows whose key is not in the batch; a NULL key part matches a NULL."""
-    incoming = batch.select(*[F.col(k).alias(f"_batch_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = stored[k].eqNullSafe(incoming[f"_batch_{k}"])
-        cond = term if cond is None else cond & term
-    return stored.join(incoming, cond, "left_anti")
-
-
 def merge_into(
     spark: SparkSession,
     path: str,
@@ -163,7 +154,8 @@ def merge_into(
         merged = batch
     else:
         if resolve == "replace":
-            merged = _without_keys_of(stored, batch, keys).unionByName(batch)
+            kept = join_null_safe(stored, batch.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(batch)
         else:
             merged = with_folder(reducer(stored.unionByName(batch).select(*schema.fieldNames())))
         merged = materialize(merged, required=True)
