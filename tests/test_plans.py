@@ -96,3 +96,9 @@ def test_sql_reports_leave_session_views_alone(spark, sf):
     assert spark.table("world").count() == 3
     assert top.columns == ["country", "infection_per_1000"]
     spark.catalog.dropTempView("world")
+
+
+def test_state_spike_days_scans_the_county_feed_once(spark, sf):
+    text = plan(states.run_state_spike_days(spark, sf))
+    assert text.count("FileScan parquet") == 1
+    assert "BroadcastExchange" not in text
