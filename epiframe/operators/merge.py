@@ -49,10 +49,16 @@ def _layout(schema: StructType, partition_col: str, monthly: bool) -> tuple[str,
 
 def _stored(spark: SparkSession, path: str, schema: StructType, folder: str) -> DataFrame:
     ensure_table(spark, path, schema, folder)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(_literal(path)).select(*schema.fieldNames())
 
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_GLOB_CHARS = "\\{}[]*?"
+
+
+def _literal(path: str) -> str:
+    """``path`` with glob characters escaped, so a reader takes it literally."""
+    return "".join("\\" + c if c in _GLOB_CHARS else c for c in path)
 
 
 def _folder_value(value) -> str:
@@ -70,7 +76,7 @@ def _stored_partitions(
     The folders are named by one glob, so Spark lists just those folders and
     none of the table's other partitions.
     """
-    pattern = f"{path}/{folder}={{{','.join(sorted(values))}}}"
+    pattern = f"{_literal(path)}/{folder}={{{','.join(sorted(values))}}}"
     try:
         stored = spark.read.schema(schema).option("basePath", path).parquet(pattern)
     except AnalysisException as exc:

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators.merge import merge_into
+from epiframe.operators.merge import merge_into, read_partitioned
 from epiframe.operators.reduce import largest_per_key
 from epiframe.operators.windows import downward_revisions, previous_non_blank
 from epiframe.schemas import COUNTY_DAILY
@@ -141,7 +141,7 @@ def upsert_county_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     rewritten, and merging the same batch again changes nothing.
     """
     merge_into(spark, table_path, batch, ["uid", "date"], COUNTY_DAILY.schema, resolve="replace")
-    return spark.read.schema(COUNTY_DAILY.schema).parquet(table_path).select(*COUNTY_DAILY.column_names)
+    return read_partitioned(spark, table_path, COUNTY_DAILY.schema)
 
 
 # ---- runners over a folder of outbreak tables --------------------------------

@@ -108,3 +108,13 @@ def test_merge_rejects_a_non_date_partition_column(spark, scratch):
     with pytest.raises(ValueError):
         merge_into(spark, f"{scratch}/t", _rows(spark, [("a", "2021-06-01", 1)]), ["key", "date"], SCHEMA,
                    partition_col="key")
+
+
+def test_merge_under_a_path_with_glob_characters(spark, scratch):
+    path = f"{scratch}/totals[v1]"
+    merge_into(spark, path, _rows(spark, [("a", "2021-06-01", 1), ("b", "2021-06-02", 2)]), ["key", "date"], SCHEMA)
+    merge_into(spark, path, _rows(spark, [("a", "2021-06-01", 7), ("c", "2021-06-03", 3)]), ["key", "date"], SCHEMA)
+    got = read_partitioned(spark, path, SCHEMA)
+    assert multiset(got.collect()) == multiset([
+        ("a", dt.date(2021, 6, 1), 7), ("b", dt.date(2021, 6, 2), 2), ("c", dt.date(2021, 6, 3), 3),
+    ])
