@@ -47,9 +47,14 @@ def _layout(schema: StructType, partition_col: str, monthly: bool) -> tuple[str,
     return MONTH, StructType(list(schema.fields) + [StructField(MONTH, StringType(), True)])
 
 
-def _stored(spark: SparkSession, path: str, schema: StructType, folder: str) -> DataFrame:
-    ensure_table(spark, path, schema, folder)
-    return spark.read.schema(schema).parquet(_literal(path)).select(*schema.fieldNames())
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        stored = spark.read.schema(schema).parquet(_literal(path))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    return stored.select(*schema.fieldNames())
 
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -89,9 +94,9 @@ def _stored_partitions(
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType, partition_col: str = "date", monthly: bool = False
 ) -> DataFrame:
-    """The table at ``path`` with its declared schema (created empty when nothing is stored yet)."""
-    folder, stored_schema = _layout(schema, partition_col, monthly)
-    return _stored(spark, path, stored_schema, folder).select(*schema.fieldNames())
+    """The table at ``path`` with its declared schema (empty when nothing is stored there yet)."""
+    _, stored_schema = _layout(schema, partition_col, monthly)
+    return _stored(spark, path, stored_schema).select(*schema.fieldNames())
 
 
 def ensure_table(
@@ -152,7 +157,6 @@ def merge_into(
         df = df.select(*schema.fieldNames())
         return df.withColumn(MONTH, month_of(partition_col)) if monthly else df
 
-    ensure_table(spark, path, schema, partition_col, monthly)
     batch = materialize(with_folder(batch), required=True)
     touched = [_folder_value(r[0]) for r in batch.select(folder).distinct().collect()]
     stored = _stored_partitions(spark, path, stored_schema, folder, touched) if touched else None

@@ -118,3 +118,11 @@ def test_merge_under_a_path_with_glob_characters(spark, scratch):
     assert multiset(got.collect()) == multiset([
         ("a", dt.date(2021, 6, 1), 7), ("b", dt.date(2021, 6, 2), 2), ("c", dt.date(2021, 6, 3), 3),
     ])
+
+
+def test_reading_a_missing_table_is_empty_and_writes_nothing(spark, scratch):
+    path = f"{scratch}/never_written"
+    got = read_partitioned(spark, path, SCHEMA, monthly=True)
+    assert got.columns == ["key", "date", "value"]
+    assert got.count() == 0
+    assert not os.path.exists(path)
