@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -141,9 +141,10 @@ def merge_into(
     """Merge ``batch`` (one row per key) into the table at ``path``.
 
     The batch is evaluated exactly once (a streaming batch must not run its
-    stateful steps twice): it is checkpointed first, and the touched
-    partitions and the merged rows are derived from the checkpoint. The
-    partition column must be a date column.
+    stateful steps twice): it is checkpointed first, the set of touched
+    partitions (at most one per calendar day) is gathered by an observed
+    metric of that same pass, and the merged rows are derived from the
+    checkpoint. The partition column must be a date column.
     """
     if resolve not in ("replace", "reduce"):
         raise ValueError(f"unknown resolve {resolve!r}")
@@ -157,8 +158,14 @@ def merge_into(
         df = df.select(*schema.fieldNames())
         return df.withColumn(MONTH, month_of(partition_col)) if monthly else df
 
-    batch = materialize(with_folder(batch), required=True)
-    touched = [_folder_value(r[0]) for r in batch.select(folder).distinct().collect()]
+    # The touched folders are gathered while the batch is checkpointed, in the same pass.
+    folders = Observation()
+    observed = with_folder(batch).observe(
+        folders, F.collect_set(folder).alias("values"), F.max(F.col(folder).isNull()).alias("blank")
+    )
+    batch = materialize(observed, required=True)
+    seen = folders.get
+    touched = [_folder_value(v) for v in seen["values"]] + ([_NULL_FOLDER] if seen["blank"] else [])
     stored = _stored_partitions(spark, path, stored_schema, folder, touched) if touched else None
     if stored is None:
         merged = batch

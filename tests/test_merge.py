@@ -126,3 +126,12 @@ def test_reading_a_missing_table_is_empty_and_writes_nothing(spark, scratch):
     assert got.columns == ["key", "date", "value"]
     assert got.count() == 0
     assert not os.path.exists(path)
+
+
+def test_merge_replaces_rows_with_a_blank_date(spark, scratch):
+    path = f"{scratch}/daily"
+    blank = spark.createDataFrame([("a", None, 1), ("b", dt.date(2021, 6, 1), 2)], SCHEMA)
+    merge_into(spark, path, blank, ["key", "date"], SCHEMA)
+    merge_into(spark, path, spark.createDataFrame([("a", None, 9)], SCHEMA), ["key", "date"], SCHEMA)
+    got = read_partitioned(spark, path, SCHEMA)
+    assert multiset(got.collect()) == multiset([("a", None, 9), ("b", dt.date(2021, 6, 1), 2)])
