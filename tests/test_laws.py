@@ -308,6 +308,12 @@ def test_state_stream_totals_one_file_per_batch(spark, data_dir, scratch):
     )
     got = county_stream.read_state_totals(spark, out)
     assert multiset(got.collect()) == multiset(expected.collect())
+    # The stateful batches run without adaptive execution; the write must still
+    # cluster rows, so a month folder holds a few files, not one per task and batch.
+    months = [d for d in os.listdir(out) if d.startswith("month=")]
+    files = [f for m in months for f in os.listdir(f"{out}/{m}") if f.endswith(".parquet")]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) <= len(months) + partitions
 
 
 def test_broadcast_check_bounds_rows_and_bytes(spark):
