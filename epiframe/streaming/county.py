@@ -58,9 +58,9 @@ def county_source(
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, once: bool):
+def _run(writer, checkpoint: str, once: bool, interval: str):
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     query = writer.start()
     if once:
         query.awaitTermination()
@@ -75,11 +75,13 @@ def county_stream_ingest(
     files_per_trigger: int | None = None,
     once: bool = True,
     file_pattern: str | None = None,
+    interval: str = "30 seconds",
 ):
     """Stage arriving county rows into ``table_path``, one row per (uid, date).
 
     With ``once`` the job processes every file present and stops; otherwise
-    it keeps running and the streaming query is returned.
+    it keeps running, starting a micro-batch every ``interval``, and the
+    streaming query is returned.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +93,7 @@ def county_stream_ingest(
 
     ensure_table(spark, table_path, COUNTY_DAILY.schema)
     writer = county_source(spark, source, files_per_trigger, file_pattern).writeStream.foreachBatch(merge_batch)
-    return _run(writer, checkpoint, once)
+    return _run(writer, checkpoint, once, interval)
 
 
 def state_daily_stream_totals(
@@ -102,6 +104,7 @@ def state_daily_stream_totals(
     files_per_trigger: int | None = None,
     once: bool = True,
     file_pattern: str | None = None,
+    interval: str = "30 seconds",
 ):
     """Maintain per-(state, date) sums of county confirmed and deaths in ``table_path``."""
     totals = (
@@ -119,7 +122,7 @@ def state_daily_stream_totals(
 
     ensure_table(spark, table_path, STATE_TOTALS_SCHEMA, monthly=True)
     writer = totals.writeStream.outputMode("update").foreachBatch(replace_batch)
-    return _run(writer, checkpoint, once)
+    return _run(writer, checkpoint, once, interval)
 
 
 def read_staged_county(spark: SparkSession, table_path: str) -> DataFrame:

@@ -325,3 +325,28 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     fact = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "key string, v bigint")
     joined = join_small(fact, small, ["key"], max_broadcast_bytes=100)
     assert multiset(joined.select("key", "v", "n").collect()) == multiset([("a", 10, 1), ("b", 20, 2)])
+
+
+def test_continuous_county_stream_merges_files_arriving_while_it_runs(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.001")
+    county = _split_into_files(spark, src, f"{scratch}/parts", 2)
+    parts = sorted(os.listdir(f"{scratch}/parts"))
+    arrived, staged, checkpoint = f"{scratch}/arrived", f"{scratch}/staged", f"{scratch}/checkpoint"
+    os.makedirs(arrived)
+
+    def deliver(i):
+        for f in os.listdir(f"{scratch}/parts/{parts[i]}"):
+            if f.endswith(".parquet"):
+                os.link(f"{scratch}/parts/{parts[i]}/{f}", f"{arrived}/{parts[i]}-{f}")
+
+    deliver(0)
+    query = county_stream.county_stream_ingest(spark, arrived, staged, checkpoint, once=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = county_stream.read_staged_county(spark, staged)
+    expected = county_quality.dedupe_county_daily(county)
+    assert multiset(result.collect()) == multiset(expected.collect())
