@@ -1,9 +1,9 @@
 """Joins of a large fact table with a smaller side, and key salting.
 
 ``join_small`` broadcasts the small side only after checking that it really is
-small: one job reads at most ``max_broadcast_rows + 1`` of its rows and sums
-their size in bytes (text by its encoded length, numbers and dates by their
-width). Beyond either bound the join falls back to a shuffle join, where
+small: one job counts its rows and sums their size in bytes (text by its
+encoded length, numbers and dates by their width), with one partial result per
+task. Beyond either bound the join falls back to a shuffle join, where
 adaptive execution splits a hot key's partition. ``salted_join`` spreads hot keys explicitly when the
 smaller side is itself too large to copy to every worker.
 """
@@ -47,12 +47,12 @@ def fits_broadcast(
 ) -> bool:
     """True when ``small`` has at most ``max_rows`` rows taking at most ``max_bytes``.
 
-    One job reads at most ``max_rows + 1`` rows, counting them and summing the
-    bytes of their values, so the check costs no more than the bound.
+    One job counts the rows and sums the bytes of their values; every task
+    sends one partial count and sum, whatever the size of the side.
     """
     sizes = [_value_bytes(f) for f in small.schema.fields]
     row_bytes = sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
-    rows, size = small.limit(int(max_rows) + 1).agg(
+    rows, size = small.agg(
         F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))
     ).first()
     return rows <= max_rows and size <= max_bytes
