@@ -2,7 +2,9 @@
 
 Splitters sampled from the corpus deal the texts into ranges, each range is
 sorted, and every text is compared in full with its neighbour, so equal texts
-meet without a digest deciding. The range key ends with the identifier: a text
+meet without a digest deciding. Splitters hold the first characters of a text
+and a hash of the rest, so the sample stays small however long the texts are.
+The range key ends with the identifier: a text
 that a third of all documents repeat is spread over many ranges, each range
 reduces its run to one row, and only those rows meet again.
 """
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.text import SPACES, read_documents
 
+SPLITTER_CHARS = 32
+
 
 def normalised(text: Column) -> Column:
     """NULL as empty text and every run of ASCII white space as one space."""
@@ -33,7 +37,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # max() of the digest, text itself, makes Spark aggregate by walking the
     # sorted rows and comparing neighbours instead of hashing them.
     groups = (
-        texts.repartitionByRange("content", "doc_id")
+        texts.repartitionByRange(F.left("content", F.lit(SPLITTER_CHARS)), F.xxhash64("content"), "doc_id")
         .sortWithinPartitions("content", "doc_id")
         .withColumn("text_sha256", digest)
         .groupBy("content")
