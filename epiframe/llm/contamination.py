@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiframe.llm.text import ascii_lower, plain_words, read_documents
-from epiframe.operators.joins import fits_broadcast, join_null_safe
+from epiframe.llm.text import ascii_lower, plain_words, read_documents, sent_whole
+from epiframe.operators.joins import join_null_safe
 from epiframe.session import materialize
 
 
@@ -39,11 +39,6 @@ def item_windows(
     )
 
 
-def _sent_whole(small: DataFrame) -> DataFrame:
-    """``small`` marked for broadcast if its measured size allows."""
-    return F.broadcast(small) if fits_broadcast(small, max_bytes=64 * 1024 * 1024) else small
-
-
 def _anchors(tokens: DataFrame, windows: DataFrame, anchors: int) -> DataFrame:
     """The rarest ``anchors`` terms of every window with their offsets, by counts over all ``tokens``.
 
@@ -52,7 +47,7 @@ def _anchors(tokens: DataFrame, windows: DataFrame, anchors: int) -> DataFrame:
     """
     placed = windows.select("window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     vocabulary = materialize(placed.select("term").distinct())
-    uses = tokens.join(_sent_whole(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    uses = tokens.join(sent_whole(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
     by_window = Window.partitionBy("window")
     return (
         placed.join(uses, "term")
@@ -100,12 +95,12 @@ def find_items(
     index = materialize(_anchors(tokens, windows, anchors))
 
     places = (
-        tokens.join(_sent_whole(index), "term")
+        tokens.join(sent_whole(index), "term")
         .withColumn("start", F.col("position") - F.col("offset"))
         .groupBy("doc_id", "version", "window", "start", "all_anchors")
         .agg(F.bit_or("anchor").alias("found"))
         .where((F.col("found") == F.col("all_anchors")) & (F.col("start") >= 0))
-        .join(_sent_whole(windows), "window")
+        .join(sent_whole(windows), "window")
         .groupBy("doc_id", "version")
         .agg(F.collect_list(F.struct("start", F.size("terms").alias("length"), "terms", "items")).alias("places"))
     )

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.operators.joins import fits_broadcast
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 # ASCII white space; a run of anything else is a space-separated word.
 SPACES = r"[\x20\x09-\x0D]+"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -34,3 +38,8 @@ def plain_words(text: Column) -> Column:
 
 def count_spaced_words(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SPACED_WORD)).cast("long")
+
+
+def sent_whole(small: DataFrame) -> DataFrame:
+    """``small`` marked for broadcast if its measured size allows."""
+    return F.broadcast(small) if fits_broadcast(small, max_bytes=MAX_BROADCAST_BYTES) else small
