@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from epiframe.llm.text import read_documents
 
 BUCKETS = 1 << 16
-TYPES, OWN_TYPES = 256, 208
-WIDTH = 16
+TYPES, OWN_TYPES = 128, 96
+WIDTH = 12
 # Places of the words that a word is predicted from.
 WINDOW = (-2, -1, 1, 2)
 _BATCH = 2048

@@ -29,6 +29,8 @@ GRAM = 20
 SHARD_BYTES = 1 << 21
 # A gram with more different contexts than this has its strings dealt by content.
 MOST_CONTEXTS = 5000
+# Stands for a NULL identifier, so that such rows come last.
+_NO_ID = (1 << 63) - 1
 
 _CODES = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -189,10 +191,24 @@ def _dealt_by_content(contexts: DataFrame, length: int) -> DataFrame:
         F.md5(F.substring("bytes", F.col("offset") + 1, F.lit(length))).alias("string"),
     )
     origins = strings.groupBy("string").agg(F.min(F.struct("doc_id", "begin")).alias("origin"))
+    ranges = strings.select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+    return _all_but(ranges, origins.select("origin.*"))
+
+
+def _all_but(ranges: DataFrame, origins: DataFrame) -> DataFrame:
+    """``ranges`` without those that start like one of ``origins``.
+
+    Rows meet by document and start, so a passage that most documents share
+    spreads over the cluster; a join by its content would not.
+    """
+    marked = ranges.withColumn("is_origin", F.lit(False)).union(
+        origins.select("doc_id", "begin", F.lit(0).cast("long").alias("end"), F.lit(True).alias("is_origin"))
+    )
     return (
-        strings.join(origins, "string")
-        .where(F.struct("doc_id", "begin") != F.col("origin"))
-        .select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+        marked.groupBy("doc_id", "begin")
+        .agg(F.max("end").alias("end"), F.max("is_origin").alias("is_origin"))
+        .where(~F.col("is_origin"))
+        .select("doc_id", "begin", "end")
     )
 
 
@@ -228,22 +244,21 @@ def remove_repeated(
     share an identifier lose the same ranges.
     """
     texts = docs.select(
-        F.col(id_col).alias("id"),
-        F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"),
         F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("content"),
     )
     places = materialize(
-        texts.select("doc_id", "content")
-        .mapInArrow(_places_of(length), _PLACES)
+        texts.mapInArrow(_places_of(length), _PLACES)
         .repartitionByRange("gram", "doc_id")
         .sortWithinPartitions("gram")
         .mapInArrow(_repeated, _PLACES)
     )
     origins = places.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"))
-    copies = (
-        places.join(origins, ["gram", "context"])
-        .where((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") != F.col("origin.first")))
-        .select("doc_id", F.col("first").cast("long").alias("begin"), (F.col("last") + length).cast("long").alias("end"))
+    copies = _all_but(
+        places.select(
+            "doc_id", F.col("first").cast("long").alias("begin"), (F.col("last") + length).cast("long").alias("end")
+        ),
+        origins.select("origin.doc_id", F.col("origin.first").cast("long").alias("begin")),
     )
 
     differing = origins.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
@@ -280,7 +295,7 @@ def remove_repeated(
     cut = F.pandas_udf(_without_ranges, _CUT)
     return (
         texts.join(ranges, "doc_id", "left")
-        .select(F.col("id").alias("doc_id"), cut("content", "begins", "ends").alias("cut"))
+        .select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), cut("content", "begins", "ends").alias("cut"))
         .select("doc_id", "cut.*")
     )
 
