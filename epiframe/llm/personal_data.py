@@ -288,10 +288,11 @@ def _plausible(kind: str, found: str) -> bool:
 def _tagged_spans(tagger: ShapeTagger, text: str) -> Iterable[Span]:
     words = Words(text)
     labels = tagger.decode(words)
+    if not len(labels):
+        return
     starts_line = np.zeros(len(labels), dtype=bool)
     starts_line[words.first] = True
-    changes = np.concatenate(([True], labels[1:] != labels[:-1])) | starts_line if len(labels) else starts_line
-    runs = np.flatnonzero(changes)
+    runs = np.flatnonzero(np.concatenate(([True], labels[1:] != labels[:-1])) | starts_line)
     for run, after in zip(runs, np.append(runs[1:], len(labels)), strict=True):
         if labels[run]:
             kind, start, end = KINDS[labels[run] - 1], int(words.starts[run]), int(words.ends[after - 1])
