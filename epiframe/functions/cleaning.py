@@ -19,6 +19,14 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (LongType, IntegerType, DoubleType))]
 
 
+WHITE_SPACE = " \t\n\x0b\f\r\u00a0"
+
+
+def trimmed(text: str | Column) -> Column:
+    """``text`` without white space of any kind at its ends."""
+    return F.trim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE))
+
+
 def fill_numeric_nulls(df: DataFrame, value: int = 0, columns: Iterable[str] | None = None) -> DataFrame:
     """Replace blank numeric cells by ``value``; text and dates stay blank.
 

@@ -11,18 +11,22 @@ from pyspark.sql.types import StringType
 
 
 @F.pandas_udf(StringType())
-def _decompose(names: pd.Series) -> pd.Series:
-    """Canonical decomposition (NFD); Spark has no built-in Unicode normalizer."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFD", s))
+def _folded(names: pd.Series) -> pd.Series:
+    """Trimmed, without trailing '*', case-folded and decomposed (NFD); Spark has neither of the last two."""
+
+    def fold(name: str | None) -> str | None:
+        if name is None:
+            return None
+        return unicodedata.normalize("NFD", name.strip().rstrip("*").strip().casefold())
+
+    return names.map(fold)
 
 
 def normal_name(c: str | Column) -> Column:
     """Drop trailing '*', trim white space, fold case and strip accents.
 
     Accents are removed by decomposing the text and dropping combining marks,
-    so ``'Côte '`` and ``'cote*'`` share the normal form ``'cote'``. Only the
-    decomposition runs in Python (Arrow batches); the rest is JVM-side.
+    so ``'Côte '``, ``'COTE* '`` and ``'cote'`` share the normal form ``'cote'``.
     """
     col = F.col(c) if isinstance(c, str) else c
-    stripped = F.trim(F.regexp_replace(col, r"\*+$", ""))
-    return F.lower(F.trim(F.regexp_replace(_decompose(stripped), r"\p{M}+", "")))
+    return F.regexp_replace(_folded(col), r"\p{M}+", "")

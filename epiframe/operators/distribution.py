@@ -28,11 +28,6 @@ def key_skew_summary(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def repartition_by(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Hash-cluster rows by ``key`` so a later grouping or join on it needs no shuffle."""
-    return df.repartition(partitions, key) if partitions else df.repartition(key)
-
-
 def cached_reports(
     df: DataFrame,
     reports: Mapping[str, Callable[[DataFrame], DataFrame]],
@@ -49,6 +44,8 @@ def cached_reports(
 
     kept = df.persist(storage)
     try:
+        # Reports that start together on an empty cache would each read the source.
+        kept.count()
         return write_all({name: partial(write, name, build(kept)) for name, build in reports.items()})
     finally:
         kept.unpersist()

@@ -141,5 +141,5 @@ def salted_join(
     copies = dim.select(key, *keep).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.lit(int(buckets) - 1)))
     )
-    joined = salted_fact.join(copies.hint("shuffle_hash"), [key, "_salt"], "inner")
+    joined = salted_fact.join(copies.hint("merge"), [key, "_salt"], "inner")
     return joined.select(*fact.columns, *keep)

@@ -41,12 +41,6 @@ def largest_per_key(
     return src.groupBy(*keys).agg(*aggs, *extra)
 
 
-def smallest_text(c: str, alias: str | None = None, trim: bool = False) -> Column:
-    """Aggregate: the smallest non-blank text of ``c`` in binary order."""
-    col = F.trim(F.col(c)) if trim else F.col(c)
-    return F.min(col).alias(alias or c)
-
-
 def latest_per_entity(
     df: DataFrame,
     entity: Sequence[str],

@@ -4,8 +4,8 @@ Each ingest job reads one raw table (Parquet with the declared schema, or a
 raw CSV file bound by header name), replaces blank numeric cells by 0, keeps
 text and dates exactly as given and overwrites ``staging/<table>``.
 ``staging_ingest_all`` stages all six tables and records a small manifest per
-table once its data is committed, so a rerun after a stop skips the tables
-already complete and redoes only the rest.
+table once its data is committed, so a rerun skips the tables that are complete
+and whose input hasn't changed since, and redoes only the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from epiframe.functions.cleaning import fill_numeric_nulls
 from epiframe.schemas import TABLES, spec
 from epiframe.session import zones_root
 from epiframe.sources.sinks import observed_rows, small_frame, with_row_count, write_all, write_parquet
-from epiframe.sources.tables import read_raw_csv, read_table
+from epiframe.sources.tables import read_raw_csv, read_table, table_path
 
 ALL_TABLES = ("county_daily", "country_daily", "province_daily", "global_daily", "country_latest", "country_profile")
 
@@ -32,6 +32,8 @@ def stage(df: DataFrame, table: str) -> DataFrame:
 def ingest_table(spark: SparkSession, raw: DataFrame, table: str, out_root: str) -> tuple[int, DataFrame]:
     """Stage ``raw`` as ``<out_root>/staging/<table>``; returns rows written and the staged table."""
     path = f"{out_root}/staging/{table}"
+    # The table is incomplete from the first file that the overwrite touches.
+    _record(spark, out_root, table, [])
     rows = write_parquet(stage(raw, table), path)
     return rows, spark.read.schema(spec(table).schema).parquet(path)
 
@@ -41,7 +43,22 @@ def ingest_csv(spark: SparkSession, src: str, table: str, out_root: str, date_fo
     return ingest_table(spark, read_raw_csv(spark, src, spec(table), date_format), table, out_root)[1]
 
 
-_MANIFEST_SCHEMA = "table string, rows_read bigint, rows_written bigint"
+_MANIFEST_SCHEMA = "table string, input string, rows_read bigint, rows_written bigint"
+
+
+def _record(spark: SparkSession, out_root: str, table: str, rows: list[tuple]) -> None:
+    """Replace the completion record of ``table``; without rows it counts as incomplete."""
+    record = small_frame(spark, rows, _MANIFEST_SCHEMA) if rows else spark.createDataFrame([], _MANIFEST_SCHEMA)
+    record.drop("table").coalesce(1).write.mode("overwrite").parquet(f"{out_root}/staging/_completed/table={table}")
+
+
+def _input_state(spark: SparkSession, path: str) -> str:
+    """Size, file count and time of the last change of a table's files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(place)
+    changed = files.getFileStatus(place).getModificationTime()
+    return f"{summary.getLength()} {summary.getFileCount()} {changed}"
 
 
 def _manifests(spark: SparkSession, out_root: str) -> str:
@@ -51,12 +68,11 @@ def _manifests(spark: SparkSession, out_root: str) -> str:
     return path
 
 
-def _stage_one(spark: SparkSession, root: str, table: str, out_root: str, manifest: str) -> int:
+def _stage_one(spark: SparkSession, root: str, table: str, out_root: str, state: str) -> int:
     raw, read_obs = with_row_count(read_table(spark, root, table))
     rows_written, _ = ingest_table(spark, raw, table, out_root)
     rows_read = observed_rows(read_obs)
-    record = small_frame(spark, [(table, int(rows_read), int(rows_written))], _MANIFEST_SCHEMA)
-    record.drop("table").coalesce(1).write.mode("overwrite").parquet(f"{manifest}/table={table}")
+    _record(spark, out_root, table, [(table, state, int(rows_read), int(rows_written))])
     return rows_written
 
 
@@ -72,9 +88,10 @@ def staging_ingest_all(spark: SparkSession, root: str, out_root: str, tables=ALL
     """
     manifest = _manifests(spark, out_root)
     recorded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
-    done = {r["table"] for r in recorded.select("table").distinct().collect()}
-    todo = [t for t in tables if t not in done]
-    write_all({t: partial(_stage_one, spark, root, t, out_root, manifest) for t in todo})
+    done = {r["table"]: r["input"] for r in recorded.select("table", "input").collect()}
+    states = {t: _input_state(spark, table_path(root, t)) for t in tables}
+    todo = [t for t in tables if done.get(t) != states[t]]
+    write_all({t: partial(_stage_one, spark, root, t, out_root, states[t]) for t in todo})
     recorded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
     return recorded.filter(F.col("table").isin(list(tables))).select("table", "rows_read", "rows_written")
 

@@ -61,7 +61,7 @@ def csv_round_trip_confirmed_by_country(spark: SparkSession, country_daily: Data
     a string, and ``confirmed`` is converted through a decimal number.
     """
     write_csv(country_daily, scratch)
-    text = read_csv_strings(spark, scratch)
+    text = read_csv_strings(spark, scratch, multi_line=True)
     return text.groupBy("country").agg(F.sum(F.coalesce(text_to_long("confirmed"), F.lit(0))).alias("total_confirmed"))
 
 

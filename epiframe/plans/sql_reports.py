@@ -17,6 +17,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.plans.ingest import stage
 from epiframe.session import zones_root
 from epiframe.sources.sinks import counts_frame, write_all, write_csv
 from epiframe.sources.tables import read_table
@@ -73,12 +74,15 @@ def sql_rolling_new_cases(spark: SparkSession, global_daily: DataFrame) -> DataF
 def sql_reports_job(
     spark: SparkSession, country_profile: DataFrame, country_latest: DataFrame, global_daily: DataFrame, out_root: str
 ) -> dict[str, int]:
-    """Register the three views and write the three SQL reports as headered CSV."""
-    register_views(country_profile, global_daily, country_latest)
+    """Register the three staged tables as views, query them and write the reports as headered CSV."""
+    register_views(
+        stage(country_profile, "country_profile"), stage(global_daily, "global_daily"), stage(country_latest, "country_latest")
+    )
+    world, day, country = (spark.table(view) for view in ("world", "day", "country"))
     reports = {
-        "task9_top10_infection": sql_top_infection(spark, country_profile),
-        "task9_death_ranking": sql_death_ranking(spark, country_latest),
-        "task9_rolling_7day": sql_rolling_new_cases(spark, global_daily),
+        "task9_top10_infection": sql_top_infection(spark, world),
+        "task9_death_ranking": sql_death_ranking(spark, country),
+        "task9_rolling_7day": sql_rolling_new_cases(spark, day),
     }
     return write_all({name: partial(write_csv, df, f"{out_root}/analytics/{name}") for name, df in reports.items()})
 

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.cleaning import zero
+from epiframe.functions.cleaning import trimmed, zero
 from epiframe.functions.ratios import growth_pct
 from epiframe.operators.distribution import key_distribution, key_skew_summary
 from epiframe.operators.reduce import largest_per_key, latest_per_entity
@@ -63,7 +63,7 @@ def county_days(county_daily: DataFrame) -> DataFrame:
         ["uid", "date"],
         ["confirmed"],
         blank_as_zero=False,
-        extra=[F.min(F.trim("province_state")).alias("state")],
+        extra=[F.min(trimmed("province_state")).alias("state")],
     )
     return reduced.filter(F.col("confirmed").isNotNull())
 
@@ -89,7 +89,7 @@ def state_daily_totals(county_daily: DataFrame) -> DataFrame:
     """Per trimmed state and date, confirmed and deaths summed over de-duplicated counties."""
     days = largest_per_key(
         county_daily, ["uid", "date"], ["confirmed", "deaths"],
-        extra=[F.min(F.trim("province_state")).alias("state")],
+        extra=[F.min(trimmed("province_state")).alias("state")],
     )
     return days.groupBy("state", "date").agg(
         F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths")

@@ -23,14 +23,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec(name).schema).parquet(table_path(root, name))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a staged Parquet dataset, optionally with a declared schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 _TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -54,9 +46,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_TEXT_OPTIONS).option("inferSchema", "true").csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV with every column read as text, to be cast afterwards."""
-    return spark.read.options(**_TEXT_OPTIONS).csv(path)
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Headered CSV with every column read as text, to be cast afterwards.
+
+    ``multi_line`` keeps line breaks inside quoted text; each file is then read by one task.
+    """
+    return spark.read.options(**_TEXT_OPTIONS).option("multiLine", multi_line).csv(path)
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: TableSpec, date_format: str = "yyyy-MM-dd") -> DataFrame:

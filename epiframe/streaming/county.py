@@ -27,6 +27,7 @@ from epiframe.functions.cleaning import zero
 from epiframe.operators.merge import ensure_table, merge_into, read_partitioned
 from epiframe.plans.county_quality import dedupe_county_daily
 from epiframe.schemas import COUNTY_DAILY
+from epiframe.sources.tables import table_path
 
 STATE_TOTALS_SCHEMA = StructType(
     [
@@ -136,13 +137,22 @@ def read_state_totals(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- runners over a folder of outbreak tables --------------------------------
 
 
+def _feed(spark: SparkSession, root: str) -> dict[str, str | None]:
+    """Where a stream finds the county feed: the table's own folder, or its file among others."""
+    path = table_path(root, "county_daily")
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return {"source": path, "file_pattern": None}
+    return {"source": root, "file_pattern": "county_daily.parquet"}
+
+
 def run_county_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the county feed of ``root`` into a fresh staged table and return it."""
     from epiframe.session import fresh_dir
 
     run = fresh_dir(spark, "county-stream")
     county_stream_ingest(
-        spark, root, f"{run}/staging/county_daily", f"{run}/_checkpoint", file_pattern="county_daily*.parquet"
+        spark, table_path=f"{run}/staging/county_daily", checkpoint=f"{run}/_checkpoint", **_feed(spark, root)
     )
     return read_staged_county(spark, f"{run}/staging/county_daily")
 
@@ -153,7 +163,10 @@ def run_state_daily_stream_totals(spark: SparkSession, root: str) -> DataFrame:
 
     run = fresh_dir(spark, "state-stream")
     state_daily_stream_totals(
-        spark, root, f"{run}/analytics/state_daily_totals", f"{run}/_checkpoint", file_pattern="county_daily*.parquet"
+        spark,
+        table_path=f"{run}/analytics/state_daily_totals",
+        checkpoint=f"{run}/_checkpoint",
+        **_feed(spark, root),
     )
     return read_state_totals(spark, f"{run}/analytics/state_daily_totals")
 

@@ -6,10 +6,13 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.schemas import spec
 
+TABLES = ("county_daily", "country_daily", "province_daily", "global_daily", "country_latest", "country_profile")
+
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """A table with the full declared schema of ``name``; unspecified columns are blank."""
@@ -44,3 +47,10 @@ def multiset(rows) -> Counter:
 
 def as_dicts(df: DataFrame) -> list[dict]:
     return [r.asDict() for r in df.collect()]
+
+
+def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from conftest import duck_views
-from helpers import multiset
+from helpers import duck_views, multiset
 from epiframe.plans import (
     county_quality,
     infection,
