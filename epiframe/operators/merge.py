@@ -1,63 +1,25 @@
-"""Merge a batch of keyed rows into a partitioned Parquet table.
-
-The table is partitioned by its date column, either one folder per day
-(``date=2021-06-01``) or, for tables with few rows per day, one folder per
-month (``month=2021-06``, the date stays a column of the rows). A merge
-rewrites only the partitions the batch touches: the batch's distinct
-partition values (at most one per calendar day) name the folders to read, so
-no other partition is even listed; their stored rows are combined with the
-batch, the combined rows are checkpointed to the shared folder (so the write
-never reads the files it replaces), and the partitions are overwritten in
-place with dynamic partition overwrite. Every other partition is left
-untouched, so the cost of a merge follows the batch, not the table.
-
-Two resolutions are offered:
-
-* ``replace`` - a batch row replaces the stored row with the same key;
-* ``reduce``  - stored and batch rows of a key are reduced together by a
-  caller-given aggregation (for example the largest count), which makes
-  repeated delivery of the same batch harmless.
+"""Merge batches of keyed rows into a Parquet table that is only ever appended to.
+
+A merge adds its batch with a version number and changes nothing that is stored
+already. Readers take the newest row of each key. So a job that stops at any
+point loses no row, and merging the same batch once more completes it. The cost
+of a merge follows the batch, not the table.
+
+Each merge adds files. To compact a table, append what ``read_merged`` returns
+to a new folder as version 0 and let later merges go there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
-
-from epiframe.operators.joins import join_null_safe
-from epiframe.session import materialize
-from epiframe.sources.sinks import cluster_for_write
-
-MONTH = "month"
-
-
-def month_of(date_col: str) -> Column:
-    """The ``yyyy-MM`` month folder of a date column."""
-    return F.date_format(F.col(date_col), "yyyy-MM")
+from pyspark.sql.types import LongType, StructType
 
+VERSION = "merge_version"
 
-def _layout(schema: StructType, partition_col: str, monthly: bool) -> tuple[str, StructType]:
-    """The folder column of a table and the schema it is stored with."""
-    if not monthly:
-        return partition_col, schema
-    return MONTH, StructType(list(schema.fields) + [StructField(MONTH, StringType(), True)])
-
-
-def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        stored = spark.read.schema(schema).parquet(_literal(path))
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = spark.createDataFrame([], schema)
-    return stored.select(*schema.fieldNames())
-
-
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _GLOB_CHARS = "\\{}[]*?"
 
 
@@ -66,120 +28,35 @@ def _literal(path: str) -> str:
     return "".join("\\" + c if c in _GLOB_CHARS else c for c in path)
 
 
-def _folder_value(value) -> str:
-    """The folder name Spark writes for a date or month partition value."""
-    if value is None:
-        return _NULL_FOLDER
-    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+def append_batch(batch: DataFrame, path: str, schema: StructType, version: int, order: Sequence[str] = ("date",)) -> None:
+    """Add ``batch`` (one row per key) to the table at ``path`` as ``version``.
 
+    The batch is evaluated once, in the write itself. Rows are sorted by
+    ``order`` within each file, so that a filter on it skips most row groups.
+    """
+    rows = batch.select(*schema.fieldNames(), F.lit(version).cast("bigint").alias(VERSION))
+    rows.sortWithinPartitions(*order).write.mode("append").parquet(path)
 
-def _stored_partitions(
-    spark: SparkSession, path: str, schema: StructType, folder: str, values: Sequence[str]
-) -> DataFrame | None:
-    """Stored rows of the folders ``folder=<value>`` only, or None when none of them exists.
 
-    The folders are named by one glob, so Spark lists just those folders and
-    none of the table's other partitions.
-    """
-    pattern = f"{_literal(path)}/{folder}={{{','.join(sorted(values))}}}"
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every row ever added to the table, with its version (no rows if nothing is stored there yet)."""
+    stored = StructType([*schema.fields]).add(VERSION, LongType())
     try:
-        stored = spark.read.schema(schema).option("basePath", path).parquet(pattern)
+        return spark.read.schema(stored).parquet(_literal(path))
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return stored.select(*schema.fieldNames())
-
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], stored)
 
-def read_partitioned(
-    spark: SparkSession, path: str, schema: StructType, partition_col: str = "date", monthly: bool = False
-) -> DataFrame:
-    """The table at ``path`` with its declared schema (empty when nothing is stored there yet)."""
-    _, stored_schema = _layout(schema, partition_col, monthly)
-    return _stored(spark, path, stored_schema).select(*schema.fieldNames())
 
+def read_merged(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The table at ``path`` with the newest row of each key; blank key parts match each other."""
+    rest = [c for c in schema.fieldNames() if c not in keys]
+    newest = read_appended(spark, path, schema).groupBy(*keys).agg(F.max(F.struct(VERSION, *rest)).alias("_newest"))
+    return newest.select(*[F.col(c) if c in keys else F.col(f"_newest.{c}") for c in schema.fieldNames()])
 
-def ensure_table(
-    spark: SparkSession, path: str, schema: StructType, partition_col: str = "date", monthly: bool = False
-) -> None:
-    """Make sure a table folder exists at ``path``; stored data is never touched.
 
-    Appending no rows creates the folder when it is missing and is a no-op
-    otherwise, so no existence check (and no error path) is needed.
-    """
-    folder, stored_schema = _layout(schema, partition_col, monthly)
-    spark.createDataFrame([], stored_schema).write.mode("append").partitionBy(folder).parquet(path)
-
-
-def write_table(
-    df: DataFrame,
-    path: str,
-    schema: StructType,
-    keys: Sequence[str],
-    partition_col: str = "date",
-    monthly: bool = False,
-) -> None:
-    """Write ``df`` as the whole partitioned table at ``path``, replacing what is stored."""
-    folder, _ = _layout(schema, partition_col, monthly)
-    rows = df.select(*schema.fieldNames())
-    if monthly:
-        rows = rows.withColumn(MONTH, month_of(partition_col))
-    cluster_for_write(rows, folder, order=keys).write.mode("overwrite").partitionBy(folder).parquet(path)
-
-
-def merge_into(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    schema: StructType,
-    partition_col: str = "date",
-    resolve: str = "replace",
-    reducer: Callable[[DataFrame], DataFrame] | None = None,
-    monthly: bool = False,
-) -> None:
-    """Merge ``batch`` (one row per key) into the table at ``path``.
-
-    The batch is evaluated exactly once (a streaming batch must not run its
-    stateful steps twice): it is checkpointed first, the set of touched
-    partitions (at most one per calendar day) is gathered by an observed
-    metric of that same pass, and the merged rows are derived from the
-    checkpoint. The partition column must be a date column.
-    """
-    if resolve not in ("replace", "reduce"):
-        raise ValueError(f"unknown resolve {resolve!r}")
-    if resolve == "reduce" and reducer is None:
-        raise ValueError("resolve='reduce' needs a reducer")
-    if not isinstance(schema[partition_col].dataType, DateType):
-        raise ValueError(f"partition column {partition_col!r} must be a date")
-    folder, stored_schema = _layout(schema, partition_col, monthly)
-
-    def with_folder(df: DataFrame) -> DataFrame:
-        df = df.select(*schema.fieldNames())
-        return df.withColumn(MONTH, month_of(partition_col)) if monthly else df
-
-    # The touched folders are gathered while the batch is checkpointed, in the same pass.
-    folders = Observation()
-    observed = with_folder(batch).observe(
-        folders, F.collect_set(folder).alias("values"), F.max(F.col(folder).isNull()).alias("blank")
-    )
-    batch = materialize(observed, required=True)
-    seen = folders.get
-    touched = [_folder_value(v) for v in seen["values"]] + ([_NULL_FOLDER] if seen["blank"] else [])
-    stored = _stored_partitions(spark, path, stored_schema, folder, touched) if touched else None
-    if stored is None:
-        merged = batch
-    else:
-        if resolve == "replace":
-            kept = join_null_safe(stored, batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = with_folder(reducer(stored.unionByName(batch).select(*schema.fieldNames())))
-        merged = materialize(merged, required=True)
-    (
-        cluster_for_write(merged, folder, order=keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(folder)
-        .parquet(path)
-    )
+def merge_into(spark: SparkSession, path: str, batch: DataFrame, schema: StructType) -> None:
+    """Merge ``batch`` as the newest version of its keys. One job at a time may merge into a table."""
+    newest = read_appended(spark, path, schema).agg(F.max(VERSION)).first()[0]
+    append_batch(batch, path, schema, 0 if newest is None else newest + 1)

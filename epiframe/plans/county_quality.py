@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators.merge import merge_into, read_partitioned
+from epiframe.operators.merge import merge_into, read_merged
 from epiframe.operators.reduce import largest_per_key
 from epiframe.operators.windows import downward_revisions, previous_non_blank
 from epiframe.schemas import COUNTY_DAILY
@@ -137,11 +137,11 @@ def upsert_county_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     """Merge a reduced batch (one row per uid and date) into the staged county table.
 
     Batch rows replace stored rows with the same (uid, date); other batch
-    rows are inserted. Only the date partitions present in the batch are
-    rewritten, and merging the same batch again changes nothing.
+    rows are inserted. Merging the same batch again changes nothing, also
+    after a merge that stopped midway.
     """
-    merge_into(spark, table_path, batch, ["uid", "date"], COUNTY_DAILY.schema, resolve="replace")
-    return read_partitioned(spark, table_path, COUNTY_DAILY.schema)
+    merge_into(spark, table_path, batch, COUNTY_DAILY.schema)
+    return read_merged(spark, table_path, COUNTY_DAILY.schema, ["uid", "date"])
 
 
 # ---- runners over a folder of outbreak tables --------------------------------

@@ -19,7 +19,7 @@ from epiframe.functions.cleaning import fill_numeric_nulls
 from epiframe.schemas import TABLES, spec
 from epiframe.session import zones_root
 from epiframe.sources.sinks import observed_rows, small_frame, with_row_count, write_all, write_parquet
-from epiframe.sources.tables import read_raw_csv, read_table, table_path
+from epiframe.sources.tables import input_state, read_raw_csv, read_table, table_path
 
 ALL_TABLES = ("county_daily", "country_daily", "province_daily", "global_daily", "country_latest", "country_profile")
 
@@ -52,15 +52,6 @@ def _record(spark: SparkSession, out_root: str, table: str, rows: list[tuple]) -
     record.drop("table").coalesce(1).write.mode("overwrite").parquet(f"{out_root}/staging/_completed/table={table}")
 
 
-def _input_state(spark: SparkSession, path: str) -> str:
-    """Size, file count and time of the last change of a table's files."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    summary = files.getContentSummary(place)
-    changed = files.getFileStatus(place).getModificationTime()
-    return f"{summary.getLength()} {summary.getFileCount()} {changed}"
-
-
 def _manifests(spark: SparkSession, out_root: str) -> str:
     """Folder of per-table completion records, one ``table=<name>`` partition each (created if missing)."""
     path = f"{out_root}/staging/_completed"
@@ -89,7 +80,7 @@ def staging_ingest_all(spark: SparkSession, root: str, out_root: str, tables=ALL
     manifest = _manifests(spark, out_root)
     recorded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
     done = {r["table"]: r["input"] for r in recorded.select("table", "input").collect()}
-    states = {t: _input_state(spark, table_path(root, t)) for t in tables}
+    states = {t: input_state(spark, table_path(root, t)) for t in tables}
     todo = [t for t in tables if done.get(t) != states[t]]
     write_all({t: partial(_stage_one, spark, root, t, out_root, states[t]) for t in todo})
     recorded = spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)

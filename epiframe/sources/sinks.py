@@ -7,7 +7,7 @@ a second pass over the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,18 +40,15 @@ def write_csv(df: DataFrame, path: str) -> int:
     return observed_rows(obs)
 
 
-def cluster_for_write(
-    df: DataFrame, by: str, files_per_key: int | None = None, order: Sequence[str] | None = None
-) -> DataFrame:
+def cluster_for_write(df: DataFrame, by: str, files_per_key: int | None = None) -> DataFrame:
     """Cluster rows by ``by`` before a partitioned write without letting one key stall it.
 
     By default the rows are rebalanced: adaptive execution groups rows of a
     key together, splits a key whose data exceeds the advisory partition size
     over several writer tasks and merges small keys into shared tasks, all
-    from the sizes measured at run time. Without adaptive execution (stateful
-    streaming batches run without it, and Spark then ignores a rebalance) the
-    rows are range-partitioned on ``by`` and then ``order`` (by default the
-    other columns), so each task covers a contiguous run of keys and a hot key
+    from the sizes measured at run time. Without adaptive execution (Spark then
+    ignores a rebalance) the rows are range-partitioned on ``by`` and then the
+    other columns, so each task covers a contiguous run of keys and a hot key
     is cut between tasks; range partitioning samples its input, so ``df``
     should be materialized. ``files_per_key`` instead hashes each key's rows
     into a fixed number of buckets.
@@ -61,8 +58,7 @@ def cluster_for_write(
         return df.withColumn("_bucket", bucket).repartition(by, "_bucket").drop("_bucket")
     if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
         return df.hint("rebalance", by)
-    rest = list(order) if order is not None else [c for c in df.columns if c != by]
-    return df.repartitionByRange(by, *rest)
+    return df.repartitionByRange(by, *[c for c in df.columns if c != by])
 
 
 def write_partitioned(

@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec(name).schema).parquet(table_path(root, name))
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """Size, file count and time of the last change of a table's files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary = files.getContentSummary(place)
+    changed = files.getFileStatus(place).getModificationTime()
+    return f"{summary.getLength()} {summary.getFileCount()} {changed}"
+
+
 _TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -2,32 +2,33 @@
 
 Both jobs read Parquet files of county rows as they arrive and keep their
 progress in a checkpoint folder, so a stopped job resumes where it stopped.
-Results are kept in a partitioned Parquet table that each micro-batch
-updates in place (only the partitions it touches are rewritten):
+Each micro-batch is appended to a Parquet table and changes nothing stored, so a
+stop at any point, even in the middle of a write, loses and doubles no row:
 
-* ``county_stream_ingest`` keeps one row per county and date. A batch is
-  reduced and merged with the stored rows of its dates by the same rule as
-  ``dedupe_county_daily`` (largest counts), so a late revision updates its
-  pair and a batch replayed after a failure changes nothing.
+* ``county_stream_ingest`` keeps one row per county and date. Batches are reduced
+  by the rule of ``dedupe_county_daily`` (largest counts), and so are all of them
+  together when the table is read: a late revision updates its pair, and a batch
+  that arrives twice changes nothing.
 * ``state_daily_stream_totals`` keeps running sums per state and date in
-  Spark's state store (update mode) and writes the updated totals, which
-  replace the stored rows of the same keys. Late rows, however late, are
+  Spark's state store (update mode) and appends the updated totals under the
+  number of their batch; readers take the newest. Late rows, however late, are
   added to their date; there is no watermark because no date is ever final.
-  The totals table holds one row per state and day at any input volume, so
-  it is kept in month folders rather than one small file per day.
 """
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from epiframe.functions.cleaning import zero
-from epiframe.operators.merge import ensure_table, merge_into, read_partitioned
+from epiframe.operators.merge import append_batch, read_appended, read_merged
 from epiframe.plans.county_quality import dedupe_county_daily
 from epiframe.schemas import COUNTY_DAILY
-from epiframe.sources.tables import table_path
+from epiframe.session import zones_root
+from epiframe.sources.tables import input_state, table_path
 
 STATE_TOTALS_SCHEMA = StructType(
     [
@@ -45,8 +46,7 @@ def county_source(
     """A stream of county rows from the Parquet files arriving in ``folder``, oldest first.
 
     By default each micro-batch takes every file that arrived since the last
-    one, so a backlog is merged in one batch rather than one batch per file
-    (each batch rewrites the days it touches). ``files_per_trigger`` caps the
+    one, so a backlog becomes one batch with few files. ``files_per_trigger`` caps the
     files per batch when batches must stay small. ``file_pattern`` (a glob
     such as ``county_daily*.parquet``) limits the stream to matching file
     names when the folder also holds other tables.
@@ -85,15 +85,10 @@ def county_stream_ingest(
     streaming query is returned.
     """
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        reduced = dedupe_county_daily(batch)
-        merge_into(
-            batch.sparkSession, table_path, reduced, ["uid", "date"], COUNTY_DAILY.schema,
-            resolve="reduce", reducer=dedupe_county_daily,
-        )
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(dedupe_county_daily(batch), table_path, COUNTY_DAILY.schema, batch_id)
 
-    ensure_table(spark, table_path, COUNTY_DAILY.schema)
-    writer = county_source(spark, source, files_per_trigger, file_pattern).writeStream.foreachBatch(merge_batch)
+    writer = county_source(spark, source, files_per_trigger, file_pattern).writeStream.foreachBatch(add_batch)
     return _run(writer, checkpoint, once, interval)
 
 
@@ -115,23 +110,21 @@ def state_daily_stream_totals(
         .agg(F.sum(zero("confirmed")).alias("confirmed"), F.sum(zero("deaths")).alias("deaths"))
     )
 
-    def replace_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(
-            batch.sparkSession, table_path, batch, ["province_state", "date"], STATE_TOTALS_SCHEMA,
-            resolve="replace", monthly=True,
-        )
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, table_path, STATE_TOTALS_SCHEMA, batch_id)
 
-    ensure_table(spark, table_path, STATE_TOTALS_SCHEMA, monthly=True)
-    writer = totals.writeStream.outputMode("update").foreachBatch(replace_batch)
+    writer = totals.writeStream.outputMode("update").foreachBatch(add_batch)
     return _run(writer, checkpoint, once, interval)
 
 
 def read_staged_county(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, COUNTY_DAILY.schema)
+    """The staged county table: one row per (uid, date) over all batches."""
+    return dedupe_county_daily(read_appended(spark, table_path, COUNTY_DAILY.schema))
 
 
 def read_state_totals(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_partitioned(spark, table_path, STATE_TOTALS_SCHEMA, monthly=True)
+    """The newest totals of each state and date."""
+    return read_merged(spark, table_path, STATE_TOTALS_SCHEMA, ["province_state", "date"])
 
 
 # ---- runners over a folder of outbreak tables --------------------------------
@@ -146,29 +139,24 @@ def _feed(spark: SparkSession, root: str) -> dict[str, str | None]:
     return {"source": root, "file_pattern": "county_daily.parquet"}
 
 
-def run_county_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the county feed of ``root`` into a fresh staged table and return it."""
-    from epiframe.session import fresh_dir
+def _run_folder(spark: SparkSession, root: str, job: str) -> str:
+    """Table and progress of a job for one state of its feed: a rerun resumes, a changed feed starts anew."""
+    state = sha1(input_state(spark, table_path(root, "county_daily")).encode()).hexdigest()[:12]
+    return f"{zones_root(spark, root)}/{job}/{state}"
 
-    run = fresh_dir(spark, "county-stream")
-    county_stream_ingest(
-        spark, table_path=f"{run}/staging/county_daily", checkpoint=f"{run}/_checkpoint", **_feed(spark, root)
-    )
-    return read_staged_county(spark, f"{run}/staging/county_daily")
+
+def run_county_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the county feed of ``root`` into a staged table and return it."""
+    run = _run_folder(spark, root, "county-stream")
+    county_stream_ingest(spark, table_path=f"{run}/table", checkpoint=f"{run}/progress", **_feed(spark, root))
+    return read_staged_county(spark, f"{run}/table")
 
 
 def run_state_daily_stream_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the county feed of ``root`` into fresh per-state daily totals and return them."""
-    from epiframe.session import fresh_dir
-
-    run = fresh_dir(spark, "state-stream")
-    state_daily_stream_totals(
-        spark,
-        table_path=f"{run}/analytics/state_daily_totals",
-        checkpoint=f"{run}/_checkpoint",
-        **_feed(spark, root),
-    )
-    return read_state_totals(spark, f"{run}/analytics/state_daily_totals")
+    """Stream the county feed of ``root`` into per-state daily totals and return them."""
+    run = _run_folder(spark, root, "state-stream")
+    state_daily_stream_totals(spark, table_path=f"{run}/table", checkpoint=f"{run}/progress", **_feed(spark, root))
+    return read_state_totals(spark, f"{run}/table")
 
 
 STATE_DAILY_STREAM_TOTALS_SQL = """

@@ -1,4 +1,4 @@
-"""Partition merges: month folders, untouched partitions, and clustered writes without adaptive execution."""
+"""Merges only ever add to a table, so stopping and repeating them is harmless."""
 
 import datetime as dt
 import os
@@ -7,131 +7,128 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from epiframe.operators.merge import merge_into, read_partitioned, write_table
-from helpers import multiset
+from epiframe.operators.merge import append_batch, merge_into, read_merged
+from epiframe.plans.county_quality import dedupe_county_daily, upsert_county_batch
+from epiframe.sources.sinks import write_partitioned
+from epiframe.streaming import county as county_stream
+from helpers import multiset, table
 
 SCHEMA = StructType([
     StructField("key", StringType(), True),
     StructField("date", DateType(), True),
     StructField("value", LongType(), True),
 ])
+KEYS = ["key", "date"]
 
 
-def _rows(spark, rows):
-    return spark.createDataFrame([(k, dt.date.fromisoformat(d), v) for k, d, v in rows], SCHEMA)
+def _row(key, day, value):
+    return key, day and dt.date.fromisoformat(day), value
 
 
-def _files(folder):
-    return sorted(
-        os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")
-    )
-
-
-def test_monthly_merge_rewrites_only_touched_months(spark, scratch):
-    path = f"{scratch}/totals"
-    merge_into(spark, path, _rows(spark, [
-        ("a", "2021-05-30", 1), ("a", "2021-06-01", 2), ("b", "2021-06-02", 3), (None, "2021-07-01", 4),
-    ]), ["key", "date"], SCHEMA, monthly=True)
-    assert sorted(f for f in os.listdir(path) if f.startswith("month=")) == [
-        "month=2021-05", "month=2021-06", "month=2021-07"
-    ]
-    may_files = _files(f"{path}/month=2021-05")
+def _merge(spark, path, *rows):
+    merge_into(spark, path, spark.createDataFrame([_row(*r) for r in rows], SCHEMA), SCHEMA)
 
-    merge_into(spark, path, _rows(spark, [("a", "2021-06-01", 20), ("c", "2021-06-03", 5)]),
-               ["key", "date"], SCHEMA, monthly=True)
-    got = read_partitioned(spark, path, SCHEMA, monthly=True)
+
+def _check(spark, path, *rows):
+    got = read_merged(spark, path, SCHEMA, KEYS)
     assert got.columns == ["key", "date", "value"]
-    expected = [
-        ("a", dt.date(2021, 5, 30), 1), ("a", dt.date(2021, 6, 1), 20), ("b", dt.date(2021, 6, 2), 3),
-        ("c", dt.date(2021, 6, 3), 5), (None, dt.date(2021, 7, 1), 4),
-    ]
-    assert multiset(got.collect()) == multiset(expected)
-    assert _files(f"{path}/month=2021-05") == may_files
+    assert multiset(got.collect()) == multiset(_row(*r) for r in rows)
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet")}
 
 
-def test_replace_merge_matches_null_keys(spark, scratch):
-    path = f"{scratch}/totals"
-    merge_into(spark, path, _rows(spark, [(None, "2021-06-01", 1), ("a", "2021-06-01", 2)]),
-               ["key", "date"], SCHEMA, monthly=True)
-    merge_into(spark, path, _rows(spark, [(None, "2021-06-01", 7)]), ["key", "date"], SCHEMA, monthly=True)
-    got = read_partitioned(spark, path, SCHEMA, monthly=True)
-    assert multiset(got.collect()) == multiset([(None, dt.date(2021, 6, 1), 7), ("a", dt.date(2021, 6, 1), 2)])
+def test_merge_replaces_and_inserts_and_keeps_stored_files(spark, scratch):
+    path = f"{scratch}/totals[v1]"  # glob characters in a path are taken literally
+    _merge(spark, path, ("a", "2021-05-30", 1), ("a", "2021-06-01", 2), ("b", "2021-06-02", 3), (None, "2021-07-01", 4))
+    before = _files(path)
+    _merge(spark, path, ("a", "2021-06-01", 0), ("c", "2021-06-03", 5))
+    expected = [
+        ("a", "2021-05-30", 1), ("a", "2021-06-01", 0), ("b", "2021-06-02", 3), ("c", "2021-06-03", 5),
+        (None, "2021-07-01", 4),
+    ]
+    _check(spark, path, *expected)
+    assert before < _files(path)
+    _merge(spark, path, ("a", "2021-06-01", 0), ("c", "2021-06-03", 5))
+    _check(spark, path, *expected)
 
 
-def test_reduce_merge_keeps_the_largest_value_and_replays_harmlessly(spark, scratch):
+def test_merge_matches_blank_key_parts(spark, scratch):
     path = f"{scratch}/daily"
+    _merge(spark, path, (None, "2021-06-01", 1), ("a", None, 2), ("a", "2021-06-01", 3))
+    _merge(spark, path, (None, "2021-06-01", 7), ("a", None, None))
+    _check(spark, path, (None, "2021-06-01", 7), ("a", None, None), ("a", "2021-06-01", 3))
 
-    def largest(df):
-        return df.groupBy("key", "date").agg(F.max("value").alias("value"))
 
-    batch = _rows(spark, [("a", "2021-06-01", 5), ("b", "2021-06-01", 1)])
-    merge_into(spark, path, batch, ["key", "date"], SCHEMA, resolve="reduce", reducer=largest)
-    late = _rows(spark, [("a", "2021-06-01", 3), ("b", "2021-06-01", 9)])
-    merge_into(spark, path, late, ["key", "date"], SCHEMA, resolve="reduce", reducer=largest)
-    merge_into(spark, path, late, ["key", "date"], SCHEMA, resolve="reduce", reducer=largest)
-    got = read_partitioned(spark, path, SCHEMA)
-    assert multiset(got.collect()) == multiset([("a", dt.date(2021, 6, 1), 5), ("b", dt.date(2021, 6, 1), 9)])
+def test_reading_a_missing_table_is_empty_and_writes_nothing(spark, scratch):
+    _check(spark, f"{scratch}/never_written")
+    assert not os.path.exists(f"{scratch}/never_written")
 
 
-def test_clustered_write_without_adaptive_execution(spark, scratch):
-    # Stateful streaming batches run without adaptive execution; the write must
-    # still cluster rows so that each day gets few files, not one per task.
-    days = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(40)]
-    df = spark.createDataFrame(
-        [(f"k{j}", d, j) for d in days for j in range(50)], SCHEMA
-    ).repartition(8)
-    previous = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        write_table(df, f"{scratch}/t", SCHEMA, ["key", "date"])
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", previous)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert len(_files(f"{scratch}/t")) <= len(days) + partitions
-    assert multiset(read_partitioned(spark, f"{scratch}/t", SCHEMA).collect()) == multiset(df.collect())
+def test_merged_table_can_be_compacted_into_a_new_folder(spark, scratch):
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    _merge(spark, old, ("a", "2021-06-01", 1))
+    _merge(spark, old, ("a", "2021-06-01", 2))
+    append_batch(read_merged(spark, old, SCHEMA, KEYS), new, SCHEMA, version=0)
+    assert spark.read.parquet(new).count() == 1
+    _merge(spark, new, ("a", "2021-06-01", 1))
+    _check(spark, new, ("a", "2021-06-01", 1))
 
 
-def test_merge_reads_only_the_partitions_it_touches(spark, scratch):
-    path = f"{scratch}/daily"
-    merge_into(spark, path, _rows(spark, [("a", "2021-06-01", 1), ("a", "2021-06-02", 2)]), ["key", "date"], SCHEMA)
-    # A deliberately corrupted file, made up for the test, in a day the next batch does not touch:
-    # reading that day's files would fail the merge.
-    with open(f"{path}/date=2021-06-01/part-corrupt.parquet", "wb") as f:
-        f.write(b"not parquet")
-    merge_into(spark, path, _rows(spark, [("a", "2021-06-02", 5), ("b", "2021-06-03", 6)]), ["key", "date"], SCHEMA)
-    got = spark.read.schema(SCHEMA).parquet(f"{path}/date=2021-06-02", f"{path}/date=2021-06-03")
-    assert sorted(r["value"] for r in got.collect()) == [5, 6]
-    assert os.path.exists(f"{path}/date=2021-06-01/part-corrupt.parquet")
-
-
-def test_merge_rejects_a_non_date_partition_column(spark, scratch):
-    with pytest.raises(ValueError):
-        merge_into(spark, f"{scratch}/t", _rows(spark, [("a", "2021-06-01", 1)]), ["key", "date"], SCHEMA,
-                   partition_col="key")
-
-
-def test_merge_under_a_path_with_glob_characters(spark, scratch):
-    path = f"{scratch}/totals[v1]"
-    merge_into(spark, path, _rows(spark, [("a", "2021-06-01", 1), ("b", "2021-06-02", 2)]), ["key", "date"], SCHEMA)
-    merge_into(spark, path, _rows(spark, [("a", "2021-06-01", 7), ("c", "2021-06-03", 3)]), ["key", "date"], SCHEMA)
-    got = read_partitioned(spark, path, SCHEMA)
-    assert multiset(got.collect()) == multiset([
-        ("a", dt.date(2021, 6, 1), 7), ("b", dt.date(2021, 6, 2), 2), ("c", dt.date(2021, 6, 3), 3),
+def _counties(spark, confirmed, uids):
+    return table(spark, "county_daily", [
+        {"uid": i, "date": "2031-01-01", "confirmed": confirmed, "deaths": 0, "province_state": "East"} for i in uids
     ])
 
 
-def test_reading_a_missing_table_is_empty_and_writes_nothing(spark, scratch):
-    path = f"{scratch}/never_written"
-    got = read_partitioned(spark, path, SCHEMA, monthly=True)
-    assert got.columns == ["key", "date", "value"]
-    assert got.count() == 0
-    assert not os.path.exists(path)
+def test_upsert_after_a_stop_in_the_middle_of_a_merge(spark, scratch):
+    staged, batch = _counties(spark, 1, range(6)), _counties(spark, 2, range(3, 9))
+    path = f"{scratch}/county"
+    staged.write.parquet(path)
+    # What a broken off commit leaves behind: some of the batch's rows.
+    append_batch(batch.where("uid < 5"), path, batch.schema, version=0)
+    merged = upsert_county_batch(spark, path, batch)
+    assert {r.uid: r.confirmed for r in merged.collect()} == {i: 1 if i < 3 else 2 for i in range(9)}
+    assert merged.count() == 9
 
 
-def test_merge_replaces_rows_with_a_blank_date(spark, scratch):
-    path = f"{scratch}/daily"
-    blank = spark.createDataFrame([("a", None, 1), ("b", dt.date(2021, 6, 1), 2)], SCHEMA)
-    merge_into(spark, path, blank, ["key", "date"], SCHEMA)
-    merge_into(spark, path, spark.createDataFrame([("a", None, 9)], SCHEMA), ["key", "date"], SCHEMA)
-    got = read_partitioned(spark, path, SCHEMA)
-    assert multiset(got.collect()) == multiset([("a", None, 9), ("b", dt.date(2021, 6, 1), 2)])
+@pytest.mark.parametrize("job, read", [
+    (county_stream.county_stream_ingest, county_stream.read_staged_county),
+    (county_stream.state_daily_stream_totals, county_stream.read_state_totals),
+])
+def test_streams_resume_after_a_stop_in_the_middle_of_a_batch(spark, scratch, monkeypatch, job, read):
+    arrived, out, progress = f"{scratch}/arrived", f"{scratch}/out", f"{scratch}/progress"
+    _counties(spark, 3, range(5)).write.parquet(arrived)
+    job(spark, arrived, out, progress)
+    _counties(spark, 2, range(3, 9)).write.mode("append").parquet(arrived)
+
+    def broken_off(batch, path, schema, version):
+        append_batch(batch.where(F.xxhash64(*batch.columns) % 2 == 0), path, schema, version)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(county_stream, "append_batch", broken_off)
+    with pytest.raises(Exception, match="stopped"):
+        job(spark, arrived, out, progress)
+    monkeypatch.undo()
+    job(spark, arrived, out, progress)
+    feed = spark.read.parquet(arrived)
+    if read is county_stream.read_staged_county:
+        expected = dedupe_county_daily(feed)
+    else:
+        expected = feed.groupBy("province_state", "date").agg(F.sum("confirmed"), F.sum("deaths"))
+    assert multiset(read(spark, out).collect()) == multiset(expected.collect())
+
+
+def test_partitioned_write_without_adaptive_execution_keeps_files_few(spark, scratch):
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    df = spark.createDataFrame([(f"k{j}", d, j) for d in days for j in range(50)], SCHEMA).repartition(8)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_partitioned(df, f"{scratch}/t", "date")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    assert len(_files(f"{scratch}/t")) <= len(days) + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = spark.read.schema(SCHEMA).parquet(f"{scratch}/t").select(*SCHEMA.fieldNames())
+    assert multiset(got.collect()) == multiset(df.collect())
