@@ -16,6 +16,7 @@ from epiframe.plans import (
     snapshots,
     sql_reports,
     states,
+    trends,
     world_series,
 )
 from epiframe.streaming import county as county_stream
@@ -127,6 +128,10 @@ CASES = {
         world_series.run_country_monthly_deaths_growth,
         world_series.COUNTRY_MONTHLY_DEATHS_GROWTH_SQL,
     ),
+    "outbreak_stage_curves": (trends.run_outbreak_stage_curves, trends.OUTBREAK_STAGE_CURVES_SQL),
+    "region_country_month_rollup": (trends.run_region_country_month_rollup, trends.REGION_COUNTRY_MONTH_ROLLUP_SQL),
+    "weekly_country_league": (trends.run_weekly_country_league, trends.WEEKLY_COUNTRY_LEAGUE_SQL),
+    "testing_coverage": (trends.run_testing_coverage, trends.TESTING_COVERAGE_SQL),
 }
 
 STREAMS = {
