@@ -28,11 +28,12 @@ _DT = DateType()
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A staged table: its name, typed columns and raw CSV header names."""
+    """A staged table: its name, typed columns, raw CSV header names and the columns a file may lack."""
 
     name: str
     columns: tuple[tuple[str, DataType], ...]
     raw_headers: dict[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -129,6 +130,15 @@ COUNTRY_LATEST = TableSpec(
     },
 )
 
+# The delivered snapshot file also holds two ratios, which the typed table leaves out.
+_RATIOS = {"Deaths / 100 Cases": "deaths_per_100_cases", "Recovered / 100 Cases": "recovered_per_100_cases"}
+COUNTRY_LATEST_FILE = TableSpec(
+    "country_latest",
+    COUNTRY_LATEST.columns[:8] + tuple((name, _D) for name in _RATIOS.values()) + COUNTRY_LATEST.columns[8:],
+    COUNTRY_LATEST.raw_headers | _RATIOS,
+    optional=tuple(_RATIOS.values()),
+)
+
 COUNTRY_PROFILE = TableSpec(
     "country_profile",
     (

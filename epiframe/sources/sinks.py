@@ -83,8 +83,8 @@ def write_partitioned(
     return observed_rows(obs)
 
 
-def write_all(writes: dict[str, Callable[[], int]], max_parallel: int = 8) -> dict[str, int]:
-    """Run independent writes as concurrent Spark jobs; returns rows written per name.
+def write_all[T](writes: dict[str, Callable[[], T]], max_parallel: int = 8) -> dict[str, T]:
+    """Run independent writes as concurrent Spark jobs; returns what each returned, mostly its row count.
 
     Spark schedules jobs submitted from several threads side by side, so
     small reports share the cluster instead of waiting for each other. Each

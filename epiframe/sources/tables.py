@@ -34,11 +34,16 @@ def input_state(spark: SparkSession, path: str) -> str:
 
 _TEXT_OPTIONS = {
     "header": "true",
+    "escape": '"',  # a quote inside quoted text is doubled, as in the delivered files
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
+# Stands for quoted empty text while a file is read; Spark would take it for a blank cell.
+_EMPTY = "\ue000empty\ue000"
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Headered CSV bound to a fixed schema by position; bad cells become NULL."""
     return (
@@ -58,23 +63,29 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Headered CSV with every column read as text, to be cast afterwards.
 
+    Quoted empty text (``""``) stays apart from a blank cell, which is NULL.
     ``multi_line`` keeps line breaks inside quoted text; each file is then read by one task.
     """
-    return spark.read.options(**_TEXT_OPTIONS).option("multiLine", multi_line).csv(path)
+    text = spark.read.options(**_TEXT_OPTIONS).options(multiLine=multi_line, emptyValue=_EMPTY).csv(path)
+    cells = [F.col(f"`{c}`") for c in text.columns]
+    return text.select(*[F.when(c == _EMPTY, "").otherwise(c).alias(n) for c, n in zip(cells, text.columns)])
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: TableSpec, date_format: str = "yyyy-MM-dd") -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, table: TableSpec, date_format: str = "yyyy-MM-dd", multi_line: bool = False
+) -> DataFrame:
     """Read a raw outbreak CSV by header name and type it by the table spec.
 
     Columns are matched by their raw header (``Country/Region``,
     ``New cases``...) or by their snake_case name, so surplus columns are
     ignored and the order of columns in the file does not matter. Counts pass
     through ``double`` so that text such as ``12.0`` still yields 12; text
-    that is not a number becomes NULL. A missing required column raises.
+    that is not a number becomes NULL. A missing required column raises, a
+    missing optional one is left out. For ``multi_line`` see ``read_csv_strings``.
     """
     from epiframe.functions.cleaning import text_to_long
 
-    raw = read_csv_strings(spark, path)
+    raw = read_csv_strings(spark, path, multi_line)
     present = set(raw.columns)
     by_name = {}
     for header, name in table.raw_headers.items():
@@ -83,11 +94,13 @@ def read_raw_csv(spark: SparkSession, path: str, table: TableSpec, date_format:
     for name in table.column_names:
         if name not in by_name and name in present:
             by_name[name] = name
-    missing = [n for n in table.column_names if n not in by_name]
+    missing = [n for n in table.column_names if n not in by_name and n not in table.optional]
     if missing:
         raise ValueError(f"{path}: columns missing for {table.name}: {missing}")
     cols = []
     for name, dtype in table.columns:
+        if name not in by_name:
+            continue
         src = F.col(f"`{by_name[name]}`")
         kind = dtype.simpleString()
         if kind == "bigint":
