@@ -1,44 +1,32 @@
 """Calendar completion of per-entity daily series.
 
-Each entity's first and last date come from one grouped aggregate; the full
-calendar between them is generated per entity with ``sequence`` + ``explode``
-and compared with the dates present through equi-joins. Nothing pairs rows
-with each other: the work is proportional to entities times days.
+Each row learns the entity's next date from a window and is repeated for the
+days up to it. That takes one scan, one shuffle and no join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.operators.joins import join_null_safe
 from epiframe.operators.windows import carry_forward
 
 
-def date_spans(df: DataFrame, entity: Sequence[str], date_col: str = "date") -> DataFrame:
-    """Per entity its first and last non-blank date."""
-    return (
-        df.filter(F.col(date_col).isNotNull())
-        .groupBy(*entity)
-        .agg(F.min(date_col).alias("_first"), F.max(date_col).alias("_last"))
-    )
-
-
-def calendar(spans: DataFrame, entity: Sequence[str], date_col: str = "date", inner_only: bool = False) -> DataFrame:
-    """Every calendar date of each entity's span (``inner_only``: strictly inside it)."""
-    start = F.date_add("_first", 1) if inner_only else F.col("_first")
-    end = F.date_sub("_last", 1) if inner_only else F.col("_last")
-    days = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
-    return spans.select(*entity, F.explode(days).alias(date_col))
+def _days_until_next(entity: Sequence[str], date_col: str, first: int) -> Column:
+    """The dates from ``first`` days after this row to the day before the entity's next row."""
+    start = F.date_add(date_col, first)
+    following = F.lead(date_col).over(Window.partitionBy(*entity).orderBy(date_col))
+    end = F.date_sub(F.coalesce(following, F.date_add(date_col, 1)), 1)
+    return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY")))
 
 
 def missing_dates(df: DataFrame, entity: Sequence[str], date_col: str = "date") -> DataFrame:
     """Dates strictly between an entity's first and last date on which it has no row."""
     present = df.filter(F.col(date_col).isNotNull()).select(*entity, date_col).distinct()
-    inner = calendar(date_spans(df, entity, date_col), entity, date_col, inner_only=True)
-    return inner.join(present, [*entity, date_col], "left_anti")
+    gaps = present.withColumn("_gap", _days_until_next(entity, date_col, first=1))
+    return gaps.select(*entity, F.explode("_gap").alias(date_col))
 
 
 def fill_gaps(
@@ -54,13 +42,11 @@ def fill_gaps(
     date and are flagged in ``flag``. A blank entity part (for example a
     province-less row of a province panel) is an entity of its own.
     """
-    full = calendar(date_spans(reduced, entity, date_col), entity, date_col)
-    marked = reduced.select(*entity, date_col, *measures).withColumn("_reported", F.lit(True))
-    joined = join_null_safe(full, marked, [*entity, date_col], "left")
-    filled = joined.select(
+    reported = reduced.select(
         *entity,
-        date_col,
+        F.col(date_col).alias("_reported"),
         *[carry_forward(m, entity, [date_col]).alias(m) for m in measures],
-        F.col("_reported").isNull().alias(flag),
+        _days_until_next(entity, date_col, first=0).alias("_days"),
     )
-    return filled
+    days = reported.withColumn(date_col, F.explode("_days"))
+    return days.select(*entity, date_col, *measures, (F.col(date_col) != F.col("_reported")).alias(flag))
