@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.cleaning import trimmed, zero
@@ -20,22 +20,27 @@ from epiframe.operators.distribution import key_distribution, key_skew_summary
 from epiframe.operators.reduce import largest_per_key, latest_per_entity
 from epiframe.operators.topk import asc, desc, top_k
 from epiframe.operators.windows import previous, rolling_mean
-from epiframe.session import zones_root
+from epiframe.session import materialize, zones_root
 from epiframe.sources.sinks import counts_frame, write_all, write_csv
 from epiframe.sources.tables import read_table
 
 
-def state_totals(county_daily: DataFrame) -> DataFrame:
-    """Per exact state text, confirmed and deaths summed over every county row and date."""
+def state_totals(county_daily: DataFrame, *more: Column) -> DataFrame:
+    """Per exact state text, confirmed and deaths summed over every county row and date, and ``more`` aggregates."""
     return county_daily.groupBy("province_state").agg(
         F.sum(zero("confirmed")).alias("total_confirmed"),
         F.sum(zero("deaths")).alias("total_deaths"),
+        *more,
     )
 
 
+def _largest_states(totals: DataFrame, n: int) -> DataFrame:
+    return top_k(totals, n, [desc("total_confirmed"), asc("province_state")])
+
+
 def top_states(county_daily: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` states with the largest summed confirmed; ties by state text."""
-    return top_k(state_totals(county_daily), n, [desc("total_confirmed"), asc("province_state")])
+    return _largest_states(state_totals(county_daily), n)
 
 
 def state_totals_latest(county_daily: DataFrame) -> DataFrame:
@@ -200,11 +205,18 @@ def county_new_cases_with_state(county_daily: DataFrame) -> DataFrame:
 
 
 def state_drilldown_job(county_daily: DataFrame, out_root: str) -> dict[str, int]:
-    """Write state totals, top states and the state record distribution as headered CSV."""
+    """Write state totals, top states and the state record distribution as headered CSV.
+
+    The county feed is read and reduced once, to one row per state.
+    """
+    states = materialize(state_totals(county_daily, F.count(F.lit(1)).alias("record_count")))
+    totals = states.drop("record_count")
     reports = {
-        "state_level_aggregation": state_totals(county_daily),
-        "top10_affected_states": top_states(county_daily),
-        "state_record_distribution": state_record_distribution(county_daily),
+        "state_level_aggregation": totals,
+        "top10_affected_states": _largest_states(totals, 10),
+        "state_record_distribution": states.select("province_state", "record_count").orderBy(
+            desc("record_count"), asc("province_state")
+        ),
     }
     return write_all({name: partial(write_csv, df, f"{out_root}/output/{name}") for name, df in reports.items()})
 
