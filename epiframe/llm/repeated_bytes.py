@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.suffix_array import common_prefixes, suffix_array
-from epiframe.llm.text import read_documents
+from epiframe.llm.text import read_documents, sent_whole
 from epiframe.session import materialize
 
 GRAM = 20
@@ -31,6 +31,8 @@ SHARD_BYTES = 1 << 21
 MOST_CONTEXTS = 5000
 # Stands for a NULL identifier, so that such rows come last.
 _NO_ID = (1 << 63) - 1
+# Tells texts apart that share an identifier or have none; ``version`` hashes the text.
+_KEY = ["doc_id", "version"]
 
 _CODES = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -90,22 +92,23 @@ def gram_places(data: bytes, length: int, gram: int = GRAM) -> tuple[np.ndarray,
     return hashes[at].view(np.int64), at, first, last, context.view(np.int64)
 
 
-_PLACES = "gram long, context long, doc_id long, first int, last int"
+_PLACES = "gram long, context long, doc_id long, version long, first int, last int"
 
 
 def _places_of(length: int):
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-            ids, texts = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("content")
-            for doc_id, text in zip(ids, texts, strict=True):
+            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in _KEY)
+            for doc_id, version, text in zip(ids, versions, batch.column("content"), strict=True):
                 gram, _, first, last, context = gram_places(text.as_py(), length)
-                row = (gram, context, np.full(len(gram), doc_id), first.astype(np.int32), last.astype(np.int32))
+                key = (np.full(len(gram), doc_id), np.full(len(gram), version))
+                row = (gram, context, *key, first.astype(np.int32), last.astype(np.int32))
                 for column, values in zip(columns, row, strict=True):
                     column.append(values)
-            types = (np.int64, np.int64, np.int64, np.int32, np.int32)
+            types = (np.int64, np.int64, np.int64, np.int64, np.int32, np.int32)
             arrays = [np.concatenate(c).astype(t) if c else np.zeros(0, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["gram", "context", "doc_id", "first", "last"])
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names=["gram", "context", *_KEY, "first", "last"])
 
     return places
 
@@ -160,21 +163,24 @@ def ranges_before(contexts: list[bytes], docs: np.ndarray, firsts: np.ndarray, l
 
 def _sharded(length: int):
     def shard(rows: list[tuple]) -> pa.RecordBatch:
-        _, docs, firsts, contexts = zip(*rows, strict=True)
-        found = ranges_before(list(contexts), np.array(docs, dtype=np.int64), np.array(firsts, dtype=np.int64), length)
-        return pa.RecordBatch.from_arrays([pa.array(a) for a in found], names=["doc_id", "begin", "end"])
+        _, ids, versions, firsts, contexts = zip(*rows, strict=True)
+        keys = np.array(list(zip(ids, versions, strict=True)), dtype=[(c, np.int64) for c in _KEY])
+        keys, docs = np.unique(keys, return_inverse=True)
+        docs, begins, ends = ranges_before(list(contexts), docs, np.array(firsts, dtype=np.int64), length)
+        columns = [*(np.ascontiguousarray(keys[c][docs]) for c in _KEY), begins, ends]
+        return pa.RecordBatch.from_arrays([pa.array(a) for a in columns], names=[*_KEY, "begin", "end"])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         size = 0
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("gram", "doc_id", "first", "bytes")]
+            columns = [batch.column(c).to_pylist() for c in ("gram", *_KEY, "first", "bytes")]
             for row in zip(*columns, strict=True):
                 if size >= SHARD_BYTES and row[0] != rows[-1][0]:
                     yield shard(rows)
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[3])
+                size += len(row[-1])
         if rows:
             yield shard(rows)
 
@@ -184,14 +190,14 @@ def _sharded(length: int):
 def _dealt_by_content(contexts: DataFrame, length: int) -> DataFrame:
     """The same ranges for grams with so many contexts that one task can't gather them."""
     strings = contexts.select(
-        "doc_id", "first", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("offset")
+        *_KEY, "first", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("offset")
     ).select(
-        "doc_id",
+        *_KEY,
         (F.col("first") + F.col("offset")).cast("long").alias("begin"),
         F.md5(F.substring("bytes", F.col("offset") + 1, F.lit(length))).alias("string"),
     )
-    origins = strings.groupBy("string").agg(F.min(F.struct("doc_id", "begin")).alias("origin"))
-    ranges = strings.select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+    origins = strings.groupBy("string").agg(F.min(F.struct(*_KEY, "begin")).alias("origin"))
+    ranges = strings.select(*_KEY, "begin", (F.col("begin") + length).alias("end"))
     return _all_but(ranges, origins.select("origin.*"))
 
 
@@ -202,13 +208,13 @@ def _all_but(ranges: DataFrame, origins: DataFrame) -> DataFrame:
     spreads over the cluster; a join by its content would not.
     """
     marked = ranges.withColumn("is_origin", F.lit(False)).union(
-        origins.select("doc_id", "begin", F.lit(0).cast("long").alias("end"), F.lit(True).alias("is_origin"))
+        origins.select(*_KEY, "begin", F.lit(0).cast("long").alias("end"), F.lit(True).alias("is_origin"))
     )
     return (
-        marked.groupBy("doc_id", "begin")
+        marked.groupBy(*_KEY, "begin")
         .agg(F.max("end").alias("end"), F.max("is_origin").alias("is_origin"))
         .where(~F.col("is_origin"))
-        .select("doc_id", "begin", "end")
+        .select(*_KEY, "begin", "end")
     )
 
 
@@ -231,40 +237,69 @@ def _without_ranges(data: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.D
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
+def _one_of_equal_rows(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """``texts`` with one row for each key, and what is left of the other rows: nothing.
+
+    Rows that share both identifier and text can't be told apart, so any of them
+    may come first. The others repeat it whole. Texts shorter than ``length``
+    repeat nothing and stay as they are.
+    """
+    long_texts = F.length("content") >= length
+    counts = texts.where(long_texts).groupBy(*_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    equal = materialize(counts.where("rows > 1"))
+    if equal.isEmpty():
+        return texts, texts.limit(0).select("doc_id", F.lit(0).alias("n_bytes"))
+    keys = sent_whole(equal.select(*_KEY))
+    first = texts.join(keys, _KEY, "left_semi").groupBy(*_KEY).agg(F.first("content").alias("content"))
+    first = materialize(first)
+    sizes = first.select(*_KEY, F.length("content").alias("n_bytes"))
+    # Dealt out in parts of a thousand rows: one text may fill much of the corpus.
+    parts = F.explode(F.sequence(F.lit(1), F.col("rows") - 1, F.lit(1000)))
+    others = (
+        equal.join(sizes, _KEY)
+        .select("doc_id", "n_bytes", "rows", parts.alias("part"))
+        .repartition("doc_id", "part")
+        .withColumn("row", F.explode(F.sequence("part", F.least(F.col("part") + 999, F.col("rows") - 1))))
+    )
+    return texts.join(keys, _KEY, "left_anti").unionByName(first), others.select("doc_id", "n_bytes")
+
+
 def remove_repeated(
     docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Every document without the bytes that a string of ``length`` bytes covers which starts earlier.
 
     Earlier means in a document with a smaller identifier, or further ahead in
-    the same one; strings never cross documents. Returns ``doc_id``,
+    the same one; strings never cross documents. Every row is a document of its
+    own: different texts with one identifier come in the order of a hash, and of
+    rows that are equal one comes first. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept``, the
     remaining UTF-8 bytes, one row per row of ``docs``. NULL and empty texts have
-    no bytes. Identifiers are whole numbers; a NULL comes last, and rows that
-    share an identifier lose the same ranges.
+    no bytes. Identifiers are whole numbers; a NULL comes last.
     """
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"),
         F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8").alias("content"),
-    )
+    ).withColumn("version", F.xxhash64("content"))
+    texts, others = _one_of_equal_rows(texts, length)
     places = materialize(
         texts.mapInArrow(_places_of(length), _PLACES)
-        .repartitionByRange("gram", "doc_id")
+        .repartitionByRange("gram", *_KEY)
         .sortWithinPartitions("gram")
         .mapInArrow(_repeated, _PLACES)
     )
-    origins = places.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"))
+    origins = places.groupBy("gram", "context").agg(F.min(F.struct(*_KEY, "first", "last")).alias("origin"))
     copies = _all_but(
         places.select(
-            "doc_id", F.col("first").cast("long").alias("begin"), (F.col("last") + length).cast("long").alias("end")
+            *_KEY, F.col("first").cast("long").alias("begin"), (F.col("last") + length).cast("long").alias("end")
         ),
-        origins.select("origin.doc_id", F.col("origin.first").cast("long").alias("begin")),
+        origins.select("origin.doc_id", "origin.version", F.col("origin.first").cast("long").alias("begin")),
     )
 
     differing = origins.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
     wanted = (
         origins.join(differing, "gram")
-        .groupBy(F.col("origin.doc_id").alias("doc_id"))
+        .groupBy(*[F.col(f"origin.{c}").alias(c) for c in _KEY])
         .agg(F.collect_list(F.struct("gram", "contexts", "origin.first", "origin.last")).alias("wanted"))
     )
 
@@ -274,29 +309,36 @@ def remove_repeated(
         return F.struct(place["gram"], place["contexts"], place["first"], data.alias("bytes"))
 
     contexts = (
-        texts.join(wanted, "doc_id")
-        .select("doc_id", F.explode(F.transform("wanted", with_bytes)).alias("place"))
-        .select("doc_id", "place.*")
+        texts.join(wanted, _KEY)
+        .select(*_KEY, F.explode(F.transform("wanted", with_bytes)).alias("place"))
+        .select(*_KEY, "place.*")
     )
     narrow = (
         contexts.where(F.col("contexts") <= MOST_CONTEXTS)
-        .select("gram", "doc_id", "first", "bytes")
+        .select("gram", *_KEY, "first", "bytes")
         .repartition("gram")
         .sortWithinPartitions("gram")
-        .mapInArrow(_sharded(length), "doc_id long, begin long, end long")
+        .mapInArrow(_sharded(length), "doc_id long, version long, begin long, end long")
     )
     wide = _dealt_by_content(contexts.where(F.col("contexts") > MOST_CONTEXTS), length)
     ranges = (
         copies.union(narrow)
         .union(wide)
-        .groupBy("doc_id")
+        .groupBy(*_KEY)
         .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     )
     cut = F.pandas_udf(_without_ranges, _CUT)
+    kept = texts.join(ranges, _KEY, "left").select("doc_id", cut("content", "begins", "ends").alias("cut"))
+    emptied = others.select(
+        "doc_id",
+        F.col("n_bytes").cast("long").alias("n_bytes"),
+        F.col("n_bytes").cast("long").alias("n_removed"),
+        F.lit(1).cast("long").alias("n_spans"),
+        F.lit(hashlib.sha256(b"").hexdigest()).alias("kept_sha256"),
+        F.lit(b"").alias("kept"),
+    )
     return (
-        texts.join(ranges, "doc_id", "left")
-        .select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), cut("content", "begins", "ends").alias("cut"))
-        .select("doc_id", "cut.*")
+        kept.select("doc_id", "cut.*").union(emptied).withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
     )
 
 

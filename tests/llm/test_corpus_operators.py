@@ -136,6 +136,20 @@ def test_repeated_bytes_match_a_scan(docs, texts, monkeypatch, most_contexts):
         )
 
 
+def test_repeated_bytes_keep_rows_apart_that_share_an_identifier(spark):
+    rng = random.Random(8)
+    a, b, c, d = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(4))
+    rows = [(1, a), (None, b), (None, c + a[:200]), (5, d), (5, d), (5, d), (5, a[100:300] + b[:50]), (5, "short"), (5, "short")]
+    # A gram that several texts share in different surroundings, in a row that is repeated too.
+    rows += [(7, c[:150] + d[:150])] * 2
+    found = repeated_bytes.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    kept = sorted((r.doc_id or 99, bytes(r.kept).decode(), r.n_removed) for r in found.collect())
+    assert kept == sorted(
+        [(1, a, 0), (99, b, 0), (5, d, 0), (5, "", 400), (5, "", 400), (5, b[:50], 200), (5, "short", 0), (5, "short", 0)]
+        + [(99, c[150:], 350), (7, c[:150], 150), (7, "", 300)]
+    )
+
+
 def test_suffix_array_equals_sorting():
     rng = np.random.default_rng(2)
     for size in (2, 3, 6):
