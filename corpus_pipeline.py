@@ -17,42 +17,60 @@ from epiframe.llm.exact_copies import exact_copies
 from epiframe.llm.passage_quality import REJECT_BELOW, fit_quality, held_out, quality_score
 from epiframe.llm.simhash import near_copies
 from epiframe.llm.source_mix import mix_sources
-from epiframe.operators.joins import join_null_safe
 from epiframe.session import fresh_dir
 
+# A number of its own for every row: identifiers may be missing or repeated.
+ROW = "_row"
 
-def _keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    return join_null_safe(docs, decided.select("doc_id"), ["doc_id"], "left_semi")
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row; it holds once the result is stored."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which sorts rows by identifier, NULL last, and is never shared."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+
+
+def _keep(docs: DataFrame, decided: DataFrame, row: str) -> DataFrame:
+    return docs.join(decided.select(F.col(row).alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the passage classifier, fitted on the labelled ones, doesn't reject."""
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(~held_out())
-    return docs.where(quality_score(fit_quality(docs, labels)) >= REJECT_BELOW)
+    return number_rows(docs.where(quality_score(fit_quality(docs, labels)) >= REJECT_BELOW))
 
 
 def keep_one_of_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest identifier of each group of equal texts."""
-    return _keep(docs, exact_copies(docs).where("kept"))
+    return _keep(docs, exact_copies(_keyed(docs), id_col="key").where("kept"), f"doc_id.{ROW}")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest identifier of each group of near copies."""
-    return _keep(docs, near_copies(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    groups = near_copies(_keyed(docs), id_col="key")
+    return _keep(docs, groups.where(F.col("doc_id") == F.col("component_id")), f"doc_id.{ROW}")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     items = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
-    return _keep(docs, find_items(docs, items).where("n_hit = 0"))
+    return _keep(docs, find_items(docs, items, id_col=ROW).where("n_hit = 0"), "doc_id")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents of the mix with ``taken``, the words to take of each, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id"])
-    taken = taken.select("doc_id", "size", "source_size", "target", "taken", "repeats")
-    new = [c for c in docs.columns if c == "doc_id" or c not in taken.columns]
-    return join_null_safe(docs.select(*new), taken, ["doc_id"])
+    """The documents of the mix with ``taken``, the words to take of each, repeats counted.
+
+    The draw goes by identifier and text, which no two rows share once copies
+    are gone, and not by row number, so it is the same however the rows are stored.
+    """
+    docs = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    taken = mix_sources(docs, id_col="key").where("taken > 0")
+    taken = taken.select(F.col("doc_id").alias("key"), "size", "source_size", "target", "taken", "repeats")
+    new = [c for c in docs.columns if c == "key" or c not in (ROW, *taken.columns)]
+    return docs.select(*new).join(taken, "key").drop("key")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
