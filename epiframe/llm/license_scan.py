@@ -4,13 +4,15 @@ Every pair of neighbouring words in the corpus is hashed and joined to the same
 pair in the license templates. A match votes for its diagonal, the word at which
 the template would start. A diagonal with all votes is a verbatim notice;
 neighbouring diagonals are merged, so that a notice with words added or left out
-still gathers its votes and counts once enough of the template is covered.
+still gathers its votes. Its pairs are then aligned with the template in order,
+and it counts if enough of the template is covered by one alignment.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,42 @@ def template_pairs(
     )
 
 
+def align(starts: Sequence[int], votes: Sequence[int], drift: int) -> tuple[int, int, int]:
+    """The most template pairs that follow each other in the text too, and the words they span.
+
+    A word of the text stands for one word of the template at most, and a step
+    moves to a diagonal at most ``drift`` words away.
+    """
+    hits = sorted(
+        (int(s) + place, place) for s, v in zip(starts, votes, strict=True) for place in range(_MOST_PAIRS) if int(v) >> place & 1
+    )
+    chains: dict[tuple[int, int], tuple[int, int]] = {}
+    best = (0, 0, 0)
+    for at, place in hits:
+        chains = {k: c for k, c in chains.items() if k[0] >= at - _MOST_PAIRS - drift}
+        before = [
+            c
+            for (a, p), c in chains.items()
+            if (a, p) == (at - 1, place - 1) or (a < at - 1 and p < place - 1 and abs(at - place - a + p) <= drift)
+        ]
+        count, begin = max(before, default=(0, at))
+        chains[at, place] = (count + 1, begin)
+        best = max(best, (count + 1, begin, at + 2))
+    return best
+
+
+def _uncovered(spans):
+    """``spans`` without notices inside a longer one, or a fuller one of equal length, of another label."""
+
+    def covers(other, span):
+        size, other_size = span["end"] - span["start"], other["end"] - other["start"]
+        better = (other_size > size) | ((other_size == size) & (other["share"] > span["share"]))
+        around = (other["start"] <= span["start"]) & (other["end"] >= span["end"])
+        return ~other["is_phrase"] & (other["label"] != span["label"]) & around & better
+
+    return F.filter(spans, lambda span: span["is_phrase"] | ~F.exists(spans, lambda other: covers(other, span)))
+
+
 def scan_licenses(
     docs: DataFrame,
     phrases: Sequence[tuple[str, str]] = PHRASES,
@@ -84,8 +122,15 @@ def scan_licenses(
     ``label``, ``is_phrase`` and ``share`` of the template found; the end is
     exclusive), one row per row of ``docs``. Phrases are verbatim; a notice
     needs ``least_share`` of its word pairs on diagonals at most ``drift``
-    words apart. NULL and empty texts have no words and no spans.
+    words apart, in the order of the template, and gives way to a longer notice
+    of another label around it. NULL and empty texts have no words and no spans.
     """
+
+    @F.pandas_udf("found int, start int, end int")
+    def aligned(starts: pd.Series, votes: pd.Series) -> pd.DataFrame:
+        rows = [align(s, v, drift) for s, v in zip(starts, votes, strict=True)]
+        return pd.DataFrame(rows, columns=["found", "start", "end"])
+
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version")
     )
@@ -97,24 +142,31 @@ def scan_licenses(
         .select("doc_id", "version", F.posexplode(_pairs(F.col("words"))).alias("position", "pair"))
         .join(templates, "pair")
         .groupBy("doc_id", "version", *template, (F.col("position") - F.col("place")).alias("start"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("votes"), F.max("position").alias("last"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("votes"))
     )
     in_order = Window.partitionBy("doc_id", "version", "template").orderBy("start")
     apart = F.col("is_phrase") | (F.col("start") - F.lag("start", 1, -1000000).over(in_order) > drift)
+    enough = F.when(F.col("is_phrase"), 1.0).otherwise(least_share)
     found = (
         diagonals.withColumn("apart", apart.cast("int"))
         .withColumn("merged", F.sum("apart").over(in_order))
         .groupBy("doc_id", "version", *template, "merged")
-        .agg(F.min("start").alias("start"), F.max("last").alias("last"), F.bit_or("votes").alias("votes"))
-        .withColumn("share", F.bit_count("votes") / F.col("pairs"))
-        .where(F.col("share") >= F.when(F.col("is_phrase"), 1.0).otherwise(least_share))
+        .agg(
+            F.bit_or("votes").alias("all_votes"),
+            F.collect_list("start").alias("starts"),
+            F.collect_list("votes").alias("votes"),
+        )
+        .where(F.bit_count("all_votes") / F.col("pairs") >= enough)
+        .withColumn("aligned", aligned("starts", "votes"))
+        .withColumn("share", F.col("aligned.found") / F.col("pairs"))
+        .where(F.col("share") >= enough)
         .groupBy("doc_id", "version")
         .agg(
             F.array_sort(
                 F.collect_list(
                     F.struct(
-                        F.greatest("start", F.lit(0)).alias("start"),
-                        (F.col("last") + 2).alias("end"),
+                        F.col("aligned.start").alias("start"),
+                        F.col("aligned.end").alias("end"),
                         "label",
                         "is_phrase",
                         "share",
@@ -122,6 +174,7 @@ def scan_licenses(
                 )
             ).alias("spans")
         )
+        .withColumn("spans", _uncovered(F.col("spans")))
     )
     counted = texts.select("doc_id", "version", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))
     return join_null_safe(counted, found, ["doc_id", "version"], "left").select("doc_id", "n_words", "spans")

@@ -221,6 +221,20 @@ def test_license_phrases_match_a_scan(docs, texts):
         assert (found[i].n_words, sorted(spans)) == (len(words), sorted(expected))
 
 
+def test_license_notices_follow_their_template(spark):
+    cases = {
+        "x all rights reserved": {("proprietary", 1, 4)},
+        "all rights and rights reserved": set(),
+        "text licensed under CC BY-NC 4.0": {("cc-by-nc", 1, 6)},
+        "text licensed under CC BY 4.0": {("cc-by", 1, 5)},
+        "you may not use this same file except in compliance with the license": {("apache", 0, 13)},
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = by_id(license_scan.scan_licenses(rows))
+    for i, expected in enumerate(cases.values()):
+        assert {(s.label, s.start, s.end) for s in found[i].spans or []} == expected
+
+
 def test_quality_learns_junk_in_a_part_of_the_text():
     rng = random.Random(5)
     clean = [" ".join(rng.choices(WORDS, k=200)) for _ in range(200)]
