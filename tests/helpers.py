@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.schemas import spec
 
-TABLES = ("county_daily", "country_daily", "province_daily", "global_daily", "country_latest", "country_profile")
+TABLES = (
+    "county_daily", "country_daily", "province_daily", "global_daily", "country_latest", "country_profile", "country_snapshots",
+)
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:

@@ -7,12 +7,15 @@ import pytest
 from helpers import duck_views, multiset
 from epiframe.plans import (
     county_quality,
+    curves,
+    hotspots,
     infection,
     ingest,
     layout,
     mortality,
     panel,
     recovery,
+    region_history,
     snapshots,
     sql_reports,
     states,
@@ -22,6 +25,9 @@ from epiframe.plans import (
 from epiframe.streaming import county as county_stream
 
 CASES = {
+    "region_totals_as_of": (region_history.run_region_totals_as_of, region_history.REGION_TOTALS_AS_OF_SQL),
+    "county_hotspots": (hotspots.run_county_hotspots, hotspots.COUNTY_HOTSPOTS_SQL),
+    "similar_outbreak_curves": (curves.run_similar_outbreak_curves, curves.SIMILAR_OUTBREAK_CURVES_SQL),
     "confirmed_per_1000": (infection.run_confirmed_per_1000, infection.CONFIRMED_PER_1000_SQL),
     "active_per_1000": (infection.run_active_per_1000, infection.ACTIVE_PER_1000_SQL),
     "top_active_rate": (infection.run_top_active_rate, infection.TOP_ACTIVE_RATE_SQL),
