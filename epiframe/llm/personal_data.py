@@ -98,12 +98,16 @@ def _passes_luhn(digits: str) -> bool:
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0
 
 
+def _is_ip(found: str) -> bool:
+    parts = [p.lstrip("0") for p in found.split(".")]
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
+
+
 def rule_spans(text: str) -> list[Span]:
     """Spans of the fixed rules by kind and start; a match that fails its check is dropped."""
     spans = list(_emails(text))
     for m in _IP.finditer(text):
-        parts = [p.lstrip("0") for p in m[0].split(".")]
-        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
+        if _is_ip(m[0]):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13:
@@ -117,7 +121,10 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
-_LINE_WORDS = 64
+# Long lines are decoded in chains of so many words, each with words of context at both ends:
+# as many as the longest card or phone number can have.
+_CHAIN_WORDS = 192
+_CONTEXT_WORDS = 20
 _CLASS_CHARS = ("0123456789", "@", ".", "-", "+", "()", ":", ",")
 _SHAPES = 24
 
@@ -147,12 +154,11 @@ class Words:
         count = len(self.starts)
         self.shapes = np.zeros((count, _SHAPES), dtype=np.float32)
         if not count:
-            self.first = np.zeros(0, dtype=np.int64)
+            self.line_starts = np.zeros(0, dtype=np.int64)
             return
         lines = np.searchsorted(np.flatnonzero(codes == 10), self.starts)
         fresh = np.concatenate(([True], lines[1:] != lines[:-1]))
-        in_line = np.arange(count) - np.maximum.accumulate(np.where(fresh, np.arange(count), 0))
-        self.first = np.flatnonzero(in_line % _LINE_WORDS == 0)
+        self.line_starts = np.flatnonzero(fresh)
 
         def tally(kind: int) -> np.ndarray:
             return np.add.reduceat(kinds == kind, self.starts, dtype=np.int32)
@@ -171,6 +177,20 @@ class Words:
         for i, column in enumerate(columns):
             self.shapes[:, i] = column
 
+    def chains(self) -> tuple[np.ndarray, ...]:
+        """First word, number of words, and first and last of the words that are the chain's own; longest first."""
+        count = len(self.starts)
+        line_ends = np.append(self.line_starts[1:], count)
+        per_line = -(-(line_ends - self.line_starts) // _CHAIN_WORDS)
+        line_start, line_end = np.repeat(self.line_starts, per_line), np.repeat(line_ends, per_line)
+        number = np.arange(len(line_start)) - np.repeat(np.cumsum(per_line) - per_line, per_line)
+        own = line_start + number * _CHAIN_WORDS
+        own_end = np.minimum(own + _CHAIN_WORDS, line_end)
+        first = np.maximum(own - _CONTEXT_WORDS, line_start)
+        size = np.minimum(own_end + _CONTEXT_WORDS, line_end) - first
+        order = np.argsort(-size, kind="stable")
+        return first[order], size[order], own[order], own_end[order]
+
 
 class ShapeTagger:
     """A linear-chain conditional random field; label 0 is ordinary text."""
@@ -184,7 +204,7 @@ class ShapeTagger:
     def scores(self, words: Words) -> np.ndarray:
         own, before, after = (words.shapes @ w.astype(np.float32) for w in self.emit)
         starts = np.zeros(len(own), dtype=bool)
-        starts[words.first] = True
+        starts[words.line_starts] = True
         before, after = np.roll(before, 1, axis=0), np.roll(after, -1, axis=0)
         before[starts], after[np.roll(starts, -1)] = 0, 0
         return own + before + after
@@ -209,14 +229,12 @@ class ShapeTagger:
         return self
 
     def decode(self, words: Words) -> np.ndarray:
-        """The most likely label of every word, all lines in step."""
+        """The most likely label of every word, all chains in step."""
         labels = np.zeros(len(words.starts), dtype=np.int8)
         if not len(labels):
             return labels
         scores, move = self.scores(words), self.move.astype(np.float32)
-        sizes = np.diff(np.append(words.first, len(labels)))
-        order = np.argsort(-sizes, kind="stable")
-        first, sizes = words.first[order], sizes[order]
+        first, sizes, own, own_end = words.chains()
         live = [int(np.searchsorted(-sizes, -t, side="left")) for t in range(int(sizes[0]))]
         best = scores[first]
         origins = []
@@ -233,7 +251,9 @@ class ShapeTagger:
             origins.append(origin)
         current = best.argmax(axis=1)
         for t in range(len(live) - 1, -1, -1):
-            labels[first[: live[t]] + t] = current[: live[t]]
+            words_now = first[: live[t]] + t
+            mine = (words_now >= own[: live[t]]) & (words_now < own_end[: live[t]])
+            labels[words_now[mine]] = current[: live[t]][mine]
             if t:
                 current[: live[t]] = origins[t - 1][np.arange(live[t]), current[: live[t]]]
         return labels
@@ -282,7 +302,10 @@ def _plausible(kind: str, found: str) -> bool:
         return False
     if kind == "card":
         return 13 <= len(digits) <= 19 and _passes_luhn(digits)
-    return 7 <= len(digits) <= 15 if kind == "phone" else len(digits) >= 4 and found.count(".") == 3
+    if kind == "phone":
+        return 7 <= len(digits) <= 15
+    address = _IP.match(found)
+    return address is not None and _is_ip(address[0])
 
 
 def _tagged_spans(tagger: ShapeTagger, text: str) -> Iterable[Span]:
@@ -291,7 +314,7 @@ def _tagged_spans(tagger: ShapeTagger, text: str) -> Iterable[Span]:
     if not len(labels):
         return
     starts_line = np.zeros(len(labels), dtype=bool)
-    starts_line[words.first] = True
+    starts_line[words.line_starts] = True
     runs = np.flatnonzero(np.concatenate(([True], labels[1:] != labels[:-1])) | starts_line)
     for run, after in zip(runs, np.append(runs[1:], len(labels)), strict=True):
         if labels[run]:
