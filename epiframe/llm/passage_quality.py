@@ -75,6 +75,7 @@ class AttentionModel:
             "bias": np.zeros(1),
         }
         self.mean, self.scale = np.zeros(FEATURES), np.ones(FEATURES)
+        self.fitted = False
 
     def _forward(self, passages: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
         w, sizes = self.weights, np.diff(np.append(starts, len(passages)))
@@ -117,6 +118,7 @@ class AttentionModel:
         """Fit by Adam on random batches of documents; without any, the score stays near one half."""
         if not documents:
             return self
+        self.fitted = True
         rng = np.random.default_rng(11)
         everything = np.concatenate(documents)
         self.mean, self.scale = everything.mean(axis=0), everything.std(axis=0) + 1e-3
