@@ -7,6 +7,7 @@ sources. Every stage works on all that the one before it kept.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ from epiframe.llm.source_mix import mix_sources
 from epiframe.session import fresh_dir
 
 # A number of its own for every row: identifiers may be missing or repeated.
-ROW = "_row"
+ROW = "_pipeline_row"
+KEY = "_pipeline_key"
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -29,8 +31,8 @@ def number_rows(docs: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add ``key``, which sorts rows by identifier, NULL last, and is never shared."""
-    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    """Add ``KEY``, which sorts rows by identifier, NULL last, and is never shared."""
+    return docs.withColumn(KEY, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
 
 
 def _keep(docs: DataFrame, decided: DataFrame, row: str) -> DataFrame:
@@ -38,19 +40,26 @@ def _keep(docs: DataFrame, decided: DataFrame, row: str) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the passage classifier, fitted on the labelled ones, doesn't reject."""
+    """Documents that the passage classifier, fitted on the labelled ones, doesn't reject.
+
+    Without a labelled document there is nothing to judge by, and all are kept.
+    """
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(~held_out())
-    return number_rows(docs.where(quality_score(fit_quality(docs, labels)) >= REJECT_BELOW))
+    model = fit_quality(docs, labels)
+    if not model.fitted:
+        warnings.warn("no document has a quality label; all documents are kept", stacklevel=2)
+        return number_rows(docs)
+    return number_rows(docs.where(quality_score(model) >= REJECT_BELOW))
 
 
 def keep_one_of_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest identifier of each group of equal texts."""
-    return _keep(docs, exact_copies(_keyed(docs), id_col="key").where("kept"), f"doc_id.{ROW}")
+    return _keep(docs, exact_copies(_keyed(docs), id_col=KEY).where("kept"), f"doc_id.{ROW}")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest identifier of each group of near copies."""
-    groups = near_copies(_keyed(docs), id_col="key")
+    groups = near_copies(_keyed(docs), id_col=KEY)
     return _keep(docs, groups.where(F.col("doc_id") == F.col("component_id")), f"doc_id.{ROW}")
 
 
@@ -65,12 +74,17 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
     The draw goes by identifier and text, which no two rows share once copies
     are gone, and not by row number, so it is the same however the rows are stored.
+    A column of the mix that ``docs`` has already gets ``mix_`` before its name.
     """
-    docs = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("version")))
-    taken = mix_sources(docs, id_col="key").where("taken > 0")
-    taken = taken.select(F.col("doc_id").alias("key"), "size", "source_size", "target", "taken", "repeats")
-    new = [c for c in docs.columns if c == "key" or c not in (ROW, *taken.columns)]
-    return docs.select(*new).join(taken, "key").drop("key")
+    docs = docs.drop(ROW).withColumn(KEY, F.struct("doc_id", F.xxhash64("text").alias("version")))
+    taken = mix_sources(docs, id_col=KEY).where("taken > 0")
+    given, names = {c.lower() for c in docs.columns}, {}
+    for name in ("size", "source_size", "target", "taken", "repeats"):
+        names[name] = name
+        while names[name] in given:
+            names[name] = f"mix_{names[name]}"
+    added = taken.select(F.col("doc_id").alias(KEY), *[F.col(c).alias(new) for c, new in names.items()])
+    return docs.join(added, KEY).drop(KEY)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -88,7 +102,12 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages over ``documents``; each is stored, and the stage before it removed again."""
+    """All stages over ``documents``; each is stored, and the stage before it removed again.
+
+    Rows are decided one by one: a missing or repeated identifier joins no rows,
+    of equal rows one stays, and a NULL text counts as empty. An empty table of
+    documents, labels or benchmark items gives a result like any other.
+    """
     folder = fresh_dir(spark, "corpus")
     docs, previous = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet"), None
     for i, (_, stage) in enumerate(STAGES):
