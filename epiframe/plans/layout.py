@@ -68,6 +68,7 @@ def csv_round_trip_confirmed_by_country(spark: SparkSession, country_daily: Data
 def country_partitioned_layout(spark: SparkSession, country_daily: DataFrame, out_root: str) -> DataFrame:
     """Write the panel under ``curated/partitioned_by_country`` with one folder per country.
 
+    Folders are named by ``country_folder``; the exact country text is in the files.
     Returns the rows stored per folder, counted from the written dataset.
     """
     path = f"{out_root}/curated/partitioned_by_country"

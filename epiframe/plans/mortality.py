@@ -19,6 +19,7 @@ from epiframe.functions.ratios import percentage, ratio, round_half_up
 from epiframe.operators.joins import join_small
 from epiframe.operators.reduce import latest_per_entity
 from epiframe.operators.topk import asc, desc, top_k
+from epiframe.plans.aliases import rename_countries
 from epiframe.plans.snapshots import match_profile_names
 from epiframe.session import zones_root
 from epiframe.sources.sinks import counts_frame, write_all, write_parquet
@@ -63,21 +64,26 @@ def _continent_pct(per_country: DataFrame, country_profile: DataFrame) -> DataFr
     )
 
 
-def continent_death_pct(country_daily: DataFrame, country_profile: DataFrame) -> DataFrame:
+def continent_death_pct(
+    country_daily: DataFrame, country_profile: DataFrame, aliases: DataFrame | None = None
+) -> DataFrame:
     """Per continent, death percentage over all panel rows of countries matching a profile exactly.
 
-    Unmatched country names are dropped; a blank continent is its own row.
+    Unmatched country names are dropped, unless ``aliases`` renames them (see
+    ``aliases.rename_countries``); a blank continent is its own row.
     """
     per_country = country_daily.groupBy("country").agg(
         F.sum(zero("deaths")).alias("deaths"), F.sum(zero("confirmed")).alias("confirmed")
     )
-    return _continent_pct(per_country, country_profile)
+    return _continent_pct(rename_countries(per_country, aliases), country_profile)
 
 
-def continent_death_pct_latest(country_daily: DataFrame, country_profile: DataFrame) -> DataFrame:
+def continent_death_pct_latest(
+    country_daily: DataFrame, country_profile: DataFrame, aliases: DataFrame | None = None
+) -> DataFrame:
     """As ``continent_death_pct`` but each country counts only its latest non-blank date."""
     latest = latest_per_entity(country_daily, ["country"], ["confirmed", "deaths"])
-    return _continent_pct(latest.select("country", "confirmed", "deaths"), country_profile)
+    return _continent_pct(rename_countries(latest.select("country", "confirmed", "deaths"), aliases), country_profile)
 
 
 def continent_death_pct_aliased(country_daily: DataFrame, country_profile: DataFrame) -> DataFrame:

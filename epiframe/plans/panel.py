@@ -18,6 +18,7 @@ from epiframe.operators.calendar import fill_gaps, missing_dates
 from epiframe.operators.joins import join_small
 from epiframe.operators.reduce import largest_per_key
 from epiframe.operators.windows import downward_revisions, previous
+from epiframe.plans.aliases import rename_countries
 from epiframe.sources.tables import read_table
 
 
@@ -77,10 +78,12 @@ def who_region_daily_series(country_daily: DataFrame) -> DataFrame:
     )
 
 
-def continent_daily_series(country_daily: DataFrame, country_profile: DataFrame) -> DataFrame:
-    """Per continent and date, totals of the countries matching a profile by exact name."""
+def continent_daily_series(
+    country_daily: DataFrame, country_profile: DataFrame, aliases: DataFrame | None = None
+) -> DataFrame:
+    """Per continent and date, totals of the countries matching a profile by exact name, or after ``aliases``."""
     days = largest_per_key(country_daily, ["country", "date"], ["confirmed", "deaths", "new_cases"])
-    matched = join_small(days, country_profile.select("country", "continent"), ["country"])
+    matched = join_small(rename_countries(days, aliases), country_profile.select("country", "continent"), ["country"])
     return matched.groupBy("continent", "date").agg(
         F.sum("confirmed").alias("confirmed"), F.sum("deaths").alias("deaths"), F.sum("new_cases").alias("new_cases")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.sources.tables import _TEXT_OPTIONS
@@ -61,6 +61,11 @@ def cluster_for_write(df: DataFrame, by: str, files_per_key: int | None = None)
     return df.repartitionByRange(by, *[c for c in df.columns if c != by])
 
 
+def folder_name(value: Column) -> Column:
+    """``value`` as text that is never empty and never taken for a number; NULL stays NULL."""
+    return F.concat(F.lit("_"), value.cast("string"))
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -70,14 +75,18 @@ def write_partitioned(
 ) -> int:
     """Write one folder per value of ``by``; a large key is spread over several files.
 
-    Files hold at most ``rows_per_file`` rows; see ``cluster_for_write`` for
-    how rows are spread across writer tasks.
+    The folders are named by a column ``<by>_folder`` (see ``folder_name``), and
+    ``by`` stays in the files: as a folder's name, empty text would come back
+    blank. Filter on both columns to read one folder only. Files hold at most
+    ``rows_per_file`` rows; see ``cluster_for_write`` for how rows are spread
+    across writer tasks.
     """
-    counted, obs = with_row_count(cluster_for_write(df, by, files_per_key))
+    clustered = cluster_for_write(df, by, files_per_key)
+    counted, obs = with_row_count(clustered.withColumn(f"{by}_folder", folder_name(F.col(by))))
     (
         counted.write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)
-        .partitionBy(by)
+        .partitionBy(f"{by}_folder")
         .parquet(path)
     )
     return observed_rows(obs)

@@ -17,8 +17,6 @@ stop at any point, even in the middle of a write, loses and doubles no row:
 
 from __future__ import annotations
 
-from hashlib import sha1
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -28,7 +26,7 @@ from epiframe.operators.merge import append_batch, read_appended, read_merged
 from epiframe.plans.county_quality import dedupe_county_daily
 from epiframe.schemas import COUNTY_DAILY
 from epiframe.session import zones_root
-from epiframe.sources.tables import input_state, table_path
+from epiframe.streaming.progress import feed, resumed
 
 STATE_TOTALS_SCHEMA = StructType(
     [
@@ -130,33 +128,24 @@ def read_state_totals(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- runners over a folder of outbreak tables --------------------------------
 
 
-def _feed(spark: SparkSession, root: str) -> dict[str, str | None]:
-    """Where a stream finds the county feed: the table's own folder, or its file among others."""
-    path = table_path(root, "county_daily")
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
-        return {"source": path, "file_pattern": None}
-    return {"source": root, "file_pattern": "county_daily.parquet"}
-
-
-def _run_folder(spark: SparkSession, root: str, job: str) -> str:
-    """Table and progress of a job for one state of its feed: a rerun resumes, a changed feed starts anew."""
-    state = sha1(input_state(spark, table_path(root, "county_daily")).encode()).hexdigest()[:12]
-    return f"{zones_root(spark, root)}/{job}/{state}"
+def _run_county(spark: SparkSession, root: str, name: str, job) -> str:
+    """Run ``job`` on what is new in the county feed of ``root``; returns the path of its table."""
+    where = feed(spark, root, "county_daily")
+    run = resumed(
+        spark, root, "county_daily", f"{zones_root(spark, root)}/{name}",
+        lambda folder: job(spark, table_path=f"{folder}/table", checkpoint=f"{folder}/progress", **where),
+    )
+    return f"{run}/table"
 
 
 def run_county_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the county feed of ``root`` into a staged table and return it."""
-    run = _run_folder(spark, root, "county-stream")
-    county_stream_ingest(spark, table_path=f"{run}/table", checkpoint=f"{run}/progress", **_feed(spark, root))
-    return read_staged_county(spark, f"{run}/table")
+    return read_staged_county(spark, _run_county(spark, root, "county-stream", county_stream_ingest))
 
 
 def run_state_daily_stream_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream the county feed of ``root`` into per-state daily totals and return them."""
-    run = _run_folder(spark, root, "state-stream")
-    state_daily_stream_totals(spark, table_path=f"{run}/table", checkpoint=f"{run}/progress", **_feed(spark, root))
-    return read_state_totals(spark, f"{run}/table")
+    return read_state_totals(spark, _run_county(spark, root, "state-stream", state_daily_stream_totals))
 
 
 STATE_DAILY_STREAM_TOTALS_SQL = """

@@ -161,8 +161,8 @@ def test_state_stream_totals_resume_without_double_counting(spark, data_dir, scr
 
 
 def test_partitioned_layout_round_trips_awkward_names(spark, scratch):
-    # Invented country names with a trailing space, '*', an accent and a slash.
-    names = ["Kavomi", "Kavomi ", "Zeta*", "Côte", "A/B", "a=b"]
+    # Invented country names: empty, blank, with outer spaces, '*', an accent, a slash, or like numbers.
+    names = ["Kavomi", "Kavomi ", "Zeta*", "Côte", "A/B", "a=b", "", " ", "007", None]
     panel = table(spark, "country_daily", [
         dict(date="2020-01-0%d" % (i % 3 + 1), country=n, confirmed=i, who_region="R") for i, n in enumerate(names * 2)
     ])
@@ -170,6 +170,8 @@ def test_partitioned_layout_round_trips_awkward_names(spark, scratch):
     assert {r["country"]: r["rows"] for r in counts.collect()} == {n: 2 for n in names}
     stored = spark.read.schema(panel.schema).parquet(f"{scratch}/curated/partitioned_by_country").select(*panel.columns)
     assert multiset(stored.collect()) == multiset(panel.collect())
+    folders = spark.read.parquet(f"{scratch}/curated/partitioned_by_country").select("country", "country_folder").distinct()
+    assert folders.count() == len(names)
     again = layout.country_partitioned_layout(spark, panel, scratch)
     assert sum(r["rows"] for r in again.collect()) == panel.count()
 

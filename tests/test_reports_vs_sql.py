@@ -6,6 +6,7 @@ import pytest
 
 from helpers import duck_views, multiset
 from epiframe.plans import (
+    aliases,
     county_quality,
     curves,
     hotspots,
@@ -14,6 +15,7 @@ from epiframe.plans import (
     layout,
     mortality,
     panel,
+    place_facts,
     recovery,
     region_history,
     snapshots,
@@ -23,8 +25,12 @@ from epiframe.plans import (
     world_series,
 )
 from epiframe.streaming import county as county_stream
+from epiframe.streaming import surges
 
 CASES = {
+    "country_alias_suggestions": (aliases.run_country_alias_suggestions, aliases.COUNTRY_ALIAS_SUGGESTIONS_SQL),
+    "case_surge_sessions": (surges.run_case_surge_sessions, surges.CASE_SURGE_SESSIONS_SQL),
+    "curated_place_facts": (place_facts.run_curated_place_facts, place_facts.CURATED_PLACE_FACTS_SQL),
     "region_totals_as_of": (region_history.run_region_totals_as_of, region_history.REGION_TOTALS_AS_OF_SQL),
     "county_hotspots": (hotspots.run_county_hotspots, hotspots.COUNTY_HOTSPOTS_SQL),
     "similar_outbreak_curves": (curves.run_similar_outbreak_curves, curves.SIMILAR_OUTBREAK_CURVES_SQL),
