@@ -1,4 +1,4 @@
-"""Series operators over ordered rows: rolling means, lags, peaks and growth.
+"""Series operators over ordered rows: rolling means, lags, peaks and revisions.
 
 All windows here run on data already reduced to one row per entity and date
 (or month, or week), so the rows of one window partition are bounded by the
@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.ratios import growth_pct
-
 
 def _window(partition: Sequence[str], order: Sequence[str]):
     w = Window.partitionBy(*partition) if partition else Window.partitionBy()
@@ -63,22 +61,6 @@ def with_difference(
     )
 
 
-def with_peak_flag(df: DataFrame, value: str, partition: Sequence[str], flag: str = "is_peak") -> DataFrame:
-    """Flag every row whose value equals its partition's maximum; ties all flagged."""
-    return df.withColumn(flag, F.col(value) == partition_max(value, partition))
-
-
-def with_growth(
-    df: DataFrame,
-    value: str,
-    partition: Sequence[str],
-    order: Sequence[str],
-    name: str = "mom_growth_rate",
-) -> DataFrame:
-    """Percentage change from the prior row; NULL on the first row or after a 0."""
-    return df.withColumn(name, growth_pct(F.col(value), previous(value, partition, order)))
-
-
 def downward_revisions(days: DataFrame, entity: Sequence[str], measures: Sequence[str], date_col: str = "date") -> DataFrame:
     """Every date on which a cumulative measure fell below its value on the entity's prior non-blank date.
 
