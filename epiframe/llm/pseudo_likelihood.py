@@ -1,183 +1,393 @@
 """Score documents by masked pseudo-likelihood.
 
 A small network predicts every word from the words on both sides of it; the sum
-of those conditional log-probabilities scores a document. Words are hashed to
-buckets. The most frequent buckets are types of their own and the rest share
-some; the network predicts the type, and counts over the whole corpus give the
-bucket within its type. Every partition trains a copy on all its text, and Spark
-averages the copies, so nothing but one set of weights reaches the driver.
+of those conditional log-probabilities scores a document. All words of the
+corpus are counted in a table that stays on the cluster and grows with it. The
+most frequent ones are leaves of a tree: words with like neighbours share a
+branch, and the network predicts the branch and then the word. Of any other word
+the network predicts a class of endings, and the table tells the word's share of
+its class.
+
+The corpus is dealt into even parts by the content of its rows. A copy of the
+network learns from each part and Spark averages the copies, so scores do not
+depend on how the files are split, and only one set of weights reaches the driver.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.text import read_documents
-
-BUCKETS = 1 << 16
-TYPES, OWN_TYPES = 128, 96
-WIDTH = 12
+from epiframe.session import materialize
+
+# Words that the network tells apart: BRANCHES * LEAVES, a power of two each.
+BRANCHES, LEAVES = 64, 64
+OWN_WORDS = BRANCHES * LEAVES
+# A longer word is never one of them, which bounds what the tasks are sent.
+OWN_WORD_BYTES = 64
+ENDINGS, ENDING_BYTES = 32, 3
+EDGE = OWN_WORDS + ENDINGS
+# Frequent words whose places beside a word tell its branch.
+MARKERS = 64
+WIDTH = 16
 # Places of the words that a word is predicted from.
 WINDOW = (-2, -1, 1, 2)
-_BATCH = 2048
-_SHAPES = {"near": (len(WINDOW), TYPES + 1, WIDTH), "out": (WIDTH, TYPES), "bias": (TYPES,)}
+WORDS_PER_COPY = 1_000_000
+_BATCH = 8192
+# Words of short texts that are handled together.
+_BUNDLE = 1 << 16
+_SHAPES = {
+    "near": (len(WINDOW), EDGE + 1, WIDTH),
+    "branch": (WIDTH, BRANCHES + ENDINGS),
+    "branch_bias": (BRANCHES + ENDINGS,),
+    "leaf": (BRANCHES, WIDTH, LEAVES),
+    "leaf_bias": (BRANCHES, LEAVES),
+}
+# Weights that travel in one row.
+_ROW = 64
 
 
-def buckets_of(text: str | None) -> np.ndarray:
-    """A bucket for every space-separated word, ASCII case aside."""
-    crc = zlib.crc32
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    return np.array([crc(w) & (BUCKETS - 1) for w in words], dtype=np.int64)
+def split_words(text: str | None) -> list[bytes]:
+    """The space-separated words of ``text``, ASCII case aside."""
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def corpus_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each bucket occurs in all of ``docs``; as large for any corpus."""
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word`` (UTF-8) and ``uses`` for every word of ``docs``."""
 
     def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(BUCKETS, dtype=np.int64)
+        uses: Counter[bytes] = Counter()
         for frame in frames:
             for text in frame["text"]:
-                counts += np.bincount(buckets_of(text), minlength=BUCKETS) if text else 0
+                uses.update(split_words(text))
+                if len(uses) > 200_000:
+                    yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
+                    uses.clear()
+        yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
+
+    counted = docs.select(F.col(text_col).alias("text")).mapInPandas(tally, "word binary, uses long")
+    return materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+
+
+def _ending(word: Column) -> Column:
+    """The class of a word's last bytes, as ``WordTree.types`` finds it."""
+    tail = F.when(F.octet_length(word) > ENDING_BYTES, F.substring(word, -ENDING_BYTES, ENDING_BYTES)).otherwise(word)
+    return F.pmod(F.crc32(tail), F.lit(ENDINGS))
+
+
+class WordTree:
+    """The type of every word: a leaf for own words, else the class of its ending."""
+
+    def __init__(self, words: list[bytes], uses: np.ndarray, ending_uses: np.ndarray):
+        self.type_of = {word: i for i, word in enumerate(words)}
+        self.uses = np.zeros(OWN_WORDS)
+        self.uses[: len(words)] = uses
+        self.ending_uses = ending_uses
+
+    def types(self, words: list[bytes]) -> np.ndarray:
+        found = np.fromiter(map(self.type_of.get, words, repeat(-1)), dtype=np.int16, count=len(words))
+        for i in np.flatnonzero(found < 0).tolist():
+            found[i] = OWN_WORDS + zlib.crc32(words[i][-ENDING_BYTES:]) % ENDINGS
+        return found
+
+    def regrow(self, beside: np.ndarray) -> None:
+        """Order the leaves so that words with like rows of ``beside`` share a branch.
+
+        Every node halves its words along the direction in which their
+        neighbours differ most.
+        """
+        shares = np.sqrt(beside / np.maximum(beside.sum(axis=1, keepdims=True), 1))
+
+        def halve(rows: np.ndarray) -> np.ndarray:
+            if len(rows) <= LEAVES:
+                return rows
+            part = shares[rows] - shares[rows].mean(axis=0)
+            along = part @ np.linalg.eigh(part.T @ part)[1][:, -1]
+            rows, half = rows[np.argsort(along.round(9), kind="stable")], len(rows) // 2
+            return np.concatenate((halve(rows[:half]), halve(rows[half:])))
+
+        order = halve(np.arange(OWN_WORDS))
+        place = np.argsort(order)
+        self.type_of = {word: int(place[i]) for word, i in self.type_of.items()}
+        self.uses = self.uses[order]
+
+
+def grow_tree(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> WordTree:
+    """The tree over the most frequent words, by their neighbours in all of ``docs``."""
+    own = (
+        vocabulary.where(F.octet_length("word") <= OWN_WORD_BYTES)
+        .orderBy(F.desc("uses"), "word")
+        .limit(OWN_WORDS)
+        .collect()
+    )
+    ending_uses = np.zeros(ENDINGS)
+    for row in vocabulary.groupBy(_ending(F.col("word")).alias("ending")).agg(F.sum("uses").alias("uses")).collect():
+        ending_uses[row["ending"]] = row["uses"]
+    for row in own:
+        ending_uses[zlib.crc32(row["word"][-ENDING_BYTES:]) % ENDINGS] -= row["uses"]
+    tree = WordTree([bytes(r["word"]) for r in own], np.array([r["uses"] for r in own]), ending_uses)
+    cells = OWN_WORDS * 2 * MARKERS
+
+    def look_beside(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(cells, dtype=np.int64)
+        for frame in frames:
+            # Types of the batch's texts, an edge after each.
+            texts = [np.append(tree.types(split_words(text)), EDGE) for text in frame["text"]]
+            types = np.concatenate([[EDGE], *texts]).astype(np.int64)
+            left, right = types[:-1], types[1:]
+            after = (right < OWN_WORDS) & (left < MARKERS)
+            before = (left < OWN_WORDS) & (right < MARKERS)
+            places = np.concatenate(
+                (right[after] * 2 * MARKERS + left[after], (left[before] * 2 + 1) * MARKERS + right[before])
+            )
+            counts += np.bincount(places, minlength=cells)
         used = np.flatnonzero(counts)
-        yield pd.DataFrame({"bucket": used, "uses": counts[used]})
+        yield pd.DataFrame({"cell": used, "uses": counts[used]})
 
-    rows = (
+    seen = (
         docs.select(F.col(text_col).alias("text"))
-        .mapInPandas(tally, "bucket long, uses long")
-        .groupBy("bucket")
+        .mapInPandas(look_beside, "cell long, uses long")
+        .groupBy("cell")
         .agg(F.sum("uses").alias("uses"))
         .toPandas()
     )
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    counts[rows["bucket"].to_numpy(dtype=np.int64)] = rows["uses"]
-    return counts
+    beside = np.zeros(cells)
+    beside[seen["cell"].to_numpy(dtype=np.int64)] = seen["uses"]
+    tree.regrow(beside.reshape(OWN_WORDS, 2 * MARKERS))
+    return tree
+
 
+class WindowNetwork:
+    """Branch and leaf of a word from the types around it: one table per place, tanh, softmax."""
 
-class WindowModel:
-    """Word types from the types around them: one table per place, tanh, softmax."""
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights = weights
+        self.squares = {name: np.full(w.shape, 1e-6, dtype=np.float32) for name, w in weights.items()}
 
-    def __init__(self, counts: np.ndarray, seed: int = 3):
-        order = np.argsort(-counts, kind="stable")
-        self.type_of = OWN_TYPES + np.arange(BUCKETS) % (TYPES - OWN_TYPES)
-        self.type_of[order[:OWN_TYPES]] = np.arange(OWN_TYPES)
-        smooth = counts + 0.5
-        by_type = np.bincount(self.type_of, weights=smooth, minlength=TYPES)
-        self.within = np.log(smooth / by_type[self.type_of])
+    @classmethod
+    def untrained(cls, tree: WordTree, seed: int = 3) -> WindowNetwork:
+        """Predicts every word by its count alone."""
         rng = np.random.default_rng(seed)
-        self.weights = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in _SHAPES.items()}
-        self.weights["bias"] = np.log(by_type / by_type.sum()).astype(np.float32)
+        weights = {name: np.zeros(shape, dtype=np.float32) for name, shape in _SHAPES.items()}
+        weights["near"] = rng.normal(0, 0.1, _SHAPES["near"]).astype(np.float32)
+        leaves = tree.uses.reshape(BRANCHES, LEAVES) + 1e-3
+        branches = np.concatenate((leaves.sum(axis=1), tree.ending_uses + 1e-3))
+        weights["leaf_bias"][:] = np.log(leaves / leaves.sum(axis=1, keepdims=True))
+        weights["branch_bias"][:] = np.log(branches / branches.sum())
+        return cls(weights)
+
+    @classmethod
+    def from_flat(cls, values: np.ndarray) -> WindowNetwork:
+        sizes = [int(np.prod(shape)) for shape in _SHAPES.values()]
+        parts = np.split(values[: sum(sizes)].astype(np.float32), np.cumsum(sizes)[:-1])
+        return cls({name: part.reshape(_SHAPES[name]) for name, part in zip(_SHAPES, parts, strict=True)})
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[name].ravel() for name in _SHAPES])
 
-    def with_flat(self, values: np.ndarray) -> WindowModel:
-        cuts = np.cumsum([int(np.prod(shape)) for shape in _SHAPES.values()])[:-1]
-        parts = np.split(values.astype(np.float32), cuts)
-        self.weights = {name: part.reshape(_SHAPES[name]) for name, part in zip(_SHAPES, parts, strict=True)}
-        return self
-
-    def _around(self, types: np.ndarray) -> list[np.ndarray]:
-        """For each place of the window the type that stands there; TYPES beyond the text."""
-        padded = np.concatenate((np.full(2, TYPES), types, np.full(2, TYPES)))
-        return [padded[2 + place : 2 + place + len(types)] for place in WINDOW]
-
-    def _predict(self, around: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(table[types] for table, types in zip(self.weights["near"], around, strict=True)))
-        scores = hidden @ self.weights["out"] + self.weights["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores
-
-    def log_probabilities(self, buckets: np.ndarray) -> np.ndarray:
-        """Of each word of one text, given the words around it."""
-        types = self.type_of[buckets]
-        around, found = self._around(types), np.zeros(len(types))
-        for start in range(0, len(types), _BATCH):
-            part = slice(start, start + _BATCH)
-            _, scores = self._predict([a[part] for a in around])
-            own = scores[np.arange(len(scores)), types[part]]
-            found[part] = own - np.log(np.exp(scores).sum(axis=1))
-        return found + self.within[buckets]
-
-    def learn(self, buckets: np.ndarray, rate: float = 0.3) -> None:
-        """One pass of gradient steps over a text."""
-        types = self.type_of[buckets]
-        around, w = self._around(types), self.weights
-        for start in range(0, len(types), _BATCH):
-            part = slice(start, start + _BATCH)
-            near, truth = [a[part] for a in around], types[part]
-            hidden, scores = self._predict(near)
-            wrong = np.exp(scores)
-            wrong /= wrong.sum(axis=1, keepdims=True)
-            wrong[np.arange(len(truth)), truth] -= 1
-            wrong *= rate / len(truth)
-            inner = (wrong @ w["out"].T) * (1 - hidden**2)
-            w["out"] -= hidden.T @ wrong
-            w["bias"] -= wrong.sum(axis=0)
-            for place, seen in enumerate(near):
-                for k in range(WIDTH):
-                    w["near"][place, :, k] -= 8 * np.bincount(seen, weights=inner[:, k], minlength=TYPES + 1)
-
-
-def fit_window_model(docs: DataFrame, text_col: str = "text") -> WindowModel:
-    """Train on every word of ``docs``: a copy per partition, averaged by the words it saw."""
-    model = WindowModel(corpus_counts(docs, text_col))
+    def _step(self, name: str, part: object, slope: np.ndarray, rate: float) -> None:
+        """Move weights against ``slope``, less the steeper their slopes have been."""
+        squares = self.squares[name][part]
+        squares += slope * slope
+        weights = self.weights[name][part]
+        weights -= rate * slope / np.sqrt(squares)
+
+    def _steps(self, texts: list[np.ndarray], rate: float = 0.0) -> Iterator[np.ndarray]:
+        """Log-probabilities of the types, batch by batch; learns from each batch if ``rate`` is set."""
+        w = self.weights
+        edge = np.full(2, EDGE, dtype=np.int16)
+        line = np.concatenate([edge, *(part for text in texts for part in (text, edge))]).astype(np.int64)
+        places = np.flatnonzero(line != EDGE)
+        for start in range(0, len(places), _BATCH):
+            part = places[start : start + _BATCH]
+            # Sorted by type, the words of a branch stand together.
+            order = np.argsort(line[part], kind="stable")
+            truth = line[part[order]]
+            around = [line[part[order] + place] for place in WINDOW]
+            hidden = np.tanh(sum(table[near] for table, near in zip(w["near"], around, strict=True)))
+            branch = np.where(truth < OWN_WORDS, truth // LEAVES, truth - OWN_WORDS + BRANCHES)
+            wrong = hidden @ w["branch"] + w["branch_bias"]
+            found = _softmax(wrong, branch, rate > 0)
+            if rate:
+                back = wrong @ w["branch"].T
+                self._step("branch", ..., hidden.T @ wrong, rate)
+                self._step("branch_bias", ..., wrong.sum(axis=0), rate)
+            ends = np.searchsorted(truth, np.arange(BRANCHES + 1) * LEAVES)
+            for b in np.flatnonzero(np.diff(ends)):
+                rows = slice(ends[b], ends[b + 1])
+                miss = hidden[rows] @ w["leaf"][b] + w["leaf_bias"][b]
+                found[rows] += _softmax(miss, truth[rows] - b * LEAVES, rate > 0)
+                if rate:
+                    back[rows] += miss @ w["leaf"][b].T
+                    self._step("leaf", b, hidden[rows].T @ miss, rate)
+                    self._step("leaf_bias", b, miss.sum(axis=0), rate)
+            if rate:
+                back *= 1 - hidden**2
+                slopes = np.zeros_like(w["near"])
+                for slope, near in zip(slopes, around, strict=True):
+                    cells = near[:, None] * WIDTH + np.arange(WIDTH)
+                    np.add.at(slope.reshape(-1), cells.ravel(), back.ravel())
+                self._step("near", ..., slopes, rate)
+            result = np.empty(len(truth))
+            result[order] = found
+            yield result
+
+    def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Of the type of every word of ``texts``, in order, given the words around it."""
+        return np.concatenate([np.zeros(0), *self._steps(texts)])
+
+    def learn(self, texts: list[np.ndarray], rate: float = 0.15) -> None:
+        """One pass of gradient steps over ``texts``."""
+        for _ in self._steps(texts, rate):
+            pass
+
+
+def _softmax(scores: np.ndarray, truth: np.ndarray, learn: bool) -> np.ndarray:
+    """Log-probability of the true column of each row; ``scores`` become the gradient of its loss."""
+    rows = np.arange(len(truth))
+    scores -= scores.max(axis=1, keepdims=True)
+    own = scores[rows, truth]
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], dtype=np.float32)
+    if learn:
+        scores *= (1 / total)[:, None]
+        scores[rows, truth] -= 1
+    return own - np.log(total)
+
+
+def _bundles(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """``texts`` in lists of about ``_BUNDLE`` words; a longer text may end a list."""
+    bundle, words = [], 0
+    for text in texts:
+        bundle.append(text)
+        words += len(text) + 1
+        if words >= _BUNDLE:
+            yield bundle
+            bundle, words = [], 0
+    if bundle:
+        yield bundle
+
+
+def train_network(docs: DataFrame, tree: WordTree, id_col: str = "doc_id", text_col: str = "text") -> WindowNetwork:
+    """Learn from every word of ``docs``: a copy per even part, averaged by the words it saw."""
+    start = WindowNetwork.untrained(tree)
+    copies = int((tree.uses.sum() + tree.ending_uses.sum()) // WORDS_PER_COPY) + 1
+    names = [f"w{i}" for i in range(_ROW)]
+
+    @F.pandas_udf("binary")
+    def typed(texts: pd.Series) -> pd.Series:
+        return pd.Series([tree.types(split_words(text)).tobytes() for text in texts], dtype=object)
 
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        copy, seen, waiting = WindowModel(np.zeros(BUCKETS)), 0, []
-        copy.type_of, copy.weights = model.type_of, {k: v.copy() for k, v in model.weights.items()}
-        for frame in frames:
-            for text in frame["text"]:
-                # Short texts are joined to full batches.
-                waiting.append(buckets_of(text))
-                if sum(map(len, waiting[-64:])) >= _BATCH or len(waiting) == 64:
-                    copy.learn(np.concatenate(waiting))
-                    seen, waiting = seen + sum(map(len, waiting)), []
-        if waiting:
-            copy.learn(np.concatenate(waiting))
-            seen += sum(map(len, waiting))
-        values = copy.flat().astype(np.float64)
-        yield pd.DataFrame({"place": np.arange(len(values)), "total": values * seen, "seen": float(seen)})
-
+        copy, seen = WindowNetwork({name: w.copy() for name, w in start.weights.items()}), 0
+        texts = (np.frombuffer(types, dtype=np.int16) for frame in frames for types in frame["types"])
+        for bundle in _bundles(texts):
+            copy.learn(bundle)
+            seen += sum(map(len, bundle))
+        if seen:
+            values = copy.flat().astype(np.float64) * seen
+            table = np.append(values, np.zeros(-len(values) % _ROW)).reshape(-1, _ROW)
+            yield pd.DataFrame(table, columns=names).assign(place=np.arange(len(table)), seen=float(seen))
+
+    # The order of a part is set by its rows, so the copies are the same for any split of the files.
+    parts = (
+        docs.select(F.col(id_col).alias("doc_id"), typed(F.col(text_col)).alias("types"))
+        .select("types", F.xxhash64("doc_id", "types").alias("mark"))
+        .repartition(copies, "mark")
+        .sortWithinPartitions("mark")
+        .select("types")
+    )
+    schema = ", ".join(f"{name} double" for name in [*names, "seen"]) + ", place long"
     rows = (
-        docs.select(F.col(text_col).alias("text"))
-        .mapInPandas(train, "place long, total double, seen double")
+        parts.mapInPandas(train, schema)
         .groupBy("place")
-        .agg(F.sum("total").alias("total"), F.sum("seen").alias("seen"))
+        .agg(F.sum("seen").alias("seen"), *[F.sum(name).alias(name) for name in names])
         .toPandas()
         .sort_values("place")
     )
-    if len(rows) and rows["seen"].iloc[0] > 0:
-        model.with_flat((rows["total"] / rows["seen"]).to_numpy())
-    return model
+    if rows.empty:
+        return start
+    return WindowNetwork.from_flat((rows[names].to_numpy() / rows[["seen"]].to_numpy()).ravel())
+
+
+@dataclass
+class WordModel:
+    """A network over the tree of frequent words, and the table of all words."""
+
+    vocabulary: DataFrame
+    tree: WordTree
+    network: WindowNetwork
+
+
+def fit_word_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> WordModel:
+    """Count, sort into a tree and learn to predict all words of ``docs``."""
+    vocabulary = count_words(docs, text_col)
+    tree = grow_tree(docs, vocabulary, text_col)
+    return WordModel(vocabulary, tree, train_network(docs, tree, id_col, text_col))
 
 
 def score_likelihood(
-    docs: DataFrame, model: WindowModel, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: WordModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (sum over all words) and ``mean_log_likelihood``.
 
-    One row per row of ``docs``. NULL and empty texts have no words, a sum of 0 and a NULL mean.
+    One row per row of ``docs``. NULL and empty texts have no words, a sum of 0
+    and a NULL mean. A word that the model never saw counts as half a use.
     """
+    tree, network = model.tree, model.network
 
     def score(texts: pd.Series) -> pd.DataFrame:
-        rows = [(len(b), float(model.log_probabilities(b).sum())) for b in map(buckets_of, texts)]
-        return pd.DataFrame(rows, columns=["n_words", "log_likelihood"])
-
-    scored = F.pandas_udf(score, "n_words long, log_likelihood double")
-    return (
+        sizes, sums, rare = [], [], []
+
+        def typed() -> Iterator[np.ndarray]:
+            for text in texts:
+                words = split_words(text)
+                types = tree.types(words)
+                sizes.append(len(words))
+                rare.append(b" ".join([words[i] for i in np.flatnonzero(types >= OWN_WORDS).tolist()]))
+                yield types
+
+        for bundle in _bundles(typed()):
+            ends = np.cumsum([0, *map(len, bundle)])
+            total = np.append(0, np.cumsum(network.log_probabilities(bundle)))
+            sums.extend(total[ends[1:]] - total[ends[:-1]])
+        return pd.DataFrame({"n_words": sizes, "types": sums, "rare": rare})
+
+    scored = F.pandas_udf(score, "n_words long, types double, rare binary")
+    rows = materialize(
         docs.select(F.col(id_col).alias("doc_id"), scored(F.col(text_col)).alias("scored"))
         .select("doc_id", "scored.*")
-        .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    # No word outside the tree is frequent, so no key of this join is hot.
+    ending_uses = F.element_at(F.lit([float(n) for n in tree.ending_uses]), (_ending(F.col("word")) + 1).cast("int"))
+    shares = (
+        rows.select("row", F.explode(F.split(F.col("rare").cast("string"), " ")).alias("word"))
+        .where("word != ''")
+        .select("row", F.col("word").cast("binary").alias("word"))
+        .join(model.vocabulary, "word", "left")
+        .groupBy("row")
+        .agg(F.sum(F.log((F.coalesce("uses", F.lit(0)) + 0.5) / (ending_uses + 1))).alias("shares"))
+    )
+    return (
+        rows.join(shares, "row", "left")
+        .withColumn("log_likelihood", F.col("types") + F.coalesce("shares", F.lit(0.0)))
+        .select(
+            "doc_id", "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("mean_log_likelihood")
+        )
     )
 
 
 def run_pseudo_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """How well each document's words follow from their neighbours, by a model of the whole corpus."""
     docs = read_documents(spark, root)
-    return score_likelihood(docs, fit_window_model(docs))
+    return score_likelihood(docs, fit_word_model(docs))

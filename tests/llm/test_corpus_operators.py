@@ -248,12 +248,50 @@ def test_quality_learns_junk_in_a_part_of_the_text():
 def test_word_model_uses_the_neighbours(spark):
     text = "red apple green leaf blue water " * 300
     rows = spark.createDataFrame([(1, text), (2, None), (3, "red water apple blue " * 50)], "doc_id long, text string")
-    model = pseudo_likelihood.fit_window_model(rows.where("doc_id < 3"))
+    model = pseudo_likelihood.fit_word_model(rows.where("doc_id < 3"))
     found = by_id(pseudo_likelihood.score_likelihood(rows, model))
     assert found[1].mean_log_likelihood > found[3].mean_log_likelihood
     assert (found[2].n_words, found[2].log_likelihood, found[2].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_word_model_beats_counts_on_unseen_text_however_files_are_split(spark, monkeypatch):
+    # Several copies of the network.
+    monkeypatch.setattr(pseudo_likelihood, "WORDS_PER_COPY", 40_000)
+    rng = random.Random(6)
+    nouns, verbs = ([f"{kind}{i}" for i in range(3000)] for kind in ("n", "v"))
+
+    def made_up(size):
+        return " ".join(f"the {nouns[int(rng.paretovariate(0.7)) % 3000]} {rng.choice(verbs)} now" for _ in range(size))
+
+    rows = [(i, made_up(rng.randint(20, 300))) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    unseen = spark.createDataFrame([(i, made_up(200)) for i in range(20)] + [(99, "Zzz unheardof")], docs.schema)
+    means = []
+    for split in (docs.repartition(7), docs.orderBy("text").coalesce(2)):
+        model = pseudo_likelihood.fit_word_model(split)
+        means.append({i: r.mean_log_likelihood for i, r in by_id(pseudo_likelihood.score_likelihood(unseen, model)).items()})
+    assert means[0] == pytest.approx(means[1], rel=1e-5)
+    counts = pseudo_likelihood.WordModel(model.vocabulary, model.tree, pseudo_likelihood.WindowNetwork.untrained(model.tree))
+    by_count = by_id(pseudo_likelihood.score_likelihood(unseen, counts))
+    assert all(means[0][i] > by_count[i].mean_log_likelihood + 0.5 for i in range(20))
+
+
+def test_word_shares_sum_to_one(spark):
+    words = [(f"w{i}", i % 7 + 1) for i in range(6000)]
+    docs = spark.createDataFrame([(i, f"{w} " * n) for i, (w, n) in enumerate(words)], "doc_id long, text string")
+    vocabulary = pseudo_likelihood.count_words(docs)
+    assert {bytes(r.word).decode(): r.uses for r in vocabulary.collect()} == dict(words)
+    tree = pseudo_likelihood.grow_tree(docs, vocabulary)
+    rest = defaultdict(int)
+    for word, uses in words:
+        kind = int(tree.types([word.encode()])[0])
+        if kind < pseudo_likelihood.OWN_WORDS:
+            assert tree.uses[kind] == uses
+        else:
+            rest[kind - pseudo_likelihood.OWN_WORDS] += uses
+    assert [rest[i] for i in range(pseudo_likelihood.ENDINGS)] == tree.ending_uses.tolist()
+
+
 def test_preference_pairs_share_the_prompt_once(spark):
     # Invented chat turns.
     start = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", None)]
@@ -277,6 +315,6 @@ def test_empty_tables_give_empty_results(spark, docs):
         repeated_bytes.remove_repeated(none),
         personal_data.personal_data(none),
         license_scan.scan_licenses(none),
-        pseudo_likelihood.score_likelihood(none, pseudo_likelihood.fit_window_model(none)),
+        pseudo_likelihood.score_likelihood(none, pseudo_likelihood.fit_word_model(none)),
     ):
         assert result.collect() == []
