@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.llm.components import connected_components
-from epiframe.llm.text import read_documents
+from epiframe.llm.text import read_documents, sent_whole
 from epiframe.session import materialize
 
 BITS = 64
 # Distinct fingerprints a bucket should hold on average.
 BUCKET_ROWS = 1000
+# A fuller bucket is cut into blocks of this size, and every two blocks meet in a group of their own.
+BLOCK_ROWS = 8000
 # Pairs compared at once; bounds the memory of a comparison.
 _PAIRS_AT_ONCE = 1 << 22
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -169,6 +171,32 @@ def _bucket_keys(count: int, radius: int):
     return F.explode(F.array(*keys))
 
 
+def comparison_groups(distinct: DataFrame, count: int, radius: int) -> DataFrame:
+    """``bits`` and ``group``: fingerprints within ``radius`` bits share at least one group.
+
+    A group is a bucket, or two blocks of a bucket that holds more than ``BLOCK_ROWS``.
+    """
+    placed = distinct.select("bits", _bucket_keys(count, radius).alias("bucket"))
+    full = materialize(
+        placed.groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") > BLOCK_ROWS)
+        .select("bucket", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks"))
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    return (
+        placed.join(sent_whole(full), "bucket", "left")
+        .withColumn("block", F.pmod(F.xxhash64("bits"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        # A block meets itself within every pair that it is part of.
+        .where((F.col("block") != F.col("other")) | (blocks == 1))
+        .select(
+            "bits",
+            F.struct("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).alias("group"),
+        )
+    )
+
+
 def near_copies(
     docs: DataFrame,
     shingle: int = 4,
@@ -188,15 +216,15 @@ def near_copies(
     distinct = materialize(marked.groupBy("bits").agg(F.min("doc_id").alias("least")))
     count = distinct.count()
 
-    def link(bucket: pd.DataFrame) -> pd.DataFrame:
-        bits = np.sort(bucket["bits"].to_numpy(dtype="int64"))
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        bits = np.sort(group["bits"].to_numpy(dtype="int64"))
         first = linked_sets(bits.view(np.uint64), radius)
         moved = np.flatnonzero(first != np.arange(len(bits)))
         return pd.DataFrame({"a": bits[moved], "b": bits[first[moved]]})
 
     links = (
-        distinct.select("bits", _bucket_keys(count, radius).alias("bucket"))
-        .groupBy("bucket")
+        comparison_groups(distinct, count, radius)
+        .groupBy("group")
         .applyInPandas(link, "a long, b long")
     )
     roots = connected_components(links)
