@@ -3,8 +3,8 @@
 Every source gets a budget of words. A budget is spent in whole passes over the
 source first; what is left buys a weighted sample without replacement, drawn by
 the exponential keys of Efraimidis and Spirakis: ``-ln(u) / quality``, smallest
-first, until the words run out. Running sums go over key ranges of a few
-thousand rows, so one source may hold most of the corpus.
+first, until the words run out. Running sums go over key ranges of even size, so
+one source may hold most of the corpus.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from epiframe.llm.text import count_spaced_words, read_documents
 from epiframe.operators.joins import join_null_safe
 from epiframe.session import materialize
 
-ROWS_PER_RANGE = 4096
-
 
 def markup_quality(text: Column) -> Column:
     """A weight in (0, 1] that falls as symbols of markup and noise outnumber the words."""
@@ -62,6 +60,17 @@ def allot_budgets(
     return shared.select("source", "source_size", target.cast("double").alias("target"))
 
 
+def in_key_ranges(keyed: DataFrame) -> DataFrame:
+    """Add ``range``, which rises with ``key`` within a source.
+
+    Spark samples the keys for the borders, so ranges are even whatever the
+    qualities are. Where the borders fall changes no running sum.
+    """
+    return materialize(
+        keyed.repartitionByRange("source", "key").withColumn("range", F.spark_partition_id()), required=True
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     quality: Column | None = None,
@@ -93,11 +102,8 @@ def mix_sources(
             weight.alias("quality"),
         )
     )
-    ranges = max(1, sized.count() // ROWS_PER_RANGE)
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = sized.withColumn("key", -F.log(uniform) / F.col("quality"))
-    # 1 - exp(-key) grows with the key and spreads it over [0, 1].
-    keyed = keyed.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
+    keyed = in_key_ranges(sized.withColumn("key", -F.log(uniform) / F.col("quality")))
 
     sums = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     totals = sums.groupBy("source").agg(F.sum("range_size").alias("source_size"))

@@ -82,6 +82,22 @@ def test_near_copies_match_all_pairs(docs, texts):
     ]
 
 
+def test_full_buckets_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(9)
+    # All share their upper half, and so a bucket of each choice of blocks there.
+    values = [rng.getrandbits(12) | rng.getrandbits(1) << 31 for _ in range(600)]
+    distinct = spark.createDataFrame([(v,) for v in sorted(set(values))], "bits long")
+    pairs = {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2}
+    for rows in (10_000, 50):
+        monkeypatch.setattr(simhash, "BLOCK_ROWS", rows)
+        groups = defaultdict(set)
+        for row in simhash.comparison_groups(distinct, 600, 2).collect():
+            groups[row.group].add(row.bits)
+        met = {p for members in groups.values() for p in pairs if members.issuperset(p)}
+        assert met == pairs
+        assert max(map(len, groups.values())) <= (len(set(values)) if rows > 600 else 3 * rows)
+
+
 @pytest.mark.parametrize("radius", [0, 1, 4, 7])
 def test_bit_planes_find_every_close_pair(radius):
     rng = np.random.default_rng(radius)
@@ -173,6 +189,24 @@ def test_mix_meets_its_budgets(docs, texts):
     assert sorted(rows) == sorted(source_mix.mix_sources(docs).collect())
 
 
+@pytest.mark.parametrize("quality", [1.0, 0.1])
+def test_mix_ranges_are_even_for_any_quality(spark, quality):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        keys = spark.range(40_000).selectExpr(
+            "if(id % 3 = 0, 'small', 'large') AS source", f"-ln(rand(5) + 1e-12) / {quality} AS key"
+        )
+        ranges = source_mix.in_key_ranges(keys)
+    finally:
+        spark.conf.set(setting, before)
+    sizes = [r["count"] for r in ranges.groupBy("range").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    borders = ranges.groupBy("source", "range").agg({"key": "min", "*": "count"}).orderBy("source", "range").collect()
+    assert borders == sorted(borders, key=lambda r: (r["source"], r["min(key)"]))
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
