@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.operators.joins import join_small
+from epiframe.session import materialize
 
 
 def differing_groups(signed: DataFrame, columns: Sequence[str], group: Sequence[str], sign: str) -> DataFrame:
@@ -35,8 +36,9 @@ def changed_rows(before: DataFrame, after: DataFrame, group: Sequence[str]) -> D
     """
     columns = before.columns
     both = before.withColumn("_sign", F.lit(-1).cast("long")).unionByName(after.withColumn("_sign", F.lit(1).cast("long")))
-    differing = differing_groups(both, columns, group, "_sign")
-    counted = join_small(both, differing, group, derived=True, null_safe=True).groupBy(*columns).agg(
+    # Too many keys for a broadcast are hashed in each task, so that whole rows are never sorted.
+    differing = materialize(differing_groups(both, columns, group, "_sign")).hint("shuffle_hash")
+    counted = join_small(both, differing, group, null_safe=True).groupBy(*columns).agg(
         F.count_if(F.col("_sign") < 0).alias("copies_before"), F.count_if(F.col("_sign") > 0).alias("copies_after")
     )
     return counted.where("copies_before <> copies_after")

@@ -41,3 +41,14 @@ def test_swapped_blanks_are_a_change(spark):
     before = spark.createDataFrame([("p", 1, None, 5, None)], SCHEMA)
     after = spark.createDataFrame([("p", 1, 5, None, None)], SCHEMA)
     assert changed_rows(before, after, ["place"]).count() == 2
+
+
+def test_many_differing_groups_are_found_without_sorting_whole_rows(spark, monkeypatch):
+    monkeypatch.setattr("epiframe.operators.joins.fits_broadcast", lambda *_: False)
+    before, after = (spark.createDataFrame(_rows(seed), SCHEMA) for seed in (1, 3))
+    changed = changed_rows(before, after, ["place", "day"])
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    was, now = _counted(_rows(1)), _counted(_rows(3))
+    expected = {(*row, was[row], now[row]) for row in was | now if was[row] != now[row]}
+    assert {tuple("nan" if v != v else v for v in r) for r in changed.collect()} == expected
