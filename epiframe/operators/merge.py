@@ -18,15 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-VERSION = "merge_version"
-
-_GLOB_CHARS = "\\{}[]*?"
-
-
-def _literal(path: str) -> str:
-    """``path`` with glob characters escaped, so a reader takes it literally."""
-    return "".join("\\" + c if c in _GLOB_CHARS else c for c in path)
+from epiframe.sources.tables import literal_path
 
+VERSION = "merge_version"
 
 def append_batch(batch: DataFrame, path: str, schema: StructType, version: int, order: Sequence[str] = ("date",)) -> None:
     """Add ``batch`` (one row per key) to the table at ``path`` as ``version``.
@@ -42,7 +36,7 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Every row ever added to the table, with its version (no rows if nothing is stored there yet)."""
     stored = StructType([*schema.fields]).add(VERSION, LongType())
     try:
-        return spark.read.schema(stored).parquet(_literal(path))
+        return spark.read.schema(stored).parquet(literal_path(path))
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise

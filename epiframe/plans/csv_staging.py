@@ -40,8 +40,8 @@ def stage_csv_files(spark: SparkSession, files: dict[str, str], out_root: str, m
     """Stage the CSV file (or folder of files) of each table and report per column what became of its blanks.
 
     Everything reported is counted while the staged table is written.
-    ``multi_line`` keeps line breaks within text but reads each file by one
-    task; turn it off for large files without such text.
+    ``multi_line`` keeps line breaks within text; a file that has some is read
+    by one task. Turn it off where no text has any, to save a look at the files.
     """
     reports = write_all({t: partial(_stage_file, spark, t, path, out_root, multi_line) for t, path in files.items()})
     return small_frame(spark, [row for report in reports.values() for row in report], _REPORT)

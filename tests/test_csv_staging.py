@@ -2,11 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from epiframe.plans.csv_staging import stage_country_latest_csv, stage_csv_files
 from epiframe.plans.ingest import stage
 from epiframe.schemas import spec
 from epiframe.sources.sinks import write_csv
-from epiframe.sources.tables import read_table
+from epiframe.sources.tables import read_csv_strings, read_table
 from helpers import multiset, table
 
 # Made up for the test: text that CSV readers tend to change.
@@ -49,3 +51,21 @@ def test_ratio_columns_are_optional(spark, scratch):
     short = stage_country_latest_csv(spark, f"{scratch}/short", f"{scratch}/out")
     assert short.columns == spec("country_latest").column_names
     assert [tuple(r) for r in short.collect()] == [("Kavo*", 0, 1, 2, 3, 4, 5, 6, 8, 9, float("inf"), "R")]
+
+
+def test_many_tasks_share_a_file_without_line_breaks_in_text(spark, scratch):
+    rows = [("a", 'say "x"', i) for i in range(20_000)]
+    plain = spark.createDataFrame(rows, "place string, note string, n int").coalesce(1)
+    write_csv(plain, f"{scratch}/raw 1%")
+    broken = spark.createDataFrame([("b", "two\nlines", 1), ("", None, 2)], plain.schema).coalesce(1)
+    broken.write.mode("append").options(header=True, escape='"').csv(f"{scratch}/raw 1%")
+    path, key = f"{scratch}/raw 1%", "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "64k")
+        read = read_csv_strings(spark, path, multi_line=True)
+        assert read.groupBy(F.spark_partition_id()).count().count() > 3
+        expected = plain.union(broken).withColumn("n", F.col("n").cast("string"))
+        assert multiset(read.collect()) == multiset(expected.collect())
+    finally:
+        spark.conf.set(key, before)
