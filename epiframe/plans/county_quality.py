@@ -5,21 +5,23 @@ splits the feed into clean and quarantined rows, ``dedupe_county_daily``
 reduces it to one row per county and date, and ``upsert_county_batch`` merges
 a batch of new and revised rows into the staged table. All reductions are
 grouped aggregates with map-side combining, so exact repeats and a hot county
-collapse before any shuffle.
+collapse before any shuffle. They carry numbers only: the long text that
+describes a county stands for a hash or a number while rows are grouped.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epiframe.operators.joins import join_small
 from epiframe.operators.merge import merge_into, read_merged
 from epiframe.operators.reduce import largest_per_key
 from epiframe.operators.windows import downward_revisions, previous_non_blank
 from epiframe.schemas import COUNTY_DAILY
-from epiframe.session import zones_root
+from epiframe.session import materialize, zones_root
 from epiframe.sources.sinks import write_all, write_parquet
 from epiframe.sources.tables import read_table
 
@@ -37,6 +39,12 @@ RULES = (
 DESCRIPTIVE = [c for c in COUNTY_DAILY.column_names if c not in ("uid", "date", "confirmed", "deaths")]
 
 
+def _description() -> Column:
+    """A hash of a row's descriptive columns, which are equal or not within one county."""
+    # Blank cells alone don't enter Spark's hash, so it also takes which cells are blank.
+    return F.xxhash64(*DESCRIPTIVE, *[F.col(c).isNull() for c in DESCRIPTIVE])
+
+
 def validate_county_daily(county_daily: DataFrame) -> DataFrame:
     """One row per rule with its number of violations (0 if none); all seven rules always present."""
     cols = COUNTY_DAILY.column_names
@@ -102,18 +110,23 @@ def dedupe_county_daily(county_daily: DataFrame) -> DataFrame:
     """One row per (uid, date) with non-blank date; counts are the largest non-blank values.
 
     The descriptive columns come together from one row of the pair. Applying
-    the reduction to its own output returns it unchanged.
+    the reduction to its own output returns it unchanged. A county has few
+    descriptions, so they are numbered first, in their order, and rows are
+    reduced with the number alone.
     """
-    reduced = (
-        county_daily.filter(F.col("date").isNotNull())
-        .groupBy("uid", "date")
-        .agg(
-            F.max("confirmed").alias("confirmed"),
-            F.max("deaths").alias("deaths"),
-            F.min(F.struct(*DESCRIPTIVE)).alias("_d"),
-        )
+    dated = county_daily.filter(F.col("date").isNotNull())
+    in_order = Window.partitionBy("uid").orderBy(*[F.col(c).asc_nulls_first() for c in DESCRIPTIVE])
+    described = materialize(
+        dated.select("uid", *DESCRIPTIVE).distinct()
+        .withColumns({"_number": F.row_number().over(in_order), "_description": _description()})
+    )
+    rows = dated.select("uid", "date", "confirmed", "deaths", _description().alias("_description"))
+    numbered = join_small(rows, described.select("uid", "_description", "_number"), ["uid", "_description"], null_safe=True)
+    reduced = numbered.groupBy("uid", "date").agg(
+        F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"), F.min("_number").alias("_number")
     )
-    return reduced.select("uid", *[F.col(f"_d.{c}").alias(c) for c in DESCRIPTIVE], "date", "confirmed", "deaths")
+    whole = join_small(reduced, described.drop("_description"), ["uid", "_number"], null_safe=True)
+    return whole.select(*COUNTY_DAILY.column_names)
 
 
 def county_downward_revisions(county_daily: DataFrame) -> DataFrame:
