@@ -47,16 +47,11 @@ def _description() -> Column:
 
 def validate_county_daily(county_daily: DataFrame) -> DataFrame:
     """One row per rule with its number of violations (0 if none); all seven rules always present."""
-    cols = COUNTY_DAILY.column_names
-    distinct_rows = county_daily.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = county_daily.select("uid", "date", "confirmed", "deaths", _description().alias("_description"))
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     pairs = distinct_rows.groupBy("uid", "date").agg(
-        F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_variants"),
         F.sum(F.col("_copies") - 1).alias("_repeats"),
-        F.sum(F.when(F.col("date").isNull(), F.col("_copies")).otherwise(0)).alias("_blank_date"),
-        F.sum(F.when(F.col("confirmed").isNull(), F.col("_copies")).otherwise(0)).alias("_blank_confirmed"),
-        F.sum(F.when(F.col("deaths").isNull(), F.col("_copies")).otherwise(0)).alias("_blank_deaths"),
-        F.sum(F.when(F.col("deaths") > F.col("confirmed"), F.col("_copies")).otherwise(0)).alias("_over"),
         F.max("confirmed").alias("_confirmed"),
     )
     dated = F.col("date").isNotNull()
@@ -64,15 +59,16 @@ def validate_county_daily(county_daily: DataFrame) -> DataFrame:
     flagged = pairs.withColumn("_dated_confirmed", F.when(dated, F.col("_confirmed"))).withColumn(
         "_drop", dated & F.col("_confirmed").isNotNull() & (F.col("_confirmed") < prior)
     )
+    # Rules on single rows need no groups.
+    by_row = county_daily.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"blank_{c}") for c in ("date", "confirmed", "deaths")],
+        F.count_if(F.col("deaths") > F.col("confirmed")).alias("deaths_over_confirmed"),
+    )
     totals = flagged.agg(
-        F.sum("_blank_date").alias("blank_date"),
-        F.sum("_blank_confirmed").alias("blank_confirmed"),
-        F.sum("_blank_deaths").alias("blank_deaths"),
         F.sum("_repeats").alias("repeated_row"),
         F.count(F.when(dated & (F.col("_variants") >= 2), True)).alias("conflicting_key"),
-        F.sum("_over").alias("deaths_over_confirmed"),
         F.count(F.when(F.col("_drop"), True)).alias("cumulative_drop"),
-    )
+    ).crossJoin(by_row)
     pairs_expr = ", ".join(f"'{r}', CAST(COALESCE({r}, 0) AS BIGINT)" for r in RULES)
     return totals.selectExpr(f"stack({len(RULES)}, {pairs_expr}) AS (rule, violations)")
 
