@@ -26,7 +26,8 @@ def append_batch(batch: DataFrame, path: str, schema: StructType, version: int,
     """Add ``batch`` (one row per key) to the table at ``path`` as ``version``.
 
     The batch is evaluated once, in the write itself. Rows are sorted by
-    ``order`` within each file, so that a filter on it skips most row groups.
+    ``order`` within each file, so that a filter on it skips most row groups; a
+    batch that comes in this order is not sorted again.
     """
     rows = batch.select(*schema.fieldNames(), F.lit(version).cast("bigint").alias(VERSION))
     rows.sortWithinPartitions(*order).write.mode("append").parquet(path)
@@ -43,11 +44,16 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return spark.createDataFrame([], stored)
 
 
+def newest_rows(rows: DataFrame, keys: Sequence[str], rest: Sequence[str]) -> DataFrame:
+    """Of rows with versions, the newest of each key; of several in one version, the largest by ``rest`` in order."""
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(VERSION, *rest)).alias("_newest"))
+    return newest.select(*keys, *[F.col(f"_newest.{c}") for c in rest])
+
+
 def read_merged(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The table at ``path`` with the newest row of each key; blank key parts match each other."""
     rest = [c for c in schema.fieldNames() if c not in keys]
-    newest = read_appended(spark, path, schema).groupBy(*keys).agg(F.max(F.struct(VERSION, *rest)).alias("_newest"))
-    return newest.select(*[F.col(c) if c in keys else F.col(f"_newest.{c}") for c in schema.fieldNames()])
+    return newest_rows(read_appended(spark, path, schema), keys, rest).select(*schema.fieldNames())
 
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, schema: StructType) -> None:

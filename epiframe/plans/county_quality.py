@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.operators.joins import join_small
-from epiframe.operators.merge import merge_into, read_merged
+from epiframe.operators.merge import merge_into, newest_rows, read_appended
 from epiframe.operators.reduce import largest_per_key
 from epiframe.operators.windows import downward_revisions, previous_non_blank
 from epiframe.schemas import COUNTY_DAILY
@@ -37,6 +37,8 @@ RULES = (
 
 # Columns describing a county (everything but its key and counts).
 DESCRIPTIVE = [c for c in COUNTY_DAILY.column_names if c not in ("uid", "date", "confirmed", "deaths")]
+# Descriptions sent to every task, if they also fit in bytes.
+_MAX_DESCRIPTIONS = 4_000_000
 
 
 def _description() -> Column:
@@ -102,27 +104,44 @@ def quarantine_county_rows(spark: SparkSession, county_daily: DataFrame, out_roo
     return spark.read.parquet(quarantine_path)
 
 
-def dedupe_county_daily(county_daily: DataFrame) -> DataFrame:
-    """One row per (uid, date) with non-blank date; counts are the largest non-blank values.
+def _without_text(county: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``county`` with the number of each row's description instead of its text, and the numbered descriptions.
 
-    The descriptive columns come together from one row of the pair. Applying
-    the reduction to its own output returns it unchanged. A county has few
-    descriptions, so they are numbered first, in their order, and rows are
-    reduced with the number alone.
+    A county has few descriptions; they are numbered in their order, blanks first.
     """
-    dated = county_daily.filter(F.col("date").isNotNull())
     in_order = Window.partitionBy("uid").orderBy(*[F.col(c).asc_nulls_first() for c in DESCRIPTIVE])
     described = materialize(
-        dated.select("uid", *DESCRIPTIVE).distinct()
+        county.select("uid", *DESCRIPTIVE).distinct()
         .withColumns({"_number": F.row_number().over(in_order), "_description": _description()})
     )
-    rows = dated.select("uid", "date", "confirmed", "deaths", _description().alias("_description"))
-    numbered = join_small(rows, described.select("uid", "_description", "_number"), ["uid", "_description"], null_safe=True)
-    reduced = numbered.groupBy("uid", "date").agg(
+    rows = county.select(*[c for c in county.columns if c not in DESCRIPTIVE], _description().alias("_description"))
+    numbers = described.select("uid", "_description", "_number")
+    numbered = join_small(rows, numbers, ["uid", "_description"], max_broadcast_rows=_MAX_DESCRIPTIONS, null_safe=True)
+    return numbered.drop("_description"), described.drop("_description")
+
+
+def _with_text(rows: DataFrame, described: DataFrame) -> DataFrame:
+    """The county rows that ``_without_text`` took apart."""
+    whole = join_small(rows, described, ["uid", "_number"], max_broadcast_rows=_MAX_DESCRIPTIONS, null_safe=True)
+    return whole.select(*COUNTY_DAILY.column_names)
+
+
+def dedupe_county_daily(county_daily: DataFrame, by_date: bool = False) -> DataFrame:
+    """One row per (uid, date) with non-blank date; counts are the largest non-blank values.
+
+    The descriptive columns come together from one row of the pair. Applying
+    the reduction to its own output returns it unchanged. Rows are reduced
+    without their text. ``by_date`` also sorts them by date within each
+    partition before they get it back, when they take a fraction of the memory.
+    """
+    rows, described = _without_text(county_daily.select(*COUNTY_DAILY.column_names).filter(F.col("date").isNotNull()))
+    reduced = rows.groupBy("uid", "date").agg(
         F.max("confirmed").alias("confirmed"), F.max("deaths").alias("deaths"), F.min("_number").alias("_number")
     )
-    whole = join_small(reduced, described.drop("_description"), ["uid", "_number"], null_safe=True)
-    return whole.select(*COUNTY_DAILY.column_names)
+    if by_date:
+        # Spark drops a sort right below a join, but not one below an observation.
+        reduced = reduced.sortWithinPartitions("date").observe("county_days", F.count(F.lit(1)).alias("rows"))
+    return _with_text(reduced, described)
 
 
 def county_downward_revisions(county_daily: DataFrame) -> DataFrame:
@@ -150,7 +169,8 @@ def upsert_county_batch(spark: SparkSession, table_path: str, batch: DataFrame)
     after a merge that stopped midway.
     """
     merge_into(spark, table_path, batch, COUNTY_DAILY.schema)
-    return read_merged(spark, table_path, COUNTY_DAILY.schema, ["uid", "date"])
+    rows, described = _without_text(read_appended(spark, table_path, COUNTY_DAILY.schema))
+    return _with_text(newest_rows(rows, ["uid", "date"], ["_number", "confirmed", "deaths"]), described)
 
 
 # ---- runners over a folder of outbreak tables --------------------------------

@@ -132,3 +132,33 @@ def test_partitioned_write_without_adaptive_execution_keeps_files_few(spark, scr
     assert len(_files(f"{scratch}/t")) <= len(days) + int(spark.conf.get("spark.sql.shuffle.partitions"))
     got = spark.read.schema(SCHEMA).parquet(f"{scratch}/t").select(*SCHEMA.fieldNames())
     assert multiset(got.collect()) == multiset(df.collect())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].splitlines()
+
+
+def _sorted_without_text(df):
+    """Whether sorting ``df`` by date takes a single sort, below the join that adds the text."""
+    plan = _plan(df.sortWithinPartitions("date"))
+    sorts = [i for i, line in enumerate(plan) if "Sort [" in line]
+    return len(sorts) == 1 and any("Join" in line for line in plan[: sorts[0]])
+
+
+def test_county_rows_are_sorted_and_merged_without_their_text(spark, scratch):
+    county = table(spark, "county_daily", [
+        dict(uid=1, province_state="A", combined_key="x, A", date=dt.date(2021, 6, 2), confirmed=2, deaths=0),
+        dict(uid=1, province_state="A", combined_key="x, A", date=dt.date(2021, 6, 1), confirmed=1, deaths=0),
+        dict(uid=1, province_state="B", combined_key="x, B", date=dt.date(2021, 6, 1), confirmed=3, deaths=None),
+    ])
+    reduced = dedupe_county_daily(county, by_date=True)
+    assert _sorted_without_text(reduced)
+    path = f"{scratch}/county"
+    upsert_county_batch(spark, path, reduced)
+    revised = reduced.where("date = DATE'2021-06-01'").withColumns({"confirmed": F.lit(0).cast("long"), "province_state": F.lit("C")})
+    merged = upsert_county_batch(spark, path, revised)
+    assert not [line for line in _plan(merged) if "Aggregate" in line and "combined_key" in line]
+    got = merged.select("uid", "date", "province_state", "combined_key", "confirmed", "deaths").collect()
+    assert multiset(got) == multiset([
+        (1, dt.date(2021, 6, 1), "C", "x, A", 0, 0), (1, dt.date(2021, 6, 2), "A", "x, A", 2, 0),
+    ])
