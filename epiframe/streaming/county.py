@@ -84,7 +84,7 @@ def county_stream_ingest(
     """
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(dedupe_county_daily(batch), table_path, COUNTY_DAILY.schema, batch_id)
+        append_batch(dedupe_county_daily(batch, by_date=True), table_path, COUNTY_DAILY.schema, batch_id)
 
     writer = county_source(spark, source, files_per_trigger, file_pattern).writeStream.foreachBatch(add_batch)
     return _run(writer, checkpoint, once, interval)

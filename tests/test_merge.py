@@ -162,3 +162,17 @@ def test_county_rows_are_sorted_and_merged_without_their_text(spark, scratch):
     assert multiset(got) == multiset([
         (1, dt.date(2021, 6, 1), "C", "x, A", 0, 0), (1, dt.date(2021, 6, 2), "A", "x, A", 2, 0),
     ])
+
+
+def test_stream_sorts_its_batches_without_their_text(spark, scratch, monkeypatch):
+    _counties(spark, 3, range(5)).write.parquet(f"{scratch}/arrived")
+    seen = []
+
+    def look(batch, *rest):
+        seen.append(_sorted_without_text(batch))
+        append_batch(batch, *rest)
+
+    monkeypatch.setattr(county_stream, "append_batch", look)
+    county_stream.county_stream_ingest(spark, f"{scratch}/arrived", f"{scratch}/out", f"{scratch}/progress")
+    assert seen == [True]
+    assert county_stream.read_staged_county(spark, f"{scratch}/out").count() == 5
