@@ -294,9 +294,9 @@ def train_network(docs: DataFrame, tree: WordTree, id_col: str = "doc_id", text_
             copy.learn(bundle)
             seen += sum(map(len, bundle))
         if seen:
-            values = copy.flat().astype(np.float64) * seen
-            table = np.append(values, np.zeros(-len(values) % _ROW)).reshape(-1, _ROW)
-            yield pd.DataFrame(table, columns=names).assign(place=np.arange(len(table)), seen=float(seen))
+            values = copy.flat()
+            table = np.append(values, np.zeros(-len(values) % _ROW, dtype=np.float32)).reshape(-1, _ROW)
+            yield pd.DataFrame({"place": np.arange(len(table)), "seen": float(seen), "weights": list(table)})
 
     # The order of a part is set by its rows, so the copies are the same for any split of the files.
     parts = (
@@ -306,11 +306,15 @@ def train_network(docs: DataFrame, tree: WordTree, id_col: str = "doc_id", text_
         .sortWithinPartitions("mark")
         .select("types")
     )
-    schema = ", ".join(f"{name} double" for name in [*names, "seen"]) + ", place long"
+    # Moved as they are, weights take half the room of their sums.
     rows = (
-        parts.mapInPandas(train, schema)
+        parts.mapInPandas(train, "place long, seen double, weights array<float>")
+        .repartition("place")
         .groupBy("place")
-        .agg(F.sum("seen").alias("seen"), *[F.sum(name).alias(name) for name in names])
+        .agg(
+            F.sum("seen").alias("seen"),
+            *[F.sum(F.col("weights")[i] * F.col("seen")).alias(name) for i, name in enumerate(names)],
+        )
         .toPandas()
         .sort_values("place")
     )
