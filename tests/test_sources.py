@@ -72,3 +72,12 @@ def test_writers_replace_and_count(spark, scratch):
     assert spark.read.parquet(f"{scratch}/p").count() == 3
     assert write_csv(spark.createDataFrame([(" a ",)], "s string"), f"{scratch}/c") == 1
     assert read_csv_strings(spark, f"{scratch}/c").collect()[0]["s"] == " a "
+
+
+def test_csv_files_stay_small_enough_to_be_read_whole(spark, scratch):
+    # Made-up text; its line breaks keep a file from being shared between tasks.
+    rows = [(str(i), f"line {i}\nnext") for i in range(5)]
+    assert write_csv(spark.createDataFrame(rows, "key string, note string").coalesce(1), scratch, rows_per_file=2) == 5
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(scratch)
+    assert files.count() == 3
+    assert sorted(map(tuple, read_csv_strings(spark, scratch, multi_line=True).collect())) == rows
