@@ -3,8 +3,9 @@
 A small network predicts every word from the words on both sides of it; the sum
 of those conditional log-probabilities scores a document. All words of the
 corpus are counted in a table that stays on the cluster and grows with it. The
-most frequent ones are leaves of a tree: words with like neighbours share a
-branch, and the network predicts the branch and then the word. Of any other word
+most frequent ones are leaves of a binary tree in which words with like neighbours
+stand together, and the network predicts every turn on the way to a word. So it
+decides a dozen times for a word instead of weighing all of them. Of any other word
 the network predicts a class of endings, and the table tells the word's share of
 its class.
 
@@ -19,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -35,6 +37,8 @@ OWN_WORDS = BRANCHES * LEAVES
 # A longer word is never one of them, which bounds what the tasks are sent.
 OWN_WORD_BYTES = 64
 ENDINGS, ENDING_BYTES = 32, 3
+# Most frequent words whose counts every task knows. Others are looked up by a join.
+KNOWN_WORDS = 1 << 16
 EDGE = OWN_WORDS + ENDINGS
 # Frequent words whose places beside a word tell its branch.
 MARKERS = 64
@@ -43,14 +47,19 @@ WIDTH = 16
 WINDOW = (-2, -1, 1, 2)
 WORDS_PER_COPY = 1_000_000
 _BATCH = 8192
+# Larger logits count as this.
+_SURE = 50.0
 # Words of short texts that are handled together.
 _BUNDLE = 1 << 16
+# The network decides between own and other words, then on the branch and leaf of the one
+# or on the ending of the other. Each table's last row is the bias, its columns are the inner
+# nodes of a binary tree: 2i and 2i + 1 are below node i, and the leaves follow the last one.
 _SHAPES = {
     "near": (len(WINDOW), EDGE + 1, WIDTH),
-    "branch": (WIDTH, BRANCHES + ENDINGS),
-    "branch_bias": (BRANCHES + ENDINGS,),
-    "leaf": (BRANCHES, WIDTH, LEAVES),
-    "leaf_bias": (BRANCHES, LEAVES),
+    "kind": (WIDTH + 1, 2),
+    "branch": (WIDTH + 1, BRANCHES),
+    "ending": (WIDTH + 1, ENDINGS),
+    "leaf": (BRANCHES, WIDTH + 1, LEAVES),
 }
 # Weights that travel in one row.
 _ROW = 64
@@ -85,22 +94,41 @@ def _ending(word: Column) -> Column:
 
 
 class WordTree:
-    """The type of every word: a leaf for own words, else the class of its ending."""
+    """The type of every word: its rank for own words, else the class of its ending.
+
+    ``words`` are the most frequent ones, in order; the first of them are own words.
+    ``leaves`` tells where the network has each type.
+    """
 
     def __init__(self, words: list[bytes], uses: np.ndarray, ending_uses: np.ndarray):
-        self.type_of = {word: i for i, word in enumerate(words)}
+        self.rank_of = {word: i for i, word in enumerate(words)}
+        own = min(len(words), OWN_WORDS)
         self.uses = np.zeros(OWN_WORDS)
-        self.uses[: len(words)] = uses
+        self.uses[:own] = uses[:own]
         self.ending_uses = ending_uses
+        self.leaves = np.arange(EDGE + 1, dtype=np.int16)
+        # By rank; the last item stands for all words without one.
+        self.type_by_rank = np.array([*range(own), *map(_ending_type, words[own:]), -1], dtype=np.int16)
+        # Logarithm of a word's share of its class.
+        self.share_by_rank = np.zeros(len(words) + 1)
+        self.share_by_rank[own:-1] = np.log(
+            (uses[own:] + 0.5) / (ending_uses[self.type_by_rank[own:-1] - OWN_WORDS] + 1)
+        )
 
-    def types(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self.type_of.get, words, repeat(-1)), dtype=np.int16, count=len(words))
-        for i in np.flatnonzero(found < 0).tolist():
-            found[i] = OWN_WORDS + zlib.crc32(words[i][-ENDING_BYTES:]) % ENDINGS
+    def ranks(self, words: list[bytes]) -> np.ndarray:
+        """Places of ``words`` among the most frequent ones, else -1."""
+        return np.fromiter(map(self.rank_of.get, words, repeat(-1)), dtype=np.int32, count=len(words))
+
+    def types(self, words: list[bytes], ranks: np.ndarray | None = None) -> np.ndarray:
+        """Types of ``words``, whose ``ranks`` may be given."""
+        ranks = self.ranks(words) if ranks is None else ranks
+        found = self.type_by_rank[ranks]
+        for i in np.flatnonzero(ranks < 0).tolist():
+            found[i] = _ending_type(words[i])
         return found
 
     def regrow(self, beside: np.ndarray) -> None:
-        """Order the leaves so that words with like rows of ``beside`` share a branch.
+        """Order the leaves so that words with like rows of ``beside`` stand together.
 
         Every node halves its words along the direction in which their
         neighbours differ most.
@@ -108,53 +136,105 @@ class WordTree:
         shares = np.sqrt(beside / np.maximum(beside.sum(axis=1, keepdims=True), 1))
 
         def halve(rows: np.ndarray) -> np.ndarray:
-            if len(rows) <= LEAVES:
+            if len(rows) == 1:
                 return rows
             part = shares[rows] - shares[rows].mean(axis=0)
-            along = part @ np.linalg.eigh(part.T @ part)[1][:, -1]
+            # Either product has that direction; the smaller one is faster.
+            if len(rows) < part.shape[1]:
+                along = np.linalg.eigh(part @ part.T)[1][:, -1]
+            else:
+                along = part @ np.linalg.eigh(part.T @ part)[1][:, -1]
             rows, half = rows[np.argsort(along.round(9), kind="stable")], len(rows) // 2
             return np.concatenate((halve(rows[:half]), halve(rows[half:])))
 
         order = halve(np.arange(OWN_WORDS))
-        place = np.argsort(order)
-        self.type_of = {word: int(place[i]) for word, i in self.type_of.items()}
-        self.uses = self.uses[order]
+        self.leaves[order] = np.arange(OWN_WORDS)
 
 
-def grow_tree(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> WordTree:
-    """The tree over the most frequent words, by their neighbours in all of ``docs``."""
-    own = (
-        vocabulary.where(F.octet_length("word") <= OWN_WORD_BYTES)
-        .orderBy(F.desc("uses"), "word")
-        .limit(OWN_WORDS)
-        .collect()
-    )
+def _ending_type(word: bytes) -> int:
+    return OWN_WORDS + zlib.crc32(word[-ENDING_BYTES:]) % ENDINGS
+
+
+def most_used(vocabulary: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words and their uses: up to ``KNOWN_WORDS``, or ``OWN_WORDS`` if too many are equal."""
+    short = vocabulary.where(F.octet_length("word") <= OWN_WORD_BYTES)
+    least, words = None, 0
+    for row in sorted(short.groupBy("uses").agg(F.count("*").alias("words")).collect(), reverse=True):
+        words += row["words"]
+        if words > KNOWN_WORDS:
+            break
+        least = row["uses"]
+    found = [] if least is None else short.where(F.col("uses") >= least).collect()
+    if len(found) < OWN_WORDS:
+        found = short.orderBy(F.desc("uses"), "word").limit(OWN_WORDS).collect()
+    return sorted(((bytes(r["word"]), r["uses"]) for r in found), key=lambda known: (-known[1], known[0]))
+
+
+def plant_tree(vocabulary: DataFrame) -> WordTree:
+    """The most frequent words, with leaves in the order of their uses."""
+    known = most_used(vocabulary)
     ending_uses = np.zeros(ENDINGS)
     for row in vocabulary.groupBy(_ending(F.col("word")).alias("ending")).agg(F.sum("uses").alias("uses")).collect():
         ending_uses[row["ending"]] = row["uses"]
-    for row in own:
-        ending_uses[zlib.crc32(row["word"][-ENDING_BYTES:]) % ENDINGS] -= row["uses"]
-    tree = WordTree([bytes(r["word"]) for r in own], np.array([r["uses"] for r in own]), ending_uses)
+    for word, uses in known[:OWN_WORDS]:
+        ending_uses[_ending_type(word) - OWN_WORDS] -= uses
+    return WordTree([word for word, _ in known], np.array([uses for _, uses in known], dtype=float), ending_uses)
+
+
+def type_words(docs: DataFrame, tree: WordTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row of ``docs`` with the types of its words.
+
+    ``shares`` sums the logarithms of the known words' shares of their classes;
+    ``rare`` has the words whose counts ``tree`` doesn't know, and ``row`` is a key.
+    """
+
+    def read(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            words = split_words(text)
+            ranks = tree.ranks(words)
+            rare = b" ".join([words[i] for i in np.flatnonzero(ranks < 0).tolist()])
+            rows.append((len(words), tree.types(words, ranks).tobytes(), tree.share_by_rank[ranks].sum(), rare))
+        return pd.DataFrame(rows, columns=["n_words", "types", "shares", "rare"])
+
+    typed = F.pandas_udf(read, "n_words long, types binary, shares double, rare binary")
+    return materialize(
+        docs.select(F.col(id_col).alias("doc_id"), typed(F.col(text_col)).alias("typed"))
+        .select("doc_id", "typed.*")
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+
+
+def grow_tree(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> WordTree:
+    """The tree over the most frequent words, by their neighbours in all of ``docs``."""
+    tree = plant_tree(vocabulary)
+    sort_leaves(tree, type_words(docs, tree, text_col, text_col))
+    return tree
+
+
+def sort_leaves(tree: WordTree, typed: DataFrame) -> None:
+    """Order the leaves of ``tree`` by the words' neighbours in all ``typed`` rows."""
     cells = OWN_WORDS * 2 * MARKERS
 
     def look_beside(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(cells, dtype=np.int64)
+        edge = np.array([EDGE], dtype=np.int16)
         for frame in frames:
-            # Types of the batch's texts, an edge after each.
-            texts = [np.append(tree.types(split_words(text)), EDGE) for text in frame["text"]]
-            types = np.concatenate([[EDGE], *texts]).astype(np.int64)
-            left, right = types[:-1], types[1:]
-            after = (right < OWN_WORDS) & (left < MARKERS)
-            before = (left < OWN_WORDS) & (right < MARKERS)
-            places = np.concatenate(
-                (right[after] * 2 * MARKERS + left[after], (left[before] * 2 + 1) * MARKERS + right[before])
-            )
-            counts += np.bincount(places, minlength=cells)
+            for bundle in _bundles(np.frombuffer(types, dtype=np.int16) for types in frame["types"]):
+                # An edge before and after each text.
+                types = np.concatenate([edge, *(part for text in bundle for part in (text, edge))]).astype(np.int64)
+                left, right = types[:-1], types[1:]
+                after = (right < OWN_WORDS) & (left < MARKERS)
+                before = (left < OWN_WORDS) & (right < MARKERS)
+                places = np.concatenate(
+                    (right[after] * 2 * MARKERS + left[after], (left[before] * 2 + 1) * MARKERS + right[before])
+                )
+                np.add.at(counts, places, 1)
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"cell": used, "uses": counts[used]})
 
     seen = (
-        docs.select(F.col(text_col).alias("text"))
+        typed.select("types")
         .mapInPandas(look_beside, "cell long, uses long")
         .groupBy("cell")
         .agg(F.sum("uses").alias("uses"))
@@ -163,11 +243,10 @@ def grow_tree(docs: DataFrame, vocabulary: DataFrame, text_col: str = "text") ->
     beside = np.zeros(cells)
     beside[seen["cell"].to_numpy(dtype=np.int64)] = seen["uses"]
     tree.regrow(beside.reshape(OWN_WORDS, 2 * MARKERS))
-    return tree
 
 
 class WindowNetwork:
-    """Branch and leaf of a word from the types around it: one table per place, tanh, softmax."""
+    """The turns to a word's leaf from the types around it: one table per place, tanh, a logit per turn."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = weights
@@ -179,10 +258,12 @@ class WindowNetwork:
         rng = np.random.default_rng(seed)
         weights = {name: np.zeros(shape, dtype=np.float32) for name, shape in _SHAPES.items()}
         weights["near"] = rng.normal(0, 0.1, _SHAPES["near"]).astype(np.float32)
-        leaves = tree.uses.reshape(BRANCHES, LEAVES) + 1e-3
-        branches = np.concatenate((leaves.sum(axis=1), tree.ending_uses + 1e-3))
-        weights["leaf_bias"][:] = np.log(leaves / leaves.sum(axis=1, keepdims=True))
-        weights["branch_bias"][:] = np.log(branches / branches.sum())
+        leaves = tree.uses[np.argsort(tree.leaves[:OWN_WORDS])].reshape(BRANCHES, LEAVES) + 1e-3
+        endings = tree.ending_uses + 1e-3
+        weights["kind"][-1] = _turns(np.array([leaves.sum(), endings.sum()]))
+        weights["branch"][-1] = _turns(leaves.sum(axis=1))
+        weights["ending"][-1] = _turns(endings)
+        weights["leaf"][:, -1] = _turns(leaves)
         return cls(weights)
 
     @classmethod
@@ -194,52 +275,64 @@ class WindowNetwork:
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[name].ravel() for name in _SHAPES])
 
-    def _step(self, name: str, part: object, slope: np.ndarray, rate: float) -> None:
+    def _step(self, name: str, slope: np.ndarray, rate: float) -> None:
         """Move weights against ``slope``, less the steeper their slopes have been."""
-        squares = self.squares[name][part]
+        squares = self.squares[name]
         squares += slope * slope
-        weights = self.weights[name][part]
-        weights -= rate * slope / np.sqrt(squares)
+        slope *= rate
+        slope /= np.sqrt(squares)
+        self.weights[name] -= slope
 
     def _steps(self, texts: list[np.ndarray], rate: float = 0.0) -> Iterator[np.ndarray]:
         """Log-probabilities of the types, batch by batch; learns from each batch if ``rate`` is set."""
         w = self.weights
         edge = np.full(2, EDGE, dtype=np.int16)
-        line = np.concatenate([edge, *(part for text in texts for part in (text, edge))]).astype(np.int64)
+        line = np.concatenate([edge, *(part for text in texts for part in (text, edge))])
         places = np.flatnonzero(line != EDGE)
         for start in range(0, len(places), _BATCH):
             part = places[start : start + _BATCH]
-            # Sorted by type, the words of a branch stand together.
+            # Sorted by type, the words of a branch stand together, and own words before others.
             order = np.argsort(line[part], kind="stable")
-            truth = line[part[order]]
-            around = [line[part[order] + place] for place in WINDOW]
-            hidden = np.tanh(sum(table[near] for table, near in zip(w["near"], around, strict=True)))
-            branch = np.where(truth < OWN_WORDS, truth // LEAVES, truth - OWN_WORDS + BRANCHES)
-            wrong = hidden @ w["branch"] + w["branch_bias"]
-            found = _softmax(wrong, branch, rate > 0)
-            if rate:
-                back = wrong @ w["branch"].T
-                self._step("branch", ..., hidden.T @ wrong, rate)
-                self._step("branch_bias", ..., wrong.sum(axis=0), rate)
+            part = part[order]
+            truth = line[part].astype(np.int64)
+            around = [line[part + place].astype(np.int64) for place in WINDOW]
+            hidden = np.ones((len(part), WIDTH + 1), dtype=np.float32)
+            seen = sum(table.take(near, axis=0) for table, near in zip(w["near"], around, strict=True))
+            np.tanh(seen, out=hidden[:, :-1])
             ends = np.searchsorted(truth, np.arange(BRANCHES + 1) * LEAVES)
-            for b in np.flatnonzero(np.diff(ends)):
-                rows = slice(ends[b], ends[b + 1])
-                miss = hidden[rows] @ w["leaf"][b] + w["leaf_bias"][b]
-                found[rows] += _softmax(miss, truth[rows] - b * LEAVES, rate > 0)
-                if rate:
-                    back[rows] += miss @ w["leaf"][b].T
-                    self._step("leaf", b, hidden[rows].T @ miss, rate)
-                    self._step("leaf_bias", b, miss.sum(axis=0), rate)
+            groups = [(b, slice(ends[b], ends[b + 1])) for b in np.flatnonzero(np.diff(ends))]
+            own, other = slice(0, ends[-1]), slice(ends[-1], None)
+            leaf, turns = truth[own] % LEAVES, np.empty((ends[-1], LEAVES), dtype=np.float32)
+            for b, rows in groups:
+                np.matmul(hidden[rows], w["leaf"][b], out=turns[rows])
+            choices = (
+                ("kind", slice(None), (truth >= OWN_WORDS).astype(np.int64)),
+                ("branch", own, truth[own] // LEAVES),
+                ("ending", other, truth[other] - OWN_WORDS),
+            )
             if rate:
-                back *= 1 - hidden**2
-                slopes = np.zeros_like(w["near"])
-                for slope, near in zip(slopes, around, strict=True):
-                    cells = near[:, None] * WIDTH + np.arange(WIDTH)
-                    np.add.at(slope.reshape(-1), cells.ravel(), back.ravel())
-                self._step("near", ..., slopes, rate)
-            result = np.empty(len(truth))
-            result[order] = found
-            yield result
+                _miss(turns, leaf)
+                back, slopes = np.zeros_like(hidden), {"leaf": np.zeros_like(w["leaf"])}
+                for b, rows in groups:
+                    np.matmul(turns[rows], w["leaf"][b].T, out=back[rows])
+                    np.matmul(hidden[rows].T, turns[rows], out=slopes["leaf"][b])
+                for name, rows, choice in choices:
+                    turns = hidden[rows] @ w[name]
+                    _miss(turns, choice)
+                    back[rows] += turns @ w[name].T
+                    slopes[name] = hidden[rows].T @ turns
+                back *= 1 - hidden * hidden
+                slopes["near"] = _sum_by_type(around, back[:, :-1])
+                for name, slope in slopes.items():
+                    self._step(name, slope, rate)
+            else:
+                found = np.zeros(len(truth))
+                found[own] = _log_probability(turns, leaf)
+                for name, rows, choice in choices:
+                    found[rows] += _log_probability(hidden[rows] @ w[name], choice)
+                result = np.empty(len(truth))
+                result[order] = found
+                yield result
 
     def log_probabilities(self, texts: list[np.ndarray]) -> np.ndarray:
         """Of the type of every word of ``texts``, in order, given the words around it."""
@@ -251,17 +344,56 @@ class WindowNetwork:
             pass
 
 
-def _softmax(scores: np.ndarray, truth: np.ndarray, learn: bool) -> np.ndarray:
-    """Log-probability of the true column of each row; ``scores`` become the gradient of its loss."""
-    rows = np.arange(len(truth))
-    scores -= scores.max(axis=1, keepdims=True)
-    own = scores[rows, truth]
-    np.exp(scores, out=scores)
-    total = scores @ np.ones(scores.shape[1], dtype=np.float32)
-    if learn:
-        scores *= (1 / total)[:, None]
-        scores[rows, truth] -= 1
-    return own - np.log(total)
+def _turns(uses: np.ndarray) -> np.ndarray:
+    """Logits of turning right at the inner nodes above leaves with these ``uses`` (last axis)."""
+    leaves = uses.shape[-1]
+    below = np.concatenate((np.zeros_like(uses), uses), axis=-1)
+    logits = np.zeros(uses.shape)
+    for node in range(leaves - 1, 0, -1):
+        left, right = below[..., 2 * node], below[..., 2 * node + 1]
+        below[..., node] = left + right
+        logits[..., node] = np.log(right / left)
+    return logits
+
+
+@cache
+def _ways(leaves: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inner nodes above each of ``leaves`` leaves, level by level, and -1 where the way turns right."""
+    nodes = (np.arange(leaves) + leaves) >> np.arange(leaves.bit_length() - 1)[:, None]
+    return nodes >> 1, (1 - 2 * (nodes & 1)).astype(np.float32)
+
+
+def _way(turns: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells of ``turns`` on the way to each row's leaf, -1 where it turns right, and the odds against each turn."""
+    nodes, sides = _ways(turns.shape[1])
+    cells, side = nodes.take(leaf, axis=1), sides.take(leaf, axis=1)
+    cells += np.arange(0, turns.size, turns.shape[1])
+    against = side * turns.ravel().take(cells)
+    return cells, side, np.exp(np.minimum(against, _SURE, out=against), out=against)
+
+
+def _log_probability(turns: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+    """Of each row's leaf."""
+    against = _way(turns, leaf)[2]
+    return -np.log((1 + against).prod(axis=0, dtype=np.float64))
+
+
+def _miss(turns: np.ndarray, leaf: np.ndarray) -> None:
+    """Turn logits into the gradient of the loss of each row's leaf."""
+    cells, side, against = _way(turns, leaf)
+    turns.fill(0)
+    turns.reshape(-1)[cells] = side * against / (1 + against)
+
+
+def _sum_by_type(around: list[np.ndarray], back: np.ndarray) -> np.ndarray:
+    """Sums of the rows of ``back`` for every type at every place."""
+    # Two numbers are added at a time, as the parts of a complex one.
+    pairs = np.ascontiguousarray(back).view(np.complex64).ravel()
+    slopes = np.zeros(_SHAPES["near"], dtype=np.float32)
+    for slope, near in zip(slopes, around, strict=True):
+        cells = near[:, None] * (WIDTH // 2) + np.arange(WIDTH // 2)
+        np.add.at(slope.view(np.complex64).reshape(-1), cells.ravel(), pairs)
+    return slopes
 
 
 def _bundles(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
@@ -277,19 +409,15 @@ def _bundles(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield bundle
 
 
-def train_network(docs: DataFrame, tree: WordTree, id_col: str = "doc_id", text_col: str = "text") -> WindowNetwork:
-    """Learn from every word of ``docs``: a copy per even part, averaged by the words it saw."""
-    start = WindowNetwork.untrained(tree)
+def train_network(typed: DataFrame, tree: WordTree) -> WindowNetwork:
+    """Learn from every word of ``typed`` rows: a copy per even part, averaged by the words it saw."""
+    start, leaves = WindowNetwork.untrained(tree), tree.leaves
     copies = int((tree.uses.sum() + tree.ending_uses.sum()) // WORDS_PER_COPY) + 1
     names = [f"w{i}" for i in range(_ROW)]
 
-    @F.pandas_udf("binary")
-    def typed(texts: pd.Series) -> pd.Series:
-        return pd.Series([tree.types(split_words(text)).tobytes() for text in texts], dtype=object)
-
     def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         copy, seen = WindowNetwork({name: w.copy() for name, w in start.weights.items()}), 0
-        texts = (np.frombuffer(types, dtype=np.int16) for frame in frames for types in frame["types"])
+        texts = (leaves[np.frombuffer(types, dtype=np.int16)] for frame in frames for types in frame["types"])
         for bundle in _bundles(texts):
             copy.learn(bundle)
             seen += sum(map(len, bundle))
@@ -300,8 +428,7 @@ def train_network(docs: DataFrame, tree: WordTree, id_col: str = "doc_id", text_
 
     # The order of a part is set by its rows, so the copies are the same for any split of the files.
     parts = (
-        docs.select(F.col(id_col).alias("doc_id"), typed(F.col(text_col)).alias("types"))
-        .select("types", F.xxhash64("doc_id", "types").alias("mark"))
+        typed.select("types", F.xxhash64("doc_id", "types").alias("mark"))
         .repartition(copies, "mark")
         .sortWithinPartitions("mark")
         .select("types")
@@ -330,13 +457,18 @@ class WordModel:
     vocabulary: DataFrame
     tree: WordTree
     network: WindowNetwork
+    # What the model learned from, and the types of its words, which need not be found again.
+    source: tuple[DataFrame, str, str] | None = None
+    typed: DataFrame | None = None
 
 
 def fit_word_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> WordModel:
     """Count, sort into a tree and learn to predict all words of ``docs``."""
     vocabulary = count_words(docs, text_col)
-    tree = grow_tree(docs, vocabulary, text_col)
-    return WordModel(vocabulary, tree, train_network(docs, tree, id_col, text_col))
+    tree = plant_tree(vocabulary)
+    typed = type_words(docs, tree, id_col, text_col)
+    sort_leaves(tree, typed)
+    return WordModel(vocabulary, tree, train_network(typed, tree), (docs, id_col, text_col), typed)
 
 
 def score_likelihood(
@@ -347,35 +479,27 @@ def score_likelihood(
     One row per row of ``docs``. NULL and empty texts have no words, a sum of 0
     and a NULL mean. A word that the model never saw counts as half a use.
     """
-    tree, network = model.tree, model.network
-
-    def score(texts: pd.Series) -> pd.DataFrame:
-        sizes, sums, rare = [], [], []
-
-        def typed() -> Iterator[np.ndarray]:
-            for text in texts:
-                words = split_words(text)
-                types = tree.types(words)
-                sizes.append(len(words))
-                rare.append(b" ".join([words[i] for i in np.flatnonzero(types >= OWN_WORDS).tolist()]))
-                yield types
-
-        for bundle in _bundles(typed()):
+    tree, network, leaves = model.tree, model.network, model.tree.leaves
+    source = model.source
+    if source and source[0] is docs and source[1:] == (id_col, text_col):
+        typed = model.typed
+    else:
+        typed = type_words(docs, tree, id_col, text_col)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        sums = []
+        for bundle in _bundles(leaves[np.frombuffer(types, dtype=np.int16)] for types in texts):
             ends = np.cumsum([0, *map(len, bundle)])
             total = np.append(0, np.cumsum(network.log_probabilities(bundle)))
             sums.extend(total[ends[1:]] - total[ends[:-1]])
-        return pd.DataFrame({"n_words": sizes, "types": sums, "rare": rare})
+        return pd.Series(sums, dtype=float)
 
-    scored = F.pandas_udf(score, "n_words long, types double, rare binary")
-    rows = materialize(
-        docs.select(F.col(id_col).alias("doc_id"), scored(F.col(text_col)).alias("scored"))
-        .select("doc_id", "scored.*")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    # No word outside the tree is frequent, so no key of this join is hot.
+    rows = materialize(typed.select("doc_id", "row", "n_words", (score("types") + F.col("shares")).alias("known")))
+    # No word that the tasks don't know is frequent, so no key of this join is hot.
     ending_uses = F.element_at(F.lit([float(n) for n in tree.ending_uses]), (_ending(F.col("word")) + 1).cast("int"))
     shares = (
-        rows.select("row", F.explode(F.split(F.col("rare").cast("string"), " ")).alias("word"))
+        typed.select("row", F.explode(F.split(F.col("rare").cast("string"), " ")).alias("word"))
         .where("word != ''")
         .select("row", F.col("word").cast("binary").alias("word"))
         .join(model.vocabulary, "word", "left")
@@ -384,7 +508,7 @@ def score_likelihood(
     )
     return (
         rows.join(shares, "row", "left")
-        .withColumn("log_likelihood", F.col("types") + F.coalesce("shares", F.lit(0.0)))
+        .withColumn("log_likelihood", F.col("known") + F.coalesce("shares", F.lit(0.0)))
         .select(
             "doc_id", "n_words", "log_likelihood", F.try_divide("log_likelihood", "n_words").alias("mean_log_likelihood")
         )

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from epiframe.llm import (
     contamination,
@@ -310,6 +311,31 @@ def test_word_model_beats_counts_on_unseen_text_however_files_are_split(spark, m
     assert all(means[0][i] > by_count[i].mean_log_likelihood + 0.5 for i in range(20))
 
 
+def test_word_model_reads_its_texts_twice(spark):
+    """Once to count the words and once to type them, for training and scoring together."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def watched(text):
+        reads.add(1)
+        return text
+
+    rows = spark.createDataFrame([(i, f"red apple {i} leaf") for i in range(50)], "doc_id long, text string")
+    docs = rows.select("doc_id", watched("text").alias("text"))
+    assert len(by_id(pseudo_likelihood.score_likelihood(docs, pseudo_likelihood.fit_word_model(docs)))) == 50
+    assert reads.value == 100
+
+
+def test_type_probabilities_sum_to_one():
+    tree = pseudo_likelihood.WordTree([b"a", b"b"], np.array([5.0, 3.0]), np.ones(pseudo_likelihood.ENDINGS))
+    network = pseudo_likelihood.WindowNetwork.untrained(tree)
+    rng = np.random.default_rng(1)
+    for weights in network.weights.values():
+        weights += rng.normal(0, 0.3, weights.shape)
+    texts = [np.array([0, kind, 1], dtype=np.int16) for kind in range(pseudo_likelihood.EDGE)]
+    assert np.exp(network.log_probabilities(texts)[1::3]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_word_shares_sum_to_one(spark):
     words = [(f"w{i}", i % 7 + 1) for i in range(6000)]
     docs = spark.createDataFrame([(i, f"{w} " * n) for i, (w, n) in enumerate(words)], "doc_id long, text string")
